@@ -78,10 +78,22 @@ def order_pay_match(actions: DataFrame) -> DataFrame:
 
 
 def city_actions_right_join(actions: DataFrame, cities: DataFrame) -> DataFrame:
+    """Right outer join of actions to cities: every matched action, plus one row with NULL
+    action fields for each city no action names.
+
+    Written as a broadcast inner join plus the unmatched cities, so the large action side
+    is never shuffled on its few city ids (a plain right join could not broadcast the city
+    side and would pile each city's actions into one task).
+    """
     a = actions.select("city_id", "session_id", "action_time", "page_id")
-    c = cities.select("city_id", "city_name")
-    return a.join(c, a["city_id"] == c["city_id"], "right").select(
-        c["city_id"], "city_name", "session_id", "action_time", "page_id")
+    c = sized_broadcast(cities.select("city_id", "city_name"))
+    matched = a.join(c, "city_id")
+    present = a.where(F.col("city_id").isNotNull()).select("city_id").distinct()
+    unmatched = cities.select("city_id", "city_name").join(present, "city_id", "left_anti")
+    columns = ["city_id", "city_name", "session_id", "action_time", "page_id"]
+    return matched.select(*columns).unionByName(unmatched.select(
+        "city_id", "city_name", F.lit(None).cast("string").alias("session_id"),
+        F.lit(None).cast("string").alias("action_time"), F.lit(None).cast("bigint").alias("page_id")))
 
 
 def lookup_city_area(actions: DataFrame, cities: DataFrame, default: str = "unknown") -> DataFrame:

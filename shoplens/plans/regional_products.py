@@ -38,15 +38,25 @@ SELECT area, product_name, click_count, CAST(rank AS INT) AS rank FROM ranked WH
 
 REMARK_SQL = """
 WITH clicks AS ({clicks}),
-top AS ({top}),
 city_counts AS (
-  SELECT k.area, k.product_name, k.city_name, count(*) AS n
-  FROM clicks k LEFT SEMI JOIN top t ON k.area = t.area AND k.product_name = t.product_name
-  GROUP BY k.area, k.product_name, k.city_name
+  SELECT area, product_name, city_name, count(*) AS n
+  FROM clicks GROUP BY area, product_name, city_name
+),
+counts AS (
+  SELECT area, product_name, sum(n) AS click_count FROM city_counts GROUP BY area, product_name
+),
+ranked AS (
+  SELECT area, product_name, click_count,
+         rank() OVER (PARTITION BY area ORDER BY click_count DESC) AS rank
+  FROM counts
+),
+top AS (
+  SELECT area, product_name, click_count, CAST(rank AS INT) AS rank FROM ranked WHERE rank <= {n}
 ),
 remarks AS (
-  SELECT area, product_name, cityRemark(city_name, n) AS city_remark
-  FROM city_counts GROUP BY area, product_name
+  SELECT k.area, k.product_name, cityRemark(k.city_name, k.n) AS city_remark
+  FROM city_counts k LEFT SEMI JOIN top t ON k.area = t.area AND k.product_name = t.product_name
+  GROUP BY k.area, k.product_name
 )
 SELECT t.area, t.product_name, t.click_count, t.rank, r.city_remark
 FROM top t JOIN remarks r ON t.area = r.area AND t.product_name = r.product_name
@@ -108,9 +118,7 @@ def area_top_products_remark(spark: SparkSession, n: int = 3,
                              cities: str = "city_info") -> DataFrame:
     """``area_top_products`` with a remark on the leading cities' shares of the clicks."""
     register_city_remark(spark)
-    clicks = _clicks_sql(actions, products, cities)
-    top = TOP_PRODUCTS_SQL.format(clicks=clicks, n=n)
-    return spark.sql(REMARK_SQL.format(clicks=clicks, top=top))
+    return spark.sql(REMARK_SQL.format(clicks=_clicks_sql(actions, products, cities), n=n))
 
 
 def run_area_top_products(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     Files are read whole (one row each, no line splitting); the relative path is what
     follows the folder's own path in the file's full path.
     """
-    raw = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(folder)
+    raw = spark.read.option("recursiveFileLookup", True).text(folder, wholetext=True)
     tail = folder.rstrip("/").split(":", 1)[-1].lstrip("/")
     full = F.col("_metadata.file_path")
     rel = F.substring(full, F.locate(tail, full) + F.lit(len(tail) + 1), F.lit(1 << 30))

@@ -318,7 +318,7 @@ def read_click_trend(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def read_trend_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame:
-    return spark.read.option("wholetext", True).text(snapshot_path).select(
+    return spark.read.text(snapshot_path, wholetext=True).select(
         F.col("value").alias("json"))
 
 

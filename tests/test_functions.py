@@ -39,3 +39,13 @@ def test_prefix_name_of_null(spark):
 def test_usable_list(spark):
     df = spark.createDataFrame([("1,2",), ("null",), (None,)], "s string")
     assert [r[0] for r in df.select(usable_list("s")).collect()] == [True, False, False]
+
+
+def test_map_helpers(spark):
+    from shoplens.functions.maps import map_add, map_lookup
+
+    df = spark.sql("SELECT map('a', 1L, 'b', 2L) AS x, map('b', 5L, 'c', 1L) AS y")
+    row = df.select(map_lookup(F.col("x"), F.lit("z"), 0).alias("miss"),
+                    map_lookup(F.col("x"), F.lit("b"), 0).alias("hit"),
+                    map_add(F.col("x"), F.col("y")).alias("sum")).first()
+    assert row["miss"] == 0 and row["hit"] == 2 and row["sum"] == {"a": 1, "b": 7, "c": 1}

@@ -110,3 +110,20 @@ def test_samples_are_repeatable_and_in_range(spark):
     assert abs(len(a) - 2000) <= 5 * (20000 * 0.1 * 0.9) ** 0.5 + 1 and len(set(a)) == len(a)
     p = sample_poisson(df, 2.0, 7).count()
     assert abs(p - 40000) <= 5 * (40000) ** 0.5 + 1
+
+
+def test_bucket_operators(spark):
+    from shoplens.operators.partitions import bucket_arrays, bucket_max, map_batches
+
+    df = spark.createDataFrame([(1, 0), (2, 0), (3, 1), (4, 1)], "v bigint, b int")
+    arrays = {r["bucket"]: r["values"] for r in bucket_arrays(df, F.col("b"), ["v"], "v").collect()}
+    assert arrays == {0: [1, 2], 1: [3, 4]}
+    m = bucket_max(df, F.col("b"), "v").first()
+    assert [tuple(x) for x in m["maxima"]] == [(0, 2), (1, 4)] and m["total"] == 6
+
+    def double(batches):
+        import pyarrow.compute as pc
+        for b in batches:
+            yield b.set_column(0, "v", pc.multiply(b.column(0), 2))
+
+    assert sorted(r[0] for r in map_batches(df, double, "v bigint, b int").collect()) == [2, 4, 6, 8]
