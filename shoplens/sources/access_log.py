@@ -41,7 +41,6 @@ def parse_access_lines(lines: DataFrame, line_col: str = "line", zone: str = "UT
     tagged = staged.select(
         ok.alias(OK), "raw_line",
         F.when(ok, time_field_at_zone(t, zone)).alias("request_time"),
-        F.substring(t, 12, 2).alias("hour"),
         url.alias("url"),
     )
     return Parsed(tagged, ("request_time", "url"), ("raw_line",))
@@ -52,9 +51,15 @@ def read_access_log(lines: DataFrame, line_col: str = "line", zone: str = "UTC")
 
 
 def hits_per_hour(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Good requests per two-digit hour of day as written, all days pooled."""
-    parsed = parse_access_lines(lines, line_col)
-    return (parsed.tagged.where(F.col(OK)).groupBy("hour").agg(F.count("*").alias("hits")))
+    """Requests per two-digit hour of day as written, all days pooled.
+
+    A line counts when its piece 3 (single-space split, trailing empty pieces dropped) is a
+    real date-time; the rest of the line is not checked.
+    """
+    parts = split_dropping_trailing(F.col(line_col), " ")
+    t = F.get(parts, 3)
+    return (lines.where(valid_time_field(t)).groupBy(F.substring(t, 12, 2).alias("hour"))
+            .agg(F.count("*").alias("hits")))
 
 
 def total_bytes(lines: DataFrame, line_col: str = "line") -> DataFrame:

@@ -57,7 +57,8 @@ def test_access_lines(spark):
     assert parsed.bad.count() == 5
     # The hour needs only a real time field; the URL may be missing.
     assert sorted(tuple(r) for r in hits_per_hour(df).collect()) == [("05", 1), ("23", 1)]
-    assert total_bytes(df).first().asDict() == {"total_bytes": 10, "lines": 1}
+    # Bytes need nine pieces only; the impossible date still counts.
+    assert total_bytes(df).first().asDict() == {"total_bytes": 20, "lines": 2}
 
 
 def test_profiles(spark):
