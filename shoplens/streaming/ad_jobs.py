@@ -318,8 +318,9 @@ def read_click_trend(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def read_trend_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame:
+    """The snapshot file's JSON text (without the text writer's final line break)."""
     return spark.read.text(snapshot_path, wholetext=True).select(
-        F.col("value").alias("json"))
+        F.regexp_replace("value", r"\n\z", "").alias("json"))
 
 
 # Landing and publishing topic records.
