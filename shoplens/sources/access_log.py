@@ -26,18 +26,26 @@ def time_field_at_zone(c, zone: str = "UTC") -> F.Column:
         F.lit(zone))
 
 
+# A good line's shape: pieces 0-2 and 4-5 any text, piece 3 a dd/MM/yyyy:HH:mm:ss time and
+# piece 6 (the URL) non-empty, split by single spaces; anything may follow.
+_GOOD_SHAPE = (r"\A[^ ]* [^ ]* [^ ]* [0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}"
+               r" [^ ]* [^ ]* [^ ]+(?: .*)?\z")
+
+
 def parse_access_lines(lines: DataFrame, line_col: str = "line", zone: str = "UTC") -> Parsed:
     """Request time and URL of each access-log line, bad lines set aside.
 
     A good line splits on single spaces (trailing empty pieces dropped) into at least seven
     pieces, piece 3 is a real date-time and piece 6 is not empty. The zone piece is ignored:
-    the time is read in ``zone``.
+    the time is read in ``zone``. One regular expression checks the shape, then the line is
+    split once and the date checked for existence (31/02 is not a date).
     """
-    parts = split_dropping_trailing(F.col(line_col), " ")
-    staged = lines.select(F.col(line_col).alias("raw_line"), parts.alias("_f"))
+    staged = lines.select(F.col(line_col).alias("raw_line"),
+                          F.col(line_col).rlike(_GOOD_SHAPE).alias("_shape"),
+                          F.split(F.col(line_col), " ", -1).alias("_f"))
     t, url = F.get(F.col("_f"), 3), F.get(F.col("_f"), 6)
-    ok = F.coalesce(F.col("raw_line").isNotNull() & (F.size("_f") >= 7)
-                    & valid_time_field(t) & (url != ""), F.lit(False))
+    ok = F.coalesce(F.col("_shape")
+                    & F.try_to_timestamp(t, F.lit(TIME_PATTERN)).isNotNull(), F.lit(False))
     tagged = staged.select(
         ok.alias(OK), "raw_line",
         F.when(ok, time_field_at_zone(t, zone)).alias("request_time"),

@@ -5,30 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions import is_digits, split_dropping_trailing
 from shoplens.schemas import AD_CLICK_NAMES
 from shoplens.sources.parsed import OK, Parsed
 
 RECORD_COLUMNS = ("partition", "offset", "arrival_time", "value")
 
 
+# A valid value: five non-empty fields split by single spaces, ts, userid and adid made of
+# digits; trailing spaces (trailing empty pieces) are allowed.
+VALID_VALUE = r"\A[0-9]+ [^ ]+ [^ ]+ [0-9]+ [0-9]+ *\z"
+
+
 def parse_click_records(records: DataFrame) -> Parsed:
     """Tag each topic record as a valid click or a bad record.
 
     A valid value splits on single spaces (trailing empty pieces dropped) into exactly five
     non-empty fields, with ts, userid and adid decimal digits and ts within 64-bit range.
-    Bad records keep partition, offset, arrival time and value. No de-duplication here.
+    One regular expression checks the shape; the value is then split once. Bad records keep
+    partition, offset, arrival time and value. No de-duplication here.
     """
-    parts = split_dropping_trailing(F.col("value"), " ")
-    staged = records.select(*RECORD_COLUMNS, parts.alias("_f"))
+    staged = records.select(*RECORD_COLUMNS,
+                            F.col("value").rlike(VALID_VALUE).alias("_shape"),
+                            F.split(F.col("value"), " ", -1).alias("_f"))
     f = [F.get(F.col("_f"), i) for i in range(5)]
-    ok = (F.col("value").isNotNull() & (F.size("_f") == 5)
-          & (f[1] != "") & (f[2] != "")
-          & is_digits(f[0]) & is_digits(f[3]) & is_digits(f[4])
-          & f[0].try_cast("bigint").isNotNull())
     ts_ms = f[0].try_cast("bigint")
+    ok = F.coalesce(F.col("_shape") & ts_ms.isNotNull(), F.lit(False))
     tagged = staged.select(
-        F.coalesce(ok, F.lit(False)).alias(OK),
+        ok.alias(OK),
         "partition", "offset", "arrival_time", "value",
         ts_ms.alias("ts_ms"),
         F.timestamp_millis(ts_ms).alias("event_time"),
