@@ -120,9 +120,25 @@ class BlacklistTables:
                    BatchTable(f"{path}/black_list"))
 
 
+@dataclass
+class BlacklistOutcome:
+    """Count deltas and new bans of one delivery; iterate to unpack (deltas, bans)."""
+
+    deltas: DataFrame
+    bans: DataFrame
+    cached: DataFrame | None = None
+
+    def __iter__(self):
+        return iter((self.deltas, self.bans))
+
+    def release(self) -> None:
+        if self.cached is not None:
+            self.cached.unpersist()
+
+
 def blacklist_step(clicks: DataFrame, stored: DataFrame, banned: DataFrame,
-                   threshold: int = BLACKLIST_THRESHOLD,
-                   batch_seconds: int = 3) -> tuple[DataFrame, DataFrame]:
+                   threshold: int = BLACKLIST_THRESHOLD, batch_seconds: int = 3,
+                   cache: bool = False) -> BlacklistOutcome:
     """Apply the blacklist rules to one delivery of clicks.
 
     ``clicks`` may span several arrival batches of ``batch_seconds``; they are applied in
@@ -133,7 +149,8 @@ def blacklist_step(clicks: DataFrame, stored: DataFrame, banned: DataFrame,
     reaches the threshold. Bans are never lifted.
 
     ``stored`` holds the counts (dt, userid, adid, count) and ``banned`` the users (userid)
-    from before this delivery. Returns the count deltas and the newly banned users.
+    from before this delivery. Returns the count deltas and the newly banned users; with
+    ``cache`` the per-batch running counts they share are computed once (call ``release``).
 
     All of it is set-based: a running sum per key over the arrival batches gives the first
     batch at which each user reaches the threshold, so no batch is replayed one by one.
@@ -148,12 +165,81 @@ def blacklist_step(clicks: DataFrame, stored: DataFrame, banned: DataFrame,
     w = Window.partitionBy(*keys).orderBy("sub").rowsBetween(Window.unboundedPreceding, 0)
     running = counts.join(prior, keys, "left").withColumn(
         "running", F.coalesce(F.col("prior"), F.lit(0)) + F.sum("n").over(w))
+    if cache:
+        # One row per (arrival batch, key), read by both outputs: computed once.
+        running = running.persist()
     ban_at = running.where(F.col("running") >= threshold).groupBy("userid").agg(
         F.min("sub").alias("ban_sub"))
     kept = running.join(ban_at, "userid", "left").where(
         (F.col("n") < threshold) & (F.col("ban_sub").isNull() | (F.col("sub") <= F.col("ban_sub"))))
     deltas = kept.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("count"))
-    return deltas, ban_at.select("userid")
+    return BlacklistOutcome(deltas, ban_at.select("userid"), running if cache else None)
+
+
+def make_user_rules(threshold: int = BLACKLIST_THRESHOLD, batch_seconds: int = 3,
+                    keep_days: int = 2):
+    """The blacklist rules for one user's new clicks, as a stateful pandas function.
+
+    The state of a user is (banned, day, ad, count) rows: the stored counts of the days
+    still open (``keep_days`` before the newest), and whether the user is banned. New
+    clicks are applied arrival batch by arrival batch. Output rows are count deltas
+    (kind 'count') and at most one ban (kind 'ban'). Built in a closure so that it ships to
+    Python workers by value.
+    """
+
+    def rules(key, frames, state):
+        import datetime
+
+        import numpy as np
+        import pandas as pd
+
+        userid = key[0]
+        banned, stored = False, {}
+        if state.exists:
+            banned, days, ads, counts = state.get
+            stored = dict(zip(zip(days, ads), counts))
+        out = []
+        parts = [f for f in frames if len(f)]
+        if parts and not banned:
+            clicks = pd.concat(parts, ignore_index=True)
+            subs = clicks["arrival_us"].to_numpy() // (batch_seconds * 1_000_000)
+            order = np.argsort(subs, kind="stable")
+            per: dict = {}
+            for sub, dt, ad in zip(subs[order].tolist(), clicks["dt"].to_numpy()[order].tolist(),
+                                   clicks["adid"].to_numpy()[order].tolist()):
+                per[(sub, dt, ad)] = per.get((sub, dt, ad), 0) + 1
+            deltas: dict = {}
+            ban_sub = None
+            # Arrival batches in order; the batch that bans still counts all its keys.
+            for (sub, dt, ad), n in per.items():
+                if ban_sub is not None and sub > ban_sub:
+                    break
+                if n >= threshold:
+                    ban_sub = sub if ban_sub is None else ban_sub
+                    continue
+                stored[(dt, ad)] = stored.get((dt, ad), 0) + n
+                deltas[(dt, ad)] = deltas.get((dt, ad), 0) + n
+                if stored[(dt, ad)] >= threshold and ban_sub is None:
+                    ban_sub = sub
+            if ban_sub is not None:
+                banned = True
+                out.append(("ban", None, userid, None, None))
+            out.extend(("count", dt, userid, ad, n) for (dt, ad), n in deltas.items())
+        if stored:
+            newest = datetime.date.fromisoformat(max(dt for dt, _ in stored))
+            cutoff = (newest - datetime.timedelta(days=keep_days)).isoformat()
+            stored = {k: v for k, v in stored.items() if k[0] >= cutoff}
+        items = sorted(stored.items())
+        state.update((bool(banned), [k[0] for k, _ in items], [k[1] for k, _ in items],
+                      [int(v) for _, v in items]))
+        if out:
+            yield pd.DataFrame(out, columns=["kind", "dt", "userid", "adid", "count"])
+
+    return rules
+
+
+RULES_OUTPUT = "kind string, dt string, userid string, adid string, count bigint"
+RULES_STATE = "banned boolean, days array<string>, ads array<string>, counts array<bigint>"
 
 
 def start_blacklist(records: DataFrame, state_path: str, checkpoint: str,
@@ -161,28 +247,30 @@ def start_blacklist(records: DataFrame, state_path: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
     """Maintain ``black_list`` and ``user_ad_count`` from the click stream.
 
-    Batch ``n`` reads the state written by batches below ``n`` only, so a replay of batch
-    ``n`` sees the same state and writes the same rows (or nothing, once committed).
+    Each user's stored counts and ban live in the stream's state store, keyed by user, so a
+    micro-batch touches only the users it carries and never rereads the tables. The batch's
+    count deltas and new bans are appended to the two tables under the batch id; a replayed
+    batch finds its commit markers and writes nothing again.
     """
     tables = BlacklistTables.at(state_path)
+    clicks = valid_click_stream(records).select(
+        "userid", "adid", click_day().alias("dt"),
+        F.unix_micros("arrival_time").alias("arrival_us"))
+    decided = clicks.groupBy("userid").applyInPandasWithState(
+        make_user_rules(threshold, batch_seconds), RULES_OUTPUT, RULES_STATE, "append",
+        "NoTimeout")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if tables.counts.is_committed(spark, batch_id) and tables.bans.is_committed(spark, batch_id):
             return
-        clicks = batch.select("arrival_time", "ts_ms", "userid", "adid").persist()
-        days = clicks.select(click_day().alias("dt")).distinct()
-        stored = sum_by_key(
-            tables.counts.read(spark, "userid string, adid string, count bigint, dt string",
-                               before=batch_id).join(F.broadcast(days), "dt", "left_semi"),
-            ["dt", "userid", "adid"], "count")
-        banned = tables.bans.read(spark, "userid string", before=batch_id).select("userid").distinct()
-        deltas, new_bans = blacklist_step(clicks, stored, banned, threshold, batch_seconds)
-        tables.counts.write(deltas, batch_id)
-        tables.bans.write(new_bans, batch_id)
-        clicks.unpersist()
+        rows = batch.persist()
+        tables.counts.write(rows.where(F.col("kind") == "count")
+                            .select("userid", "adid", "count", "dt"), batch_id)
+        tables.bans.write(rows.where(F.col("kind") == "ban").select("userid"), batch_id)
+        rows.unpersist()
 
-    return start_batches(valid_click_stream(records), step, checkpoint, trigger)
+    return start_batches(decided, step, checkpoint, trigger)
 
 
 def read_blacklist(spark: SparkSession, state_path: str) -> DataFrame:
@@ -297,9 +385,11 @@ def start_click_trend(records: DataFrame, table_path: str, snapshot_path: str,
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = batch.select("arrival_time", "ts_ms").persist()
         table.write(trend_counts(batch, f"{length_seconds} seconds", f"{slide_seconds} seconds"),
                     batch_id)
         marks.write(batch.agg(F.max("arrival_time").alias("latest")), batch_id)
+        batch.unpersist()
         latest = marks.read(spark, "latest timestamp").agg(F.max("latest").alias("latest"))
         end_us = (F.floor(F.unix_micros("latest") / (slide_seconds * 1_000_000)) + 1) \
             * (slide_seconds * 1_000_000)

@@ -1,9 +1,10 @@
 """Tables written one micro-batch at a time, safe to replay.
 
 Layout: ``<path>/data/[<partition columns>=.../]batch_id=<n>/`` holds the batch's rows and
-``<path>/commits/batch_id=<n>/`` marks the batch as complete. A batch whose marker exists
-is skipped on replay; a batch without one is rewritten, replacing only its own partial
-files. Readers see committed batches only.
+an empty file ``<path>/commits/<n>`` marks the batch as complete. A batch whose marker
+exists is skipped on replay; a batch without one is rewritten, replacing only its own
+partial files. Batches commit in order, so readers keep ``batch_id`` up to the highest
+marker and never see a partial batch.
 """
 
 from __future__ import annotations
@@ -14,11 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on whatever file system Hadoop resolves for it."""
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system Hadoop resolves for it."""
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file (and its parent folders)."""
+    fs, p = _fs(spark, path)
+    fs.create(p, True).close()
 
 
 class BatchTable:
@@ -33,11 +45,20 @@ class BatchTable:
         return f"{self.path}/data"
 
     def _marker(self, batch_id: int) -> str:
-        return f"{self.path}/commits/batch_id={batch_id}"
+        return f"{self.path}/commits/{batch_id}"
 
     def is_committed(self, spark: SparkSession, batch_id: int) -> bool:
         return path_exists(spark, self._marker(batch_id))
 
+    def last_committed(self, spark: SparkSession) -> int | None:
+        """Highest committed batch id, from the marker folder's listing."""
+        fs, p = _fs(spark, f"{self.path}/commits")
+        if not fs.exists(p):
+            return None
+        ids = [int(s.getPath().getName()) for s in fs.listStatus(p)
+               if s.getPath().getName().isdigit()]
+        return max(ids) if ids else None
+
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Write the batch's rows, then its commit marker (skipped if already committed)."""
         spark = df.sparkSession
@@ -46,33 +67,25 @@ class BatchTable:
         (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*self.partition_by, "batch_id").parquet(self.data_path))
-        spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("overwrite") \
-            .parquet(self._marker(batch_id))
-
-    def committed_ids(self, spark: SparkSession) -> DataFrame:
-        if not path_exists(spark, f"{self.path}/commits"):
-            return spark.createDataFrame([], "batch_id bigint")
-        return spark.read.parquet(f"{self.path}/commits").select("batch_id").distinct()
+        create_marker(spark, self._marker(batch_id))
 
     def read(self, spark: SparkSession, schema: str | None = None,
              before: int | None = None) -> DataFrame:
         """Rows of committed batches (those with id below ``before``, if given).
 
-        ``schema`` (a DDL string of the data columns) gives an empty table before the first
-        batch.
+        ``schema`` (a DDL string of the data columns, partition columns included) gives an
+        empty table before the first batch and pins the partition columns' types.
         """
-        if not path_exists(spark, self.data_path):
+        last = self.last_committed(spark)
+        if last is None or not path_exists(spark, self.data_path):
             if schema is None:
                 raise FileNotFoundError(self.data_path)
             return spark.createDataFrame([], schema + ", batch_id bigint")
         reader = spark.read.schema(schema + ", batch_id bigint") if schema else spark.read
-        rows = reader.parquet(self.data_path)
-        ids = self.committed_ids(spark)
+        rows = reader.parquet(self.data_path).where(F.col("batch_id") <= last)
         if before is not None:
             rows = rows.where(F.col("batch_id") < before)
-            ids = ids.where(F.col("batch_id") < before)
-        # The commit list holds one row per batch, a bounded broadcast.
-        return rows.join(F.broadcast(ids), "batch_id", "left_semi")
+        return rows
 
 
 def sum_by_key(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -117,3 +117,30 @@ def test_blacklist_stream(spark, scratch):
     assert banned == set()
     counts = ad_jobs.read_user_ad_counts(spark, f"{scratch}/state").agg(F.sum("count")).first()[0]
     assert counts == 70
+
+
+def click_record(offset, arrival_s, click_ms, user, ad):
+    # Made-up click record for the test.
+    return (offset, 0, DAY + dt.timedelta(seconds=arrival_s), f"{MS + click_ms} North C1 {user} {ad}")
+
+
+def test_stateful_rules_match_the_batch_rules(spark, scratch):
+    rows = ([click_record(i, 10, 1000 * i, "11", "1") for i in range(29)]
+            + [click_record(100 + i, 20, 1000 * i, "11", "1") for i in range(2)]
+            + [click_record(200 + i, 30, 1000 * i, "11", "1") for i in range(5)]
+            + [click_record(300 + i, 10, 1000 * i, "12", "2") for i in range(30)]
+            + [click_record(400 + i, 40, 1000 * i, "12", "3") for i in range(3)]
+            + [click_record(500 + i, 10, -1000 * (i + 1), "13", "1") for i in range(29)]
+            + [click_record(600 + i, 11, 1000 * i, "13", "1") for i in range(29)])
+    # Two deliveries in arrival order, each holding whole 3-second arrival batches.
+    first = DAY + dt.timedelta(seconds=15)
+    write_topic_file(spark, f"{scratch}/topic/s0", [r for r in rows if r[2] < first])
+    write_topic_file(spark, f"{scratch}/topic/s1", [r for r in rows if r[2] >= first])
+    records = sources.record_files(spark, f"{scratch}/topic/*", 1)
+    ad_jobs.run_to_end(ad_jobs.start_blacklist(records, f"{scratch}/state", f"{scratch}/ckpt"))
+    banned = {r["userid"] for r in ad_jobs.read_blacklist(spark, f"{scratch}/state").collect()}
+    counts = {(r["dt"], r["userid"], r["adid"]): r["count"]
+              for r in ad_jobs.read_user_ad_counts(spark, f"{scratch}/state").collect()}
+    assert banned == {"11", "12"}
+    assert counts == {("2026-03-02", "11", "1"): 31, ("2026-03-01", "13", "1"): 29,
+                      ("2026-03-02", "13", "1"): 29}
