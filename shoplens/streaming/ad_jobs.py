@@ -379,31 +379,49 @@ def start_click_trend(records: DataFrame, table_path: str, snapshot_path: str,
                       checkpoint: str, slide_seconds: int = 10, length_seconds: int = 60,
                       trigger: dict | None = None) -> StreamingQuery:
     """Keep trend counts per batch and overwrite the snapshot file of the last window (the
-    one ending at the first slide boundary after the latest arrival) each trigger."""
-    table = BatchTable(table_path)
+    one ending at the first slide boundary after the latest arrival) each trigger.
+
+    Trend rows are stored by the hour of their window end, so the snapshot reads one hour's
+    folder; the latest arrival is carried from batch to batch in a one-row table. Neither
+    read grows with the stream's history.
+    """
+    table = BatchTable(table_path, partition_by=["window_hour"])
     marks = BatchTable(f"{table_path}_latest")
+    slide_us = slide_seconds * 1_000_000
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.select("arrival_time", "ts_ms").persist()
-        table.write(trend_counts(batch, f"{length_seconds} seconds", f"{slide_seconds} seconds"),
+        counts = trend_counts(batch, f"{length_seconds} seconds", f"{slide_seconds} seconds")
+        table.write(counts.withColumn("window_hour", F.date_format("window_end", "yyyy-MM-dd-HH")),
                     batch_id)
-        marks.write(batch.agg(F.max("arrival_time").alias("latest")), batch_id)
+        previous = marks.read_batch(spark, batch_id - 1, "latest timestamp")
+        latest = batch.agg(F.max("arrival_time").alias("latest")).unionByName(previous).agg(
+            F.max("latest").alias("latest"))
+        marks.write(latest, batch_id)
         batch.unpersist()
-        latest = marks.read(spark, "latest timestamp").agg(F.max("latest").alias("latest"))
-        end_us = (F.floor(F.unix_micros("latest") / (slide_seconds * 1_000_000)) + 1) \
-            * (slide_seconds * 1_000_000)
-        last = latest.select(F.timestamp_micros(end_us.cast("bigint")).alias("window_end"))
-        current = sum_by_key(table.read(spark).join(F.broadcast(last), "window_end", "left_semi"),
-                             TREND_KEYS, "clicks")
+        row = marks.read_batch(spark, batch_id, "latest timestamp").select(
+            F.timestamp_micros(((F.floor(F.unix_micros("latest") / slide_us) + 1) * slide_us)
+                               .cast("bigint")).alias("end"),
+        ).first()
+        if row is None or row["end"] is None:
+            return
+        end = row["end"]
+        hour = end.strftime("%Y-%m-%d-%H")
+        rows = table.read_partition(
+            spark, {"window_hour": hour},
+            "window_start timestamp, window_end timestamp, bucket_time timestamp, clicks bigint, "
+            "window_hour string")
+        current = sum_by_key(rows.where(F.col("window_end") == F.lit(end)), TREND_KEYS, "clicks")
         trend_json(current).coalesce(1).write.mode("overwrite").text(snapshot_path)
 
     return start_batches(valid_click_stream(records), step, checkpoint, trigger)
 
 
 def read_click_trend(spark: SparkSession, table_path: str) -> DataFrame:
-    rows = BatchTable(table_path).read(
-        spark, "window_start timestamp, window_end timestamp, bucket_time timestamp, clicks bigint")
+    rows = BatchTable(table_path, partition_by=["window_hour"]).read(
+        spark, "window_start timestamp, window_end timestamp, bucket_time timestamp, clicks bigint, "
+               "window_hour string")
     return sum_by_key(rows, TREND_KEYS, "clicks")
 
 

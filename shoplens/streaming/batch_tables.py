@@ -88,6 +88,30 @@ class BatchTable:
         return rows
 
 
+    def read_partition(self, spark: SparkSession, values: dict[str, str], schema: str,
+                       before: int | None = None) -> DataFrame:
+        """Committed rows of one partition (``values`` gives every partition column, in
+        order). Only that partition's folder is listed, so the cost does not grow with the
+        table's history."""
+        sub = "/".join(f"{c}={values[c]}" for c in self.partition_by)
+        path = f"{self.data_path}/{sub}"
+        last = self.last_committed(spark)
+        if last is None or not path_exists(spark, path):
+            return spark.createDataFrame([], schema + ", batch_id bigint")
+        rows = (spark.read.schema(schema + ", batch_id bigint").option("basePath", self.data_path)
+                .parquet(path).where(F.col("batch_id") <= last))
+        if before is not None:
+            rows = rows.where(F.col("batch_id") < before)
+        return rows
+
+    def read_batch(self, spark: SparkSession, batch_id: int, schema: str) -> DataFrame:
+        """Rows of one committed batch of an unpartitioned table."""
+        path = f"{self.data_path}/batch_id={batch_id}"
+        if batch_id < 0 or not self.is_committed(spark, batch_id) or not path_exists(spark, path):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(path)
+
+
 def sum_by_key(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Fold per-batch count deltas into the current keyed counts."""
     return rows.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
