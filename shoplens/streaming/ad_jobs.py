@@ -349,6 +349,8 @@ def read_running_ad_count(spark: SparkSession, table_path: str) -> DataFrame:
 
 # Click trend: the last minute of clicks in 10-second buckets, every 10 seconds.
 
+
+
 TREND_KEYS = ["window_start", "window_end", "bucket_time"]
 
 
@@ -393,26 +395,26 @@ def start_click_trend(records: DataFrame, table_path: str, snapshot_path: str,
         spark = batch.sparkSession
         batch = batch.select("arrival_time", "ts_ms").persist()
         counts = trend_counts(batch, f"{length_seconds} seconds", f"{slide_seconds} seconds")
-        table.write(counts.withColumn("window_hour", F.date_format("window_end", "yyyy-MM-dd-HH")),
-                    batch_id)
-        previous = marks.read_batch(spark, batch_id - 1, "latest timestamp")
-        latest = batch.agg(F.max("arrival_time").alias("latest")).unionByName(previous).agg(
-            F.max("latest").alias("latest"))
-        marks.write(latest, batch_id)
+        # Partition by hours since the epoch of the window end (zone-free).
+        hour_of_end = F.floor(F.unix_micros("window_end") / 3_600_000_000).cast("bigint")
+        table.write(counts.withColumn("window_hour", hour_of_end), batch_id)
+        # The latest arrival so far: this batch's, or the one carried by the previous batch.
+        # Times travel to the driver as epoch microseconds, free of any time zone.
+        newest = batch.agg(F.max(F.unix_micros("arrival_time"))).first()[0]
+        previous = marks.read_batch(spark, batch_id - 1, "latest_us bigint").first()
+        candidates = [t for t in (newest, previous[0] if previous else None) if t is not None]
         batch.unpersist()
-        row = marks.read_batch(spark, batch_id, "latest timestamp").select(
-            F.timestamp_micros(((F.floor(F.unix_micros("latest") / slide_us) + 1) * slide_us)
-                               .cast("bigint")).alias("end"),
-        ).first()
-        if row is None or row["end"] is None:
+        if not candidates:
             return
-        end = row["end"]
-        hour = end.strftime("%Y-%m-%d-%H")
+        latest_us = max(candidates)
+        marks.write(spark.createDataFrame([(latest_us,)], "latest_us bigint"), batch_id)
+        end_us = (latest_us // slide_us + 1) * slide_us
         rows = table.read_partition(
-            spark, {"window_hour": hour},
+            spark, {"window_hour": str(end_us // 3_600_000_000)},
             "window_start timestamp, window_end timestamp, bucket_time timestamp, clicks bigint, "
-            "window_hour string")
-        current = sum_by_key(rows.where(F.col("window_end") == F.lit(end)), TREND_KEYS, "clicks")
+            "window_hour bigint")
+        current = sum_by_key(rows.where(F.col("window_end") == F.timestamp_micros(F.lit(end_us))),
+                             TREND_KEYS, "clicks")
         trend_json(current).coalesce(1).write.mode("overwrite").text(snapshot_path)
 
     return start_batches(valid_click_stream(records), step, checkpoint, trigger)
@@ -421,7 +423,7 @@ def start_click_trend(records: DataFrame, table_path: str, snapshot_path: str,
 def read_click_trend(spark: SparkSession, table_path: str) -> DataFrame:
     rows = BatchTable(table_path, partition_by=["window_hour"]).read(
         spark, "window_start timestamp, window_end timestamp, bucket_time timestamp, clicks bigint, "
-               "window_hour string")
+               "window_hour bigint")
     return sum_by_key(rows, TREND_KEYS, "clicks")
 
 
