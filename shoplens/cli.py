@@ -41,6 +41,9 @@ JOBS = {
     "read_access_log": access.run_read_access_log,
     "read_user_json": profiles.run_read_user_json,
     "file_max_line_length": text_files.run_file_max_line_length,
+    "category_funnel": categories.run_category_funnel,
+    "hourly_ad_clicks": ads.run_hourly_ad_clicks,
+    "daily_activity": actions.run_daily_activity,
 }
 
 

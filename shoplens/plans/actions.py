@@ -297,3 +297,17 @@ def run_sample_actions_poisson(spark, input_dir, rate=2.0, seed=42):
 
 def run_observed_action_metrics(spark, input_dir):
     return observed_action_metrics(spark, input_dir)
+
+
+def daily_activity(actions: DataFrame) -> DataFrame:
+    """Per log day: action rows, distinct users and distinct sessions (exact counts; each
+    distinct count is a partially aggregated shuffle on (day, id))."""
+    return actions.groupBy("date").agg(
+        F.count("*").alias("actions"),
+        F.count_distinct("user_id").alias("users"),
+        F.count_distinct("session_id").alias("sessions"),
+    )
+
+
+def run_daily_activity(spark, input_dir):
+    return daily_activity(_actions(spark, input_dir))

@@ -112,3 +112,14 @@ def run_checkpointed_daily_counts(spark: SparkSession, input_dir: str) -> DataFr
     ensure_checkpoint_dir(spark)
     stored = clicks(spark, input_dir).checkpoint(eager=True)
     return daily_ad_counts(stored)
+
+
+def hourly_ad_clicks(valid: DataFrame) -> DataFrame:
+    """Clicks per ad and UTC hour of day of the click, all days pooled: when each ad is
+    clicked."""
+    hour = F.lpad((F.floor(F.col("ts_ms") / 3_600_000) % 24).cast("string"), 2, "0")
+    return valid.groupBy("adid", hour.alias("hour")).agg(F.count("*").alias("clicks"))
+
+
+def run_hourly_ad_clicks(spark: SparkSession, input_dir: str) -> DataFrame:
+    return hourly_ad_clicks(clicks(spark, input_dir))

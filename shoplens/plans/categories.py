@@ -94,3 +94,18 @@ def run_hot_categories_independent(spark: SparkSession, input_dir: str) -> DataF
 
 def run_hot_category_sessions(spark: SparkSession, input_dir: str) -> DataFrame:
     return hot_category_sessions(load_table(spark, input_dir, "user_visit_action"))
+
+
+def category_funnel(actions: DataFrame) -> DataFrame:
+    """Every category's clicks, orders and payments (each action counted independently) with
+    the click-to-order and order-to-payment ratios; a ratio is NULL when its base is zero."""
+    counts = category_counts(actions, exclusive=False)
+    return counts.select(
+        "category_id", "click_count", "order_count", "pay_count",
+        F.try_divide(F.col("order_count"), F.col("click_count")).alias("order_rate"),
+        F.try_divide(F.col("pay_count"), F.col("order_count")).alias("pay_rate"),
+    )
+
+
+def run_category_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
+    return category_funnel(load_table(spark, input_dir, "user_visit_action"))
