@@ -78,9 +78,8 @@ def cogroup_sorted(sides: Sequence[tuple[DataFrame, str, str]], key: str) -> Dat
 def zip_by_position(left: DataFrame, right: DataFrame, position: str = "position") -> DataFrame:
     """Pair rows with equal ``position``; fails the job if either side lacks a partner, so
     lists of different lengths are never padded."""
-    joined = left.join(right, position, "full")
-    missing = F.lit(False)
-    for c in [c for c in left.columns if c != position][:1] + [c for c in right.columns if c != position][:1]:
-        missing = missing | F.col(c).isNull()
+    joined = left.withColumn("_left", F.lit(True)).join(
+        right.withColumn("_right", F.lit(True)), position, "full")
+    missing = F.col("_left").isNull() | F.col("_right").isNull()
     check = F.when(missing, F.raise_error(F.lit("zip: the two sides differ in length")))
-    return joined.where(check.isNull())
+    return joined.where(check.isNull()).drop("_left", "_right")
