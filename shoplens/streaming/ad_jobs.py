@@ -474,3 +474,11 @@ def start_click_publish(records: DataFrame, checkpoint: str, kafka_servers: str
     else:
         writer = writer.format("parquet").option("path", file_path)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def start_console(stream: DataFrame, checkpoint: str, output_mode: str = "append",
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Print each micro-batch's rows on the console (for watching a job, not for storage)."""
+    return (stream.writeStream.format("console").outputMode(output_mode)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "5 seconds"})).start())
