@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.sources.ad_clicks import click_day, dedupe_stream, parse_click_records
 from shoplens.sources.parsed import OK
-from shoplens.streaming.batch_tables import BatchTable, latest_by_key, path_exists, sum_by_key
+from shoplens.streaming.batch_tables import BatchTable, path_exists, sum_by_key
 
 BLACKLIST_THRESHOLD = 30
 

@@ -1,7 +1,6 @@
 """Semantics of the analyses on small tables built by the tests, odd rows included."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from shoplens.plans.categories import category_counts, hot_categories
 from shoplens.plans.pages import page_conversion, page_transition_counts, session_page_lists

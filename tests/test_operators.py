@@ -1,7 +1,6 @@
 """General operators on the recorded small cases."""
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shoplens.operators.aggregates import fold_by_bucket, max_then_sum, mean_truncated

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from shoplens.sources.access_log import hits_per_hour, parse_access_lines, total_bytes
 from shoplens.sources.actions import lenient_action_rows, parse_action_lines

@@ -1,7 +1,6 @@
 """Streaming jobs on small topic files built by the tests."""
 
 import datetime as dt
-import json
 
 from pyspark.sql import functions as F
 
