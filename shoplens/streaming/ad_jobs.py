@@ -370,8 +370,12 @@ def trend_counts(clicks: DataFrame, length: str = "60 seconds", slide: str = "10
 def trend_json(rows: DataFrame) -> DataFrame:
     """One row, ``json``: the rows as a JSON array of {xtime: 'mm:ss', yval: clicks}, sorted
     by bucket time (not by text, since minutes wrap every hour)."""
+    seconds = F.floor(F.unix_micros("bucket_time") / 1_000_000)
+    # Minute and second of the UTC time, computed from epoch seconds (zone-free).
+    xtime = F.format_string("%02d:%02d", (F.floor(seconds / 60) % 60).cast("int"),
+                            (seconds % 60).cast("int"))
     entries = F.sort_array(F.collect_list(F.struct(
-        "bucket_time", F.date_format("bucket_time", "mm:ss").alias("xtime"),
+        "bucket_time", xtime.alias("xtime"),
         F.col("clicks").cast("string").alias("yval"))))
     return rows.agg(F.to_json(F.transform(entries, lambda e: F.struct(
         e["xtime"].alias("xtime"), e["yval"].alias("yval")))).alias("json"))
