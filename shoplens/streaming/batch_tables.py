@@ -64,11 +64,22 @@ class BatchTable:
         spark = df.sparkSession
         if self.is_committed(spark, batch_id):
             return
-        (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*self.partition_by, "batch_id").parquet(self.data_path))
+        writer = df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write
+        if self._has_files(spark, batch_id):
+            # A partial earlier attempt of this batch: replace only its own partitions.
+            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        else:
+            writer = writer.mode("append")
+        writer.partitionBy(*self.partition_by, "batch_id").parquet(self.data_path)
         create_marker(spark, self._marker(batch_id))
 
+    def _has_files(self, spark: SparkSession, batch_id: int) -> bool:
+        pattern = "/".join([self.data_path] + ["*"] * len(self.partition_by)
+                           + [f"batch_id={batch_id}"])
+        fs, p = _fs(spark, pattern)
+        found = fs.globStatus(p)
+        return found is not None and len(found) > 0
+
     def read(self, spark: SparkSession, schema: str | None = None,
              before: int | None = None) -> DataFrame:
         """Rows of committed batches (those with id below ``before``, if given).

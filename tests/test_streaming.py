@@ -143,3 +143,14 @@ def test_stateful_rules_match_the_batch_rules(spark, scratch):
     assert banned == {"11", "12"}
     assert counts == {("2026-03-02", "11", "1"): 31, ("2026-03-01", "13", "1"): 29,
                       ("2026-03-02", "13", "1"): 29}
+
+
+def test_partial_batch_is_rewritten(spark, scratch):
+    table = BatchTable(f"{scratch}/t", partition_by=["k"])
+    stale = spark.createDataFrame([("a", 9, 3)], "k string, n bigint, batch_id bigint")
+    # Rows of an attempt that failed before its commit marker.
+    stale.write.partitionBy("k", "batch_id").parquet(table.data_path)
+    assert table.read(spark, "n bigint, k string").count() == 0
+    table.write(spark.createDataFrame([("a", 1), ("b", 2)], "k string, n bigint"), 3)
+    got = sorted(tuple(r) for r in table.read(spark, "n bigint, k string").select("k", "n").collect())
+    assert got == [("a", 1), ("b", 2)]
