@@ -64,7 +64,11 @@ class BatchTable:
         spark = df.sparkSession
         if self.is_committed(spark, batch_id):
             return
-        writer = df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write
+        rows = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        if self.partition_by:
+            # One file per partition value and batch, rather than one per task and value.
+            rows = rows.repartition(*self.partition_by)
+        writer = rows.write
         if self._has_files(spark, batch_id):
             # A partial earlier attempt of this batch: replace only its own partitions.
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
