@@ -183,7 +183,9 @@ def make_user_rules(threshold: int = BLACKLIST_THRESHOLD, batch_seconds: int = 3
     The state of a user is (banned, day, ad, count) rows: the stored counts of the days
     still open (``keep_days`` before the newest), and whether the user is banned. New
     clicks are applied arrival batch by arrival batch. Output rows are count deltas
-    (kind 'count') and at most one ban (kind 'ban'). Built in a closure so that it ships to
+    (kind 'count') and at most one ban (kind 'ban'). A user who is not banned and sends no
+    click for ``keep_days`` of arrival time is dropped from the state (the arrival-time
+    watermark triggers the timeout); bans stay. Built in a closure so that it ships to
     Python workers by value.
     """
 
@@ -198,6 +200,10 @@ def make_user_rules(threshold: int = BLACKLIST_THRESHOLD, batch_seconds: int = 3
         if state.exists:
             banned, days, ads, counts = state.get
             stored = dict(zip(zip(days, ads), counts))
+        if state.hasTimedOut:
+            if not banned:
+                state.remove()
+            return
         out = []
         parts = [f for f in frames if len(f)]
         if parts and not banned:
@@ -232,6 +238,9 @@ def make_user_rules(threshold: int = BLACKLIST_THRESHOLD, batch_seconds: int = 3
         items = sorted(stored.items())
         state.update((bool(banned), [k[0] for k, _ in items], [k[1] for k, _ in items],
                       [int(v) for _, v in items]))
+        if parts and not banned:
+            last_ms = int(max(int(f["arrival_us"].max()) for f in parts) // 1000)
+            state.setTimeoutTimestamp(last_ms + keep_days * 86_400_000)
         if out:
             yield pd.DataFrame(out, columns=["kind", "dt", "userid", "adid", "count"])
 
@@ -253,12 +262,13 @@ def start_blacklist(records: DataFrame, state_path: str, checkpoint: str,
     batch finds its commit markers and writes nothing again.
     """
     tables = BlacklistTables.at(state_path)
+    # arrival_time carries the watermark that drives the state timeout.
     clicks = valid_click_stream(records).select(
         "userid", "adid", click_day().alias("dt"),
-        F.unix_micros("arrival_time").alias("arrival_us"))
+        F.unix_micros("arrival_time").alias("arrival_us"), "arrival_time")
     decided = clicks.groupBy("userid").applyInPandasWithState(
         make_user_rules(threshold, batch_seconds), RULES_OUTPUT, RULES_STATE, "append",
-        "NoTimeout")
+        "EventTimeTimeout")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
