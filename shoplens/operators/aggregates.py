@@ -15,6 +15,7 @@ from shoplens.functions import int_mean
 
 
 def count_by_key(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
+    """Rows per key, values ignored (partial counts before the shuffle)."""
     return df.groupBy(*keys).agg(F.count("*").alias(name))
 
 

@@ -29,6 +29,7 @@ def _items(c: str):
 
 
 def user_activity_summary(actions: DataFrame) -> DataFrame:
+    """Per user: rows, clicks, ordered and paid items (pieces of usable lists), first and last action time as text."""
     return actions.groupBy("user_id").agg(
         F.count("*").alias("actions"),
         F.count_if(is_click()).alias("clicks"),
@@ -40,17 +41,20 @@ def user_activity_summary(actions: DataFrame) -> DataFrame:
 
 
 def city_ordered_items(actions: DataFrame) -> DataFrame:
+    """Ordered items per city id, NULL city its own group, 0 when none."""
     return actions.groupBy("city_id").agg(
         F.sum(_items("order_product_ids")).cast("bigint").alias("ordered_items"))
 
 
 def search_keyword_counts(actions: DataFrame) -> DataFrame:
+    """Searches per exact keyword text; the text 'null' and NULL are no search."""
     kw = F.col("search_keyword")
     return (actions.where(kw.isNotNull() & (kw != "null"))
             .groupBy(kw.alias("keyword")).agg(F.count("*").alias("searches")))
 
 
 def top_search_keywords(actions: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` most searched keywords, ties by keyword in code point order, ranked 1 to n."""
     top = take_ordered(search_keyword_counts(actions), [F.desc("searches"), F.asc("keyword")],
                        n, rank_col="rank")
     return top.select(F.col("rank").cast("int"), "keyword", "searches")
@@ -97,6 +101,7 @@ def city_actions_right_join(actions: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def lookup_city_area(actions: DataFrame, cities: DataFrame, default: str = "unknown") -> DataFrame:
+    """Each action with its city's area, ``default`` for a NULL or unknown city; rows are never dropped or repeated."""
     base = actions.select("session_id", "action_time", "page_id", "city_id")
     return lookup(base, cities, "city_id", "area", default)
 
@@ -108,10 +113,12 @@ def unknown_city_rows(actions: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def union_actions(actions: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The warehouse action rows followed by the parsed raw-log rows, by column name, duplicates kept."""
     return union_all(actions.select(*ACTION_NAMES), parsed.select(*ACTION_NAMES))
 
 
 def users_in_both(actions: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Distinct user ids found both in the action table and among the ad clicks."""
     return intersect_distinct(actions.select("user_id"),
                               clicks.select(F.col("userid").try_cast("bigint").alias("user_id")))
 
@@ -131,6 +138,7 @@ def explode_order_products(actions: DataFrame) -> DataFrame:
 
 
 def cogroup_user_activity(actions: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Per user id (text), the sorted ad ids of their clicks and page ids of their actions, side by side."""
     ads = clicks.select(F.col("userid").alias("user_id"), F.col("adid").cast("bigint").alias("v"))
     pages = actions.select(F.col("user_id").cast("string").alias("user_id"),
                            F.col("page_id").alias("v"))
@@ -138,6 +146,7 @@ def cogroup_user_activity(actions: DataFrame, clicks: DataFrame) -> DataFrame:
 
 
 def products_by_initial(products: DataFrame) -> DataFrame:
+    """Product ids grouped by the first code point of the product name, sorted ascending."""
     return products.groupBy(code_point_initial("product_name").alias("initial")).agg(
         F.sort_array(F.collect_list("product_id")).alias("product_ids"))
 
@@ -192,6 +201,7 @@ def write_parsed_actions(spark: SparkSession, lines: DataFrame, out_dir: str) ->
 
 
 def observed_action_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Parse and write the raw action log, and return the side totals observed on that pass."""
     out_dir = new_work_dir(spark, "parsed-actions")
     m = write_parsed_actions(spark, load_table(spark, input_dir, "action_log"), out_dir)
     return spark.createDataFrame(

@@ -71,6 +71,7 @@ def clicks_in_time_order(valid: DataFrame) -> DataFrame:
 
 
 def earliest_clicks(valid: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` earliest clicks by (ts_ms, partition, offset), ranked 1 to n."""
     top = take_ordered(valid.select("partition", "offset", "ts_ms", "userid", "adid"),
                        CLICK_ORDER, n, rank_col="rank")
     return top.select(F.col("rank").cast("int"), "partition", "offset", "ts_ms", "userid", "adid")

@@ -59,6 +59,7 @@ def session_page_lists(actions: DataFrame) -> DataFrame:
 
 
 def page_views(actions: DataFrame) -> DataFrame:
+    """Action rows per page id."""
     return actions.groupBy("page_id").agg(F.count("*").alias("views"))
 
 

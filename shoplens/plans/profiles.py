@@ -55,6 +55,7 @@ def _profiles(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def average_age(profiles: DataFrame) -> DataFrame:
+    """Floating-point mean of the non-NULL ages; NULL when there is none."""
     return profiles.agg(F.avg("age").alias("avg_age"))
 
 

@@ -17,6 +17,7 @@ def _raw(name: str) -> str:
 
 
 def reference_sql(name: str) -> str:
+    """The DuckDB SQL of analysis ``name``, with its includes expanded."""
     text = _raw(name)
     for inc in _INCLUDES:
         if "{" + inc + "}" in text:
@@ -25,5 +26,6 @@ def reference_sql(name: str) -> str:
 
 
 def reference_names() -> list[str]:
+    """Names of all analyses that have DuckDB SQL."""
     folder = resources.files("shoplens.plans").joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))

@@ -32,6 +32,7 @@ def session_records(actions: DataFrame) -> DataFrame:
 
 def route_by_area(df: DataFrame, routes: dict[str, int] = AREA_ROUTES,
                   default: int = DEFAULT_ROUTE) -> DataFrame:
+    """Add ``route``: the listed areas' own outputs, ``default`` for every other area."""
     route = F.lit(default)
     for area, r in reversed(list(routes.items())):
         route = F.when(F.col("area") == area, F.lit(r)).otherwise(route)

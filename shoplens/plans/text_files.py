@@ -16,6 +16,7 @@ def _lines(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def file_line_arrays(lines: DataFrame) -> DataFrame:
+    """Each file's lines in line order as one array."""
     return lines.groupBy("file_path").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("line_no", "value"))),
                     lambda s: s["value"]).alias("lines"))
@@ -33,6 +34,7 @@ def search_text(lines: DataFrame, query: str = "qui") -> DataFrame:
 
 
 def first_lines(lines: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` lines in (file path, line number) order."""
     return take_ordered(lines.select("file_path", "line_no", "value"), LINE_ORDER, n)
 
 
@@ -45,6 +47,7 @@ def tag_bucket(lines: DataFrame, n: int = 4) -> DataFrame:
 
 
 def select_bucket(lines: DataFrame, bucket: int = 1, n: int = 4) -> DataFrame:
+    """The lines of slice ``bucket`` when the ordered lines are cut into ``n`` contiguous slices."""
     numbered = with_row_index(lines.select(*LINE_ORDER, "value"), LINE_ORDER, "_i", start=0,
                               total_col="_total")
     return numbered.where(contiguous_bucket(F.col("_i"), F.col("_total"), n) == bucket).select(

@@ -55,6 +55,7 @@ def parse_access_lines(lines: DataFrame, line_col: str = "line", zone: str = "UT
 
 
 def read_access_log(lines: DataFrame, line_col: str = "line", zone: str = "UTC") -> DataFrame:
+    """Request time and URL of the good access-log lines."""
     return parse_access_lines(lines, line_col, zone).good
 
 

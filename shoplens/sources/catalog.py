@@ -19,6 +19,7 @@ def save_to_database(spark: SparkSession, database: str, tables: dict[str, DataF
 
 
 def list_tables(spark: SparkSession, database: str) -> DataFrame:
+    """The permanent tables of ``database``, names in lower case."""
     shown = spark.sql(f"SHOW TABLES IN `{database}`")
     return shown.where(~F.col("isTemporary")).select(
         F.lit(database).alias("database"), F.lower("tableName").alias("table_name"))

@@ -14,6 +14,7 @@ def write_text_lines(df: DataFrame, folder: str, line_col: str = "line") -> None
 
 
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the text files in ``folder``, column ``line``."""
     return spark.read.text(folder).select(F.col("value").alias("line"))
 
 
@@ -28,6 +29,7 @@ def write_sequence_file(df: DataFrame, folder: str, key: str, value: str) -> Non
 
 def read_sequence_file(spark: SparkSession, folder: str, key: str = "key",
                        value: str = "value") -> DataFrame:
+    """(Text, IntWritable) pairs of a sequence-file folder as a typed DataFrame."""
     pairs = spark.sparkContext.sequenceFile(folder, "org.apache.hadoop.io.Text",
                                             "org.apache.hadoop.io.IntWritable")
     return spark.createDataFrame(pairs, f"`{key}` string, `{value}` int")
@@ -39,6 +41,7 @@ def write_records(df: DataFrame, folder: str) -> None:
 
 
 def read_records(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Records written by :func:`write_records`, read with the given schema."""
     return spark.read.schema(schema).parquet(folder)
 
 

@@ -43,6 +43,7 @@ def parse_profile_lines(lines: DataFrame, line_col: str = "line") -> Parsed:
 
 
 def read_user_json(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Good profile rows (user_id, username, age)."""
     return parse_profile_lines(lines, line_col).good
 
 

@@ -11,6 +11,7 @@ INPUT_TABLES = [
 
 
 def table_path(input_dir: str, name: str) -> str:
+    """Location of table ``name`` below ``input_dir``."""
     return f"{input_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -85,6 +85,7 @@ DAILY_KEYS = ["dt", "area", "city", "adid"]
 
 
 def daily_counts_table(path: str) -> BatchTable:
+    """The per-batch delta table of daily counts, partitioned by day."""
     return BatchTable(path, partition_by=["dt"])
 
 
@@ -102,6 +103,7 @@ def start_daily_ad_counts(records: DataFrame, table_path: str, checkpoint: str,
 
 
 def read_daily_ad_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """Current daily counts: the committed deltas summed per key."""
     rows = daily_counts_table(table_path).read(
         spark, "area string, city string, adid string, count bigint, dt string")
     return sum_by_key(rows, DAILY_KEYS, "count").select(*DAILY_KEYS, "count")
@@ -111,6 +113,7 @@ def read_daily_ad_counts(spark: SparkSession, table_path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class BlacklistTables:
+    """The count-delta and ban tables of the blacklist job below one folder."""
     counts: BatchTable
     bans: BatchTable
 
@@ -284,10 +287,12 @@ def start_blacklist(records: DataFrame, state_path: str, checkpoint: str,
 
 
 def read_blacklist(spark: SparkSession, state_path: str) -> DataFrame:
+    """Banned user ids."""
     return BlacklistTables.at(state_path).bans.read(spark, "userid string").select("userid").distinct()
 
 
 def read_user_ad_counts(spark: SparkSession, state_path: str) -> DataFrame:
+    """Stored counts per (day, user, ad): the committed deltas summed."""
     rows = BlacklistTables.at(state_path).counts.read(
         spark, "userid string, adid string, count bigint, dt string")
     return sum_by_key(rows, ["dt", "userid", "adid"], "count").select("dt", "userid", "adid", "count")
@@ -313,6 +318,7 @@ def start_windowed_ad_counts(records: DataFrame, table_path: str, checkpoint: st
 
 
 def read_windowed_ad_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """Clicks per (window, ad): the committed deltas summed."""
     rows = BatchTable(table_path).read(
         spark, "window_start timestamp, window_end timestamp, adid string, clicks bigint")
     return sum_by_key(rows, ["window_start", "window_end", "adid"], "clicks")
@@ -333,6 +339,7 @@ def start_batch_ad_counts(records: DataFrame, table_path: str, checkpoint: str,
 
 
 def read_batch_ad_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """Clicks per (arrival batch, ad) over all committed batches."""
     rows = BatchTable(table_path).read(spark, "batch_start timestamp, adid string, clicks bigint")
     return sum_by_key(rows, ["batch_start", "adid"], "clicks")
 
@@ -435,6 +442,7 @@ def start_click_trend(records: DataFrame, table_path: str, snapshot_path: str,
 
 
 def read_click_trend(spark: SparkSession, table_path: str) -> DataFrame:
+    """Clicks per (arrival window, click bucket): the committed deltas summed."""
     rows = BatchTable(table_path, partition_by=["window_hour"]).read(
         spark, "window_start timestamp, window_end timestamp, bucket_time timestamp, clicks bigint, "
                "window_hour bigint")
@@ -464,6 +472,7 @@ def start_topic_ingest(records: DataFrame, table_path: str, checkpoint: str,
 
 
 def read_landed(spark: SparkSession, table_path: str) -> DataFrame:
+    """The landed topic records of all committed batches."""
     return BatchTable(table_path).read(
         spark, "partition int, offset bigint, arrival_time timestamp, value string").drop("batch_id")
 

@@ -40,6 +40,7 @@ def record_files(spark: SparkSession, path: str, files_per_trigger: int | None =
 
 
 def parquet_files(spark: SparkSession, path: str, schema, files_per_trigger: int | None = None):
+    """Rows of Parquet files arriving in a folder, with a declared schema."""
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
