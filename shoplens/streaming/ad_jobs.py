@@ -433,7 +433,7 @@ def start_click_trend(records: DataFrame, table_path: str, snapshot_path: str,
         rows = table.read_partition(
             spark, {"window_hour": str(end_us // 3_600_000_000)},
             "window_start timestamp, window_end timestamp, bucket_time timestamp, clicks bigint, "
-            "window_hour bigint")
+            "window_hour bigint", upto=batch_id)
         current = sum_by_key(rows.where(F.col("window_end") == F.timestamp_micros(F.lit(end_us))),
                              TREND_KEYS, "clicks")
         trend_json(current).coalesce(1).write.mode("overwrite").text(snapshot_path)

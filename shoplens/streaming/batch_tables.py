@@ -104,13 +104,14 @@ class BatchTable:
 
 
     def read_partition(self, spark: SparkSession, values: dict[str, str], schema: str,
-                       before: int | None = None) -> DataFrame:
+                       before: int | None = None, upto: int | None = None) -> DataFrame:
         """Committed rows of one partition (``values`` gives every partition column, in
         order). Only that partition's folder is listed, so the cost does not grow with the
-        table's history."""
+        table's history. A writer that has just committed batch ``upto`` passes it, which
+        spares listing the commit markers."""
         sub = "/".join(f"{c}={values[c]}" for c in self.partition_by)
         path = f"{self.data_path}/{sub}"
-        last = self.last_committed(spark)
+        last = upto if upto is not None else self.last_committed(spark)
         if last is None or not path_exists(spark, path):
             return spark.createDataFrame([], schema + ", batch_id bigint")
         rows = (spark.read.schema(schema + ", batch_id bigint").option("basePath", self.data_path)
