@@ -154,3 +154,19 @@ def test_partial_batch_is_rewritten(spark, scratch):
     table.write(spark.createDataFrame([("a", 1), ("b", 2)], "k string, n bigint"), 3)
     got = sorted(tuple(r) for r in table.read(spark, "n bigint, k string").select("k", "n").collect())
     assert got == [("a", 1), ("b", 2)]
+
+
+def test_late_click_still_counts_in_its_window(spark, scratch):
+    # Made-up click records for the test: the second delivery holds a click from 25
+    # minutes before its arrival.
+    on_time = [click_record(0, 100, 100_000, "11", "1"), click_record(1, 101, 101_000, "12", "1")]
+    late = [click_record(2, 1600, 101_500, "13", "1"), click_record(3, 1600, 1_600_000, "14", "2")]
+    write_topic_file(spark, f"{scratch}/topic/s0", on_time)
+    write_topic_file(spark, f"{scratch}/topic/s1", late)
+    records = sources.record_files(spark, f"{scratch}/topic/*", 1)
+    ad_jobs.run_to_end(ad_jobs.start_windowed_ad_counts(records, f"{scratch}/w", f"{scratch}/ckpt",
+                                                        "6 seconds"))
+    got = {(r["window_start"], r["adid"]): r["clicks"]
+           for r in ad_jobs.read_windowed_ad_counts(spark, f"{scratch}/w").collect()}
+    assert got[(DAY + dt.timedelta(seconds=96), "1")] == 3
+    assert got[(DAY + dt.timedelta(seconds=1596), "2")] == 1
