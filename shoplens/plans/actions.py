@@ -182,7 +182,7 @@ def table_row_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 def write_parsed_actions(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict:
     """Parse the raw log and write good rows and bad lines in one pass.
 
-    Good rows go to ``<out_dir>/actions``, bad lines to ``<out_dir>/quarantine``. Side totals
+    Good rows go to ``<out_dir>/part=good``, bad lines to ``<out_dir>/part=quarantine``. Side totals
     are observed on the same pass: good_lines, bad_lines and click_rows. Observed metrics
     come from successful task attempts only, so a retried task is not counted twice.
     """
@@ -194,9 +194,7 @@ def write_parsed_actions(spark: SparkSession, lines: DataFrame, out_dir: str) ->
         F.count_if(~F.col(OK)).alias("bad_lines"),
         F.count_if(F.col(OK) & is_click()).alias("click_rows"),
     )
-    out = tagged.select(F.when(F.col(OK), "actions").otherwise("quarantine").alias("part"),
-                        "raw_line", *ACTION_NAMES)
-    out.write.partitionBy("part").parquet(out_dir)
+    parsed.write(out_dir, tagged)
     return obs.get
 
 

@@ -59,16 +59,21 @@ def read_access_log(lines: DataFrame, line_col: str = "line", zone: str = "UTC")
     return parse_access_lines(lines, line_col, zone).good
 
 
-def hits_per_hour(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Requests per two-digit hour of day as written, all days pooled.
+def parse_hours(lines: DataFrame, line_col: str = "line") -> Parsed:
+    """The hour of each line whose piece 3 (single-space split, trailing empty pieces
+    dropped) is a real date-time; other lines are set aside. The rest of the line is not
+    checked."""
+    staged = lines.select(F.col(line_col).alias("raw_line"),
+                          F.get(split_dropping_trailing(F.col(line_col), " "), 3).alias("_t"))
+    ok = F.coalesce(valid_time_field(F.col("_t")), F.lit(False))
+    tagged = staged.select(ok.alias(OK), "raw_line", F.substring("_t", 12, 2).alias("hour"))
+    return Parsed(tagged, ("hour",), ("raw_line",))
 
-    A line counts when its piece 3 (single-space split, trailing empty pieces dropped) is a
-    real date-time; the rest of the line is not checked.
-    """
-    parts = split_dropping_trailing(F.col(line_col), " ")
-    t = F.get(parts, 3)
-    return (lines.where(valid_time_field(t)).groupBy(F.substring(t, 12, 2).alias("hour"))
-            .agg(F.count("*").alias("hits")))
+
+def hits_per_hour(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Requests per two-digit hour of day as written, all days pooled; lines without a
+    real time field are set aside (see :func:`parse_hours`)."""
+    return parse_hours(lines, line_col).good.groupBy("hour").agg(F.count("*").alias("hits"))
 
 
 def total_bytes(lines: DataFrame, line_col: str = "line") -> DataFrame:

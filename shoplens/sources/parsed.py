@@ -31,6 +31,16 @@ class Parsed:
     def bad(self) -> DataFrame:
         return self.tagged.where(~F.col(OK)).select(*self.raw_columns)
 
+    def write(self, out_dir: str, tagged: DataFrame | None = None) -> None:
+        """Store good rows under ``<out_dir>/part=good`` and bad input under
+        ``<out_dir>/part=quarantine`` in one pass over the input. ``tagged`` may replace
+        the tagged plan, for example one carrying observed metrics."""
+        source = self.tagged if tagged is None else tagged
+        (source.select(F.when(F.col(OK), "good").otherwise("quarantine").alias("part"),
+                       *self.raw_columns,
+                       *[c for c in self.columns if c not in self.raw_columns])
+         .write.partitionBy("part").parquet(out_dir))
+
     def counts(self) -> DataFrame:
         """One row: good and bad, the numbers of good rows and bad inputs."""
         return self.tagged.agg(

@@ -72,3 +72,14 @@ def test_profiles(spark):
     assert got == [(1, "a b", 30), (2, None, None), (3, None, None), (4, None, -1)]
     assert parsed.bad.count() == 2
     assert [tuple(r) for r in profile_tags(df).collect()] == [(1, "x"), (1, "x"), (2, "solo")]
+
+
+def test_parsed_write_stores_both_halves_in_one_folder(spark, scratch):
+    from shoplens.sources.access_log import parse_hours
+
+    lines = ["1.2.3.4 - - 02/03/2026:05:06:07 +0000 GET /a 200 10", "broken"]
+    parsed = parse_hours(spark.createDataFrame([(x,) for x in lines], "line string"))
+    parsed.write(f"{scratch}/out")
+    good = spark.read.parquet(f"{scratch}/out/part=good").select("hour").collect()
+    bad = spark.read.parquet(f"{scratch}/out/part=quarantine").select("raw_line").collect()
+    assert [r[0] for r in good] == ["05"] and [r[0] for r in bad] == ["broken"]
