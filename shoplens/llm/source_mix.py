@@ -27,6 +27,8 @@ from shoplens.sources.tables import load_table
 WEIGHTS = (1, 2, 3)
 # How often a document can be taken.
 MAX_REPEATS = 3
+# Copies by which each source may correct the cut.
+SETTLING_STEPS = 2
 # Rows that one task adds up in order.
 ROWS_PER_SLICE = 50_000
 
@@ -79,6 +81,21 @@ def source_targets(sources: DataFrame, weights: Sequence[float] = WEIGHTS,
     return ranked.withColumn("target", target).drop("_limit"), level
 
 
+def _nearer_to_target(mix: DataFrame, max_repeats: int) -> DataFrame:
+    """Let each source take or give back the one copy that brings it nearest to its target."""
+    gaps = mix.groupBy(F.col("source").alias("_source")).agg(
+        (F.max("target") - F.sum(F.col("copies") * F.col("size"))).alias("_gap"))
+    mix = mix.join(gaps, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    step = F.when(F.col("_gap") > 0, 1).otherwise(-1)
+    possible = (F.col("copies") + step).between(0, max_repeats) & (F.col("size") > 0)
+    off = F.abs(F.abs("_gap") - F.col("size"))
+    best = mix.where(possible & (off < F.abs("_gap"))).groupBy("source").agg(
+        F.min(F.struct(off.alias("off"), "_u", "_row")).alias("_best"))
+    chosen = best.select(F.col("_best._row").alias("_row"), F.lit(1).alias("_chosen"))
+    return mix.join(chosen, "_row", "left").withColumn(
+        "copies", F.col("copies") + F.coalesce(F.col("_chosen") * step, F.lit(0))).drop("_gap", "_chosen")
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
                 max_repeats: int = MAX_REPEATS, seed: int = 0, id_col: str = "doc_id",
                 text_col: str = "text", source_col: str = "source",
@@ -89,8 +106,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
     its source), ``copies`` and ``taken`` (words taken, copies counted). ``carry``, if given, is
     kept as the column ``carried``.
 
-    After the budget is cut, each source takes or gives back one copy of the document that
-    brings it nearest to its target, since the cut can fall into a very long document.
+    The cut can fall into a very long document. So each source then takes or gives back a copy
+    or two of those documents that bring it nearest to its target.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
@@ -125,17 +142,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
     taken = F.floor((F.lit(cut) * F.col("weight") - F.col("_served")) / F.col("source_size")) + 1
     mix = queue.withColumn("copies", F.when(F.col("size") > 0, F.greatest(
         F.lit(0), F.least(F.lit(max_repeats), taken))).otherwise(0).cast("int"))
-    gaps = mix.groupBy(F.col("source").alias("_source")).agg(
-        (F.max("target") - F.sum(F.col("copies") * F.col("size"))).alias("_gap"))
-    mix = mix.join(gaps, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-    step = F.when(F.col("_gap") > 0, 1).otherwise(-1)
-    possible = (F.col("copies") + step).between(0, max_repeats) & (F.col("size") > 0)
-    off = F.abs(F.abs("_gap") - F.col("size"))
-    best = mix.where(possible & (off < F.abs("_gap"))).groupBy("source").agg(
-        F.min(F.struct(off.alias("off"), "_u", "_row")).alias("_best"))
-    mix = mix.join(best.select(F.col("_best._row").alias("_row"), F.lit(True).alias("_chosen")),
-                   "_row", "left")
-    mix = mix.withColumn("copies", F.col("copies") + F.when(F.col("_chosen"), step).otherwise(0))
+    for _ in range(SETTLING_STEPS):
+        mix = _nearer_to_target(mix, max_repeats)
     return mix.select(F.col("_id").alias(id_col), "source", "size", "source_size", "target",
                       "copies", (F.col("copies") * F.col("size")).alias("taken"),
                       *(["carried"] if more else []))
