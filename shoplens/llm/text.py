@@ -28,3 +28,9 @@ def computed_once(df: DataFrame, plain: Sequence[str], costly: Sequence[str]) ->
     it. It can't do so through a generator, which here yields exactly one row for each input row.
     """
     return df.select(*plain, F.inline(F.array(F.struct(*costly))))
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Hint a broadcast of a frame of short rows if it has at most ``max_rows``; beyond that the
+    join shuffles. The frame should be stored already, since it is counted here."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
