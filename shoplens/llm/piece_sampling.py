@@ -40,9 +40,9 @@ SAMPLES = 2
 # The weight of the piece of rank r is (r + 10) ** -SHARPNESS, about as word frequencies fall.
 SHARPNESS = 1.0
 # Words that a worker remembers, and the longest that it does.
-REMEMBERED, REMEMBERED_LENGTH = 300_000, 40
+REMEMBERED, REMEMBERED_LENGTH = 500_000, 40
 # Words whose whole lattice is remembered, as frequent ones are drawn from again and again.
-REMEMBERED_DRAWN = 10_000
+REMEMBERED_DRAWN = 20_000
 # Choices of a word that are less likely than this altogether are left out.
 NEGLIGIBLE = 1e-9
 SPACE = "▁"
@@ -50,9 +50,8 @@ SPACE = "▁"
 WORDS = re.compile(rf"{SPACE}*[^\W_]+|{SPACE}*[^\w{SPACE}\s]+|{SPACE}+|[^{SPACE}]")
 
 
-# For each end within a word the pieces that end there: start, ids, chance given the end, and the
-# product of weights on the likeliest way up to there.
-Steps = list[list[tuple[int, bytes, float, float]]]
+# For each end within a word the pieces that end there: start, ids and chance given the end.
+Steps = list[list[tuple[int, bytes, float]]]
 
 
 class PieceLattices(dict):
@@ -75,31 +74,50 @@ class PieceLattices(dict):
                         else t.replace(SPACE, " ").encode() for i, t in enumerate(texts)]
         self.drawn: dict[str, Steps] = {}
 
-    def steps(self, text: str) -> Steps:
-        """All pieces that end at each position; characters without a piece are spelled in bytes."""
-        total, top, steps = [1.0], [1.0], [[]]
-        for end in range(1, len(text) + 1):
-            found = [(start, *piece) for start in range(max(0, end - self.longest), end)
-                     if (piece := self.pieces.get(text[start:end]))]
-            if not found or found[-1][0] != end - 1:
-                spelled = [self.bytes[b] for b in text[end - 1].encode("utf-8", "replace")]
-                found.append((end - 1, np.array(spelled, "<i4").tobytes(), self.rarest))
-            here = sum(total[start] * w for start, _, w in found)
-            steps.append([(start, ids, total[start] * w / here, top[start] * w) for start, ids, w in found])
-            total.append(here)
-            top.append(max(s[3] for s in steps[-1]))
-            if top[-1] < 1e-100:  # Only ratios within the reach of a piece matter.
-                for i in range(max(0, end - self.longest), end + 1):
-                    total[i] *= 1e100
-                    top[i] *= 1e100
-        return steps
+    def spelled(self, character: str) -> tuple[bytes, float]:
+        """Ids and weight of a character that has no piece, written in bytes."""
+        return np.array([self.bytes[b] for b in character.encode("utf-8", "replace")], "<i4").tobytes(), self.rarest
+
+    def likeliest(self, text: str) -> tuple[list[tuple[int, bytes]], float]:
+        """For each end in a word the last piece of the likeliest way up to there, and the
+        log-probability of the likeliest way through the word.
+
+        Values are scaled up in long words, as only ratios within the reach of a piece matter.
+        """
+        find, longest, scale = self.pieces.get, self.longest, 0.0
+        totals, tops, lasts = [1.0], [1.0], [(0, b"")]
+        for end, character in enumerate(text, 1):
+            total = top = 0.0
+            for start in range(end - longest if end > longest else 0, end):
+                if piece := find(text[start:end]):
+                    weight = piece[1]
+                    total += totals[start] * weight
+                    if (way := tops[start] * weight) > top:
+                        top, last = way, (start, piece[0])
+            if character not in self.pieces:
+                ids, weight = self.spelled(character)
+                total += totals[-1] * weight
+                if (way := tops[-1] * weight) > top:
+                    top, last = way, (end - 1, ids)
+            totals.append(total)
+            tops.append(top)
+            lasts.append(last)
+            if total < 1e-100:
+                for i in range(max(0, end - longest), end + 1):
+                    totals[i] *= 1e100
+                    tops[i] *= 1e100
+            elif top < 1e-200:  # The likeliest way of a very long word has no measurable share.
+                for i in range(max(0, end - longest), end + 1):
+                    tops[i] *= 1e100
+                scale -= 100 * math.log(10)
+        return lasts, math.log(tops[-1] / totals[-1]) + scale
 
     def __missing__(self, text: str) -> tuple[bytes, float, float]:
-        steps, at, parts, log_p = self.steps(text), len(text), [], 0.0
+        lasts, log_p = self.likeliest(text)
+        at, parts = len(text), []
         while at:
-            at, ids, chance, _ = max(steps[at], key=lambda s: s[3])
+            at, ids = lasts[at]
             parts.append(ids)
-            log_p += math.log(chance)
         if -math.expm1(log_p) < NEGLIGIBLE:
             log_p = 0.0
         word = b"".join(reversed(parts)), log_p, math.exp(log_p)
@@ -109,6 +127,21 @@ class PieceLattices(dict):
             self[text] = word
         return word
 
+    def steps(self, text: str) -> Steps:
+        """All pieces that end at each position, with their chances in a backward draw."""
+        totals, steps = [1.0], [[]]
+        for end in range(1, len(text) + 1):
+            found = [(start, *piece) for start in range(max(0, end - self.longest), end)
+                     if (piece := self.pieces.get(text[start:end]))]
+            if text[end - 1] not in self.pieces:
+                found.append((end - 1, *self.spelled(text[end - 1])))
+            total = sum(totals[start] * weight for start, _, weight in found)
+            steps.append([(start, ids, totals[start] * weight / total) for start, ids, weight in found])
+            totals.append(total)
+            if total < 1e-100:
+                totals[-self.longest - 1:] = [t * 1e100 for t in totals[-self.longest - 1:]]
+        return steps
+
     def draw(self, text: str, uniform: Callable[[], float],
              ruled_out: dict[bytes, float]) -> tuple[bytes, float]:
         """A random segmentation of a word and its log-probability, none of those ruled out (given
@@ -124,7 +157,7 @@ class PieceLattices(dict):
             chances = [w[2] for w in ways]
             if near:
                 # Take off what is ruled out behind each way.
-                for i, (_, ids, _, _) in enumerate(ways):
+                for i, (_, ids, _) in enumerate(ways):
                     chances[i] -= sum(p for other, p in near if other.endswith(ids + tail)) / reached
                     if chances[i] < 1e-12:
                         chances[i] = 0.0
@@ -225,8 +258,11 @@ def sample_segmentations(docs: DataFrame, model_path: str, k: int = SAMPLES, see
 def decode_segmentations(samples: DataFrame, model_path: str, ids_col: str = "ids") -> DataFrame:
     """Add ``decoded``, the text that the pieces spell."""
     lattices = _shared_model(samples.sparkSession, model_path)
-    decode = F.pandas_udf(lambda ids: ids.map(lambda x: None if x is None else lattices().decode(x)), "string",
-                          F.PandasUDFType.SCALAR)
+
+    @F.pandas_udf("string")
+    def decode(ids: pd.Series) -> pd.Series:
+        return ids.map(lambda x: None if x is None else lattices().decode(x))
+
     return samples.withColumn("decoded", decode(ids_col))
 
 

@@ -18,5 +18,7 @@ def test_stages_keep_what_they_should(spark):
             assert out.columns == docs.columns
         docs = out
     assert left["quality rules"] == [0, 1, 2, 3, 4, 10, 11]
-    assert left["line dedup"] == left["near-duplicate removal"] == [0, 1, 2, 3, 4, 10, 11]
+    # Document 11 repeats passages only, so nothing of it is left; 10 differs from 0 in its last line.
+    assert left["line dedup"] == [0, 1, 2, 3, 4, 10]
+    assert left["near-duplicate removal"] == [0, 1, 2, 3, 4]
     assert set(left["piece sampling"]) == set(left["source mixing"])
