@@ -13,8 +13,8 @@ def union_all(*frames: DataFrame) -> DataFrame:
 
 
 def intersect_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Rows found in both, each once."""
-    return a.intersect(b)
+    """Rows found in both, each once. Repeats go before the join, so a frequent row moves once."""
+    return a.distinct().intersect(b.distinct())
 
 
 def subtract_values(a: DataFrame, b: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.functions import code_point_initial, list_items, usable_list
+from shoplens.functions import is_long_text, code_point_initial, list_items, usable_list
 from shoplens.operators.aggregates import fold_by_bucket
 from shoplens.operators.joins import cogroup_sorted, lookup, sized_broadcast, zip_by_position
 from shoplens.operators.ordering import take_ordered, with_row_index
@@ -123,6 +123,11 @@ def users_in_both(actions: DataFrame, clicks: DataFrame) -> DataFrame:
                               clicks.select(F.col("userid").try_cast("bigint").alias("user_id")))
 
 
+def whole_number(piece):
+    """The piece as an integer if it is written as plain digits, else NULL."""
+    return F.when(is_long_text(piece), piece.try_cast("bigint"))
+
+
 def explode_order_products(actions: DataFrame) -> DataFrame:
     """One row per ordered product with the category at the same list position."""
     products = F.split(F.col("order_product_ids"), ",", -1)
@@ -132,8 +137,8 @@ def explode_order_products(actions: DataFrame) -> DataFrame:
         F.posexplode(products).alias("_i", "_p"))
     return rows.select(
         "user_id", "session_id", "action_time", (F.col("_i") + 1).cast("int").alias("position"),
-        F.col("_p").try_cast("bigint").alias("product_id"),
-        F.get(F.col("_c"), F.col("_i")).try_cast("bigint").alias("category_id"),
+        whole_number(F.col("_p")).alias("product_id"),
+        whole_number(F.get(F.col("_c"), F.col("_i"))).alias("category_id"),
     )
 
 
@@ -296,11 +301,11 @@ def run_distinct_rows(spark, input_dir):
 
 
 def run_sample_actions_bernoulli(spark, input_dir, fraction=0.1, seed=42):
-    return sample_bernoulli(_actions(spark, input_dir).select(*ACTION_NAMES), fraction, seed)
+    return sample_bernoulli(_actions(spark, input_dir), fraction, seed).select(*ACTION_NAMES)
 
 
 def run_sample_actions_poisson(spark, input_dir, rate=2.0, seed=42):
-    return sample_poisson(_actions(spark, input_dir).select(*ACTION_NAMES), rate, seed)
+    return sample_poisson(_actions(spark, input_dir), rate, seed).select(*ACTION_NAMES)
 
 
 def run_observed_action_metrics(spark, input_dir):

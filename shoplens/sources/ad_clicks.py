@@ -13,6 +13,7 @@ RECORD_COLUMNS = ("partition", "offset", "arrival_time", "value")
 
 # A valid value: five non-empty fields split by single spaces, ts, userid and adid made of
 # digits; trailing spaces (trailing empty pieces) are allowed.
+YEAR_10000_MS = 253_402_300_800_000
 VALID_VALUE = r"\A[0-9]+ [^ ]+ [^ ]+ [0-9]+ [0-9]+ *\z"
 
 
@@ -20,7 +21,8 @@ def parse_click_records(records: DataFrame) -> Parsed:
     """Tag each topic record as a valid click or a bad record.
 
     A valid value splits on single spaces (trailing empty pieces dropped) into exactly five
-    non-empty fields, with ts, userid and adid decimal digits and ts within 64-bit range.
+    non-empty fields, with ts, userid and adid decimal digits and ts before the year 10000 (a time
+    in micro- or nanoseconds is bad).
     One regular expression checks the shape; the value is then split once. Bad records keep
     partition, offset, arrival time and value. No de-duplication here.
     """
@@ -29,6 +31,7 @@ def parse_click_records(records: DataFrame) -> Parsed:
                             F.split(F.col("value"), " ", -1).alias("_f"))
     f = [F.get(F.col("_f"), i) for i in range(5)]
     ts_ms = f[0].try_cast("bigint")
+    ts_ms = F.when(ts_ms < YEAR_10000_MS, ts_ms)
     ok = F.coalesce(F.col("_shape") & ts_ms.isNotNull(), F.lit(False))
     tagged = staged.select(
         ok.alias(OK),
@@ -43,20 +46,19 @@ def parse_click_records(records: DataFrame) -> Parsed:
 def read_ad_clicks(records: DataFrame) -> DataFrame:
     """Valid clicks of a batch of topic records, a redelivered record counted once.
 
-    Copies of a record share partition and offset; one hash shuffle on that key removes
-    them.
+    Copies of a record are equal in all columns, so they are removed before parsing, by a hash
+    aggregation without sorting.
     """
-    return parse_click_records(records).good.dropDuplicates(["partition", "offset"])
+    return parse_click_records(records.select(*RECORD_COLUMNS).distinct()).good
 
 
-def dedupe_stream(records: DataFrame, delay: str = "10 minutes") -> DataFrame:
+def dedupe_stream(records: DataFrame) -> DataFrame:
     """Streaming de-duplication of redelivered records by (partition, offset).
 
-    A redelivered copy carries the same arrival time, so the state for a key is kept only
-    while the arrival-time watermark is within ``delay``.
+    The stream's state store keeps the key of every record seen. A time limit would bound it, but
+    also drop every record of a partition that lags behind the others.
     """
-    return (records.withWatermark("arrival_time", delay)
-            .dropDuplicatesWithinWatermark(["partition", "offset"]))
+    return records.dropDuplicates(["partition", "offset"])
 
 
 def click_day(c: str = "ts_ms"):

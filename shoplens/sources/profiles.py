@@ -9,6 +9,7 @@ from shoplens.sources.parsed import OK, Parsed
 
 # Variant type names of JSON values, as reported by schema_of_variant.
 _INT, _STRING = "BIGINT", "STRING"
+END_MARK = "end of line"
 
 
 def _field(v, name: str):
@@ -29,9 +30,12 @@ def parse_profile_lines(lines: DataFrame, line_col: str = "line") -> Parsed:
     ``username`` only when it is a JSON string. ``tags`` keeps its raw JSON value.
     """
     src = lines.where(F.col(line_col) != "")
-    v = F.try_parse_json(F.col(line_col))
-    staged = src.select(F.col(line_col).alias("raw_line"), v.alias("_v"))
-    ok = F.coalesce(F.col("_v").isNotNull() & F.col("raw_line").rlike(r"\A\s*\{"), F.lit(False))
+    # As the first of two list elements, a line can't hide text after its object.
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col(line_col), F.lit(f',"{END_MARK}"]')))
+    staged = src.select(F.col(line_col).alias("raw_line"), pair.alias("_pair")).select(
+        "raw_line", F.try_variant_get("_pair", "$[0]", "variant").alias("_v"),
+        F.try_variant_get("_pair", "$[1]", "string").alias("_end"))
+    ok = F.coalesce((F.col("_end") == END_MARK) & F.col("raw_line").rlike(r"\A\s*\{"), F.lit(False))
     tagged = staged.select(
         ok.alias(OK), "raw_line",
         _typed(F.col("_v"), "user_id", _INT, "bigint").alias("user_id"),

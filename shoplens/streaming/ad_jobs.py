@@ -1,8 +1,7 @@
 """Streaming jobs over the ad-click topic.
 
 All jobs take a streaming DataFrame of topic records (partition, offset, arrival_time,
-value), whatever its source, parse the valid clicks, drop redelivered records with
-watermarked de-duplication, and write through ``foreachBatch`` into :class:`BatchTable`
+value), whatever its source, parse the valid clicks, drop redelivered records, and write through ``foreachBatch`` into :class:`BatchTable`
 tables, so a replayed micro-batch changes nothing.
 
 Counts that only grow (daily counts, windowed counts, trend counts) are stored as per-batch
@@ -26,17 +25,10 @@ from shoplens.streaming.batch_tables import BatchTable, path_exists, sum_by_key
 BLACKLIST_THRESHOLD = 30
 
 
-def valid_click_stream(records: DataFrame, dedupe_delay: str = "10 minutes",
-                       time_col: str = "arrival_time") -> DataFrame:
-    """Valid clicks of a record stream, each (partition, offset) once.
-
-    Redelivered copies are identical, so de-duplication state is kept only while the
-    watermark on ``time_col`` (arrival or click time) is within ``dedupe_delay``.
-    """
+def valid_click_stream(records: DataFrame) -> DataFrame:
+    """Valid clicks of a record stream, each (partition, offset) once, however late it comes."""
     parsed = parse_click_records(records)
-    valid = parsed.tagged.where(F.col(OK)).select(*parsed.columns)
-    return (valid.withWatermark(time_col, dedupe_delay)
-            .dropDuplicatesWithinWatermark(["partition", "offset"]))
+    return dedupe_stream(parsed.tagged.where(F.col(OK)).select(*parsed.columns))
 
 
 def start_batches(stream: DataFrame, step: Callable[[DataFrame, int], None], checkpoint: str,
@@ -62,19 +54,15 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def stop_when_requested(spark: SparkSession, query: StreamingQuery, flag_path: str,
-                        poll_seconds: float = 0.5, timeout_seconds: float = 3600) -> None:
+                        poll_seconds: float = 0.5) -> None:
     """Graceful stop: wait for the stop flag to appear, finish all data received so far,
     then stop the query."""
     import time
 
-    waited = 0.0
     while not path_exists(spark, flag_path):
         if query.exception() is not None:
             raise RuntimeError(str(query.exception()))
-        if waited > timeout_seconds:
-            raise TimeoutError("no stop request")
         time.sleep(poll_seconds)
-        waited += poll_seconds
     query.processAllAvailable()
     query.stop()
 
@@ -111,9 +99,17 @@ def read_daily_ad_counts(spark: SparkSession, table_path: str) -> DataFrame:
 
 # Blacklist of users who click one ad too often in a day.
 
+ARRIVAL_KEYS = ["dt", "userid", "adid"]
+ARRIVAL_COUNTS = "slot bigint, userid string, adid string, count bigint, dt string"
+
+
 @dataclass(frozen=True)
 class BlacklistTables:
-    """The count-delta and ban tables of the blacklist job below one folder."""
+    """The tables of the blacklist job below one folder.
+
+    ``counts`` holds the clicks per arrival slot, day, user and ad, which is all that the rules
+    need; ``bans`` the users banned so far.
+    """
     counts: BatchTable
     bans: BatchTable
 
@@ -123,167 +119,57 @@ class BlacklistTables:
                    BatchTable(f"{path}/black_list"))
 
 
-@dataclass
-class BlacklistOutcome:
-    """Count deltas and new bans of one delivery; iterate to unpack (deltas, bans)."""
-
-    deltas: DataFrame
-    bans: DataFrame
-    cached: DataFrame | None = None
-
-    def __iter__(self):
-        return iter((self.deltas, self.bans))
+def arrival_counts(clicks: DataFrame, slot_seconds: int = 3) -> DataFrame:
+    """Clicks per arrival slot of ``slot_seconds``, day, user and ad."""
+    slot = F.floor(F.unix_micros("arrival_time") / (slot_seconds * 1_000_000)).cast("bigint")
+    return clicks.groupBy(slot.alias("slot"), "userid", "adid", click_day().alias("dt")).agg(
+        F.count("*").alias("count"))
 
-    def release(self) -> None:
-        if self.cached is not None:
-            self.cached.unpersist()
 
+def apply_ban_rules(counts: DataFrame, threshold: int = BLACKLIST_THRESHOLD) -> DataFrame:
+    """The stored click count per (dt, userid, adid) under the blacklist rules.
 
-def blacklist_step(clicks: DataFrame, stored: DataFrame, banned: DataFrame,
-                   threshold: int = BLACKLIST_THRESHOLD, batch_seconds: int = 3,
-                   cache: bool = False) -> BlacklistOutcome:
-    """Apply the blacklist rules to one delivery of clicks.
+    Slots count in the order of arrival. A slot that alone reaches ``threshold`` for a key bans the
+    user and is not stored; any other is added to the key's stored count and bans the user if that
+    reaches the threshold. Clicks of a banned user are ignored from the next slot on.
 
-    ``clicks`` may span several arrival batches of ``batch_seconds``; they are applied in
-    arrival order as if delivered one at a time. For each batch: clicks of users banned in
-    earlier batches are dropped; the rest are counted per (day, user, ad); a key whose batch
-    count alone reaches ``threshold`` bans its user and leaves its stored count unchanged;
-    any other key adds its count to the stored count and bans the user if the new total
-    reaches the threshold. Bans are never lifted.
-
-    ``stored`` holds the counts (dt, userid, adid, count) and ``banned`` the users (userid)
-    from before this delivery. Returns the count deltas and the newly banned users; with
-    ``cache`` the per-batch running counts they share are computed once (call ``release``).
-
-    All of it is set-based: a running sum per key over the arrival batches gives the first
-    batch at which each user reaches the threshold, so no batch is replayed one by one.
+    The rules work on all slots at once: a running sum per key finds the slot in which each user is
+    banned. So the result doesn't depend on how, or in what order, the clicks were delivered.
     """
-    keys = ["dt", "userid", "adid"]
-    live = clicks.join(banned, "userid", "left_anti")
-    sub = F.floor(F.unix_micros("arrival_time") / (batch_seconds * 1_000_000)).cast("bigint")
-    counts = live.groupBy(sub.alias("sub"), click_day().alias("dt"), "userid", "adid").agg(
-        F.count("*").alias("n"))
-    prior = stored.select(*keys, F.col("count").alias("prior")).join(
-        counts.select(*keys).distinct(), keys, "left_semi")
-    w = Window.partitionBy(*keys).orderBy("sub").rowsBetween(Window.unboundedPreceding, 0)
-    running = counts.join(prior, keys, "left").withColumn(
-        "running", F.coalesce(F.col("prior"), F.lit(0)) + F.sum("n").over(w))
-    if cache:
-        # One row per (arrival batch, key), read by both outputs: computed once.
-        running = running.persist()
-    ban_at = running.where(F.col("running") >= threshold).groupBy("userid").agg(
-        F.min("sub").alias("ban_sub"))
-    kept = running.join(ban_at, "userid", "left").where(
-        (F.col("n") < threshold) & (F.col("ban_sub").isNull() | (F.col("sub") <= F.col("ban_sub"))))
-    deltas = kept.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("count"))
-    return BlacklistOutcome(deltas, ban_at.select("userid"), running if cache else None)
-
-
-def make_user_rules(threshold: int = BLACKLIST_THRESHOLD, batch_seconds: int = 3,
-                    keep_days: int = 2):
-    """The blacklist rules for one user's new clicks, as a stateful pandas function.
-
-    The state of a user is (banned, day, ad, count) rows: the stored counts of the days
-    still open (``keep_days`` before the newest), and whether the user is banned. New
-    clicks are applied arrival batch by arrival batch. Output rows are count deltas
-    (kind 'count') and at most one ban (kind 'ban'). A user who is not banned and sends no
-    click for ``keep_days`` of arrival time is dropped from the state (the arrival-time
-    watermark triggers the timeout); bans stay. Built in a closure so that it ships to
-    Python workers by value.
-    """
-
-    def rules(key, frames, state):
-        import datetime
-
-        import numpy as np
-        import pandas as pd
-
-        userid = key[0]
-        banned, stored = False, {}
-        if state.exists:
-            banned, days, ads, counts = state.get
-            stored = dict(zip(zip(days, ads), counts))
-        if state.hasTimedOut:
-            if not banned:
-                state.remove()
-            return
-        out = []
-        parts = [f for f in frames if len(f)]
-        if parts and not banned:
-            clicks = pd.concat(parts, ignore_index=True)
-            subs = clicks["arrival_us"].to_numpy() // (batch_seconds * 1_000_000)
-            order = np.argsort(subs, kind="stable")
-            per: dict = {}
-            for sub, dt, ad in zip(subs[order].tolist(), clicks["dt"].to_numpy()[order].tolist(),
-                                   clicks["adid"].to_numpy()[order].tolist()):
-                per[(sub, dt, ad)] = per.get((sub, dt, ad), 0) + 1
-            deltas: dict = {}
-            ban_sub = None
-            # Arrival batches in order; the batch that bans still counts all its keys.
-            for (sub, dt, ad), n in per.items():
-                if ban_sub is not None and sub > ban_sub:
-                    break
-                if n >= threshold:
-                    ban_sub = sub if ban_sub is None else ban_sub
-                    continue
-                stored[(dt, ad)] = stored.get((dt, ad), 0) + n
-                deltas[(dt, ad)] = deltas.get((dt, ad), 0) + n
-                if stored[(dt, ad)] >= threshold and ban_sub is None:
-                    ban_sub = sub
-            if ban_sub is not None:
-                banned = True
-                out.append(("ban", None, userid, None, None))
-            out.extend(("count", dt, userid, ad, n) for (dt, ad), n in deltas.items())
-        if stored:
-            newest = datetime.date.fromisoformat(max(dt for dt, _ in stored))
-            cutoff = (newest - datetime.timedelta(days=keep_days)).isoformat()
-            stored = {k: v for k, v in stored.items() if k[0] >= cutoff}
-        items = sorted(stored.items())
-        state.update((bool(banned), [k[0] for k, _ in items], [k[1] for k, _ in items],
-                      [int(v) for _, v in items]))
-        if parts and not banned:
-            last_ms = int(max(int(f["arrival_us"].max()) for f in parts) // 1000)
-            state.setTimeoutTimestamp(last_ms + keep_days * 86_400_000)
-        if out:
-            yield pd.DataFrame(out, columns=["kind", "dt", "userid", "adid", "count"])
-
-    return rules
-
-
-RULES_OUTPUT = "kind string, dt string, userid string, adid string, count bigint"
-RULES_STATE = "banned boolean, days array<string>, ads array<string>, counts array<bigint>"
+    slots = counts.groupBy("slot", *ARRIVAL_KEYS).agg(F.sum("count").alias("n"))
+    so_far = Window.partitionBy(*ARRIVAL_KEYS).orderBy("slot").rowsBetween(Window.unboundedPreceding, 0)
+    running = slots.withColumn("running", F.sum("n").over(so_far))
+    banned = running.where(F.col("running") >= threshold).groupBy("userid").agg(
+        F.min("slot").alias("ban_slot"))
+    kept = running.join(banned, "userid", "left").where(
+        (F.col("n") < threshold) & (F.col("ban_slot").isNull() | (F.col("slot") <= F.col("ban_slot"))))
+    return kept.groupBy(*ARRIVAL_KEYS).agg(F.sum("n").cast("bigint").alias("count"))
 
 
 def start_blacklist(records: DataFrame, state_path: str, checkpoint: str,
-                    threshold: int = BLACKLIST_THRESHOLD, batch_seconds: int = 3,
+                    threshold: int = BLACKLIST_THRESHOLD, slot_seconds: int = 3,
                     trigger: dict | None = None) -> StreamingQuery:
-    """Maintain ``black_list`` and ``user_ad_count`` from the click stream.
+    """Maintain the click counts and the blacklist from the click stream.
 
-    Each user's stored counts and ban live in the stream's state store, keyed by user, so a
-    micro-batch touches only the users it carries and never rereads the tables. The batch's
-    count deltas and new bans are appended to the two tables under the batch id; a replayed
-    batch finds its commit markers and writes nothing again.
+    Each micro-batch adds its counts, then bans the users whose clicks on one ad and day have
+    reached the threshold. Only the days and keys that the batch carries are read back. A replayed
+    batch finds its commit markers and changes nothing.
     """
     tables = BlacklistTables.at(state_path)
-    # arrival_time carries the watermark that drives the state timeout.
-    clicks = valid_click_stream(records).select(
-        "userid", "adid", click_day().alias("dt"),
-        F.unix_micros("arrival_time").alias("arrival_us"), "arrival_time")
-    decided = clicks.groupBy("userid").applyInPandasWithState(
-        make_user_rules(threshold, batch_seconds), RULES_OUTPUT, RULES_STATE, "append",
-        "EventTimeTimeout")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if tables.counts.is_committed(spark, batch_id) and tables.bans.is_committed(spark, batch_id):
+        if tables.bans.is_committed(spark, batch_id):
             return
-        rows = batch.persist()
-        tables.counts.write(rows.where(F.col("kind") == "count")
-                            .select("userid", "adid", "count", "dt"), batch_id)
-        tables.bans.write(rows.where(F.col("kind") == "ban").select("userid"), batch_id)
-        rows.unpersist()
+        counts = arrival_counts(batch, slot_seconds).persist()
+        tables.counts.write(counts, batch_id)
+        touched = counts.select(*ARRIVAL_KEYS).distinct()
+        totals = tables.counts.read(spark, ARRIVAL_COUNTS).join(touched, ARRIVAL_KEYS, "left_semi").groupBy(
+            *ARRIVAL_KEYS).agg(F.sum("count").alias("total"))
+        tables.bans.write(totals.where(F.col("total") >= threshold).select("userid").distinct(), batch_id)
+        counts.unpersist()
 
-    return start_batches(decided, step, checkpoint, trigger)
+    return start_batches(valid_click_stream(records), step, checkpoint, trigger)
 
 
 def read_blacklist(spark: SparkSession, state_path: str) -> DataFrame:
@@ -291,11 +177,10 @@ def read_blacklist(spark: SparkSession, state_path: str) -> DataFrame:
     return BlacklistTables.at(state_path).bans.read(spark, "userid string").select("userid").distinct()
 
 
-def read_user_ad_counts(spark: SparkSession, state_path: str) -> DataFrame:
-    """Stored counts per (day, user, ad): the committed deltas summed."""
-    rows = BlacklistTables.at(state_path).counts.read(
-        spark, "userid string, adid string, count bigint, dt string")
-    return sum_by_key(rows, ["dt", "userid", "adid"], "count").select("dt", "userid", "adid", "count")
+def read_user_ad_counts(spark: SparkSession, state_path: str,
+                        threshold: int = BLACKLIST_THRESHOLD) -> DataFrame:
+    """Stored counts per (dt, userid, adid) under the blacklist rules."""
+    return apply_ban_rules(BlacklistTables.at(state_path).counts.read(spark, ARRIVAL_COUNTS), threshold)
 
 
 # Windowed counts.
@@ -458,12 +343,10 @@ def read_trend_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame:
 # Landing and publishing topic records.
 
 def start_topic_ingest(records: DataFrame, table_path: str, checkpoint: str,
-                       dedupe_delay: str = "10 minutes",
                        trigger: dict | None = None) -> StreamingQuery:
     """Land every record, unparsed, once per (partition, offset), into a landing table."""
     table = BatchTable(table_path)
-    deduped = dedupe_stream(records, dedupe_delay).select("partition", "offset", "arrival_time",
-                                                          "value")
+    deduped = dedupe_stream(records).select("partition", "offset", "arrival_time", "value")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         table.write(batch, batch_id)

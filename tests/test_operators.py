@@ -104,10 +104,10 @@ def test_take_ordered_numbers_rows(spark):
 
 def test_samples_are_repeatable_and_in_range(spark):
     df = spark.range(0, 20000)
-    a = sorted(r[0] for r in sample_bernoulli(df, 0.1, 7).collect())
-    assert a == sorted(r[0] for r in sample_bernoulli(df, 0.1, 7).collect())
+    a = sorted(r[0] for r in sample_bernoulli(df, 0.1, 7, ['id']).collect())
+    assert a == sorted(r[0] for r in sample_bernoulli(df, 0.1, 7, ['id']).collect())
     assert abs(len(a) - 2000) <= 5 * (20000 * 0.1 * 0.9) ** 0.5 + 1 and len(set(a)) == len(a)
-    p = sample_poisson(df, 2.0, 7).count()
+    p = sample_poisson(df, 2.0, 7, ['id']).count()
     assert abs(p - 40000) <= 5 * (40000) ** 0.5 + 1
 
 

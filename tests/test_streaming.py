@@ -18,47 +18,34 @@ def clicks(spark, rows):
     return spark.createDataFrame(data, "arrival_time timestamp, ts_ms bigint, userid string, adid string")
 
 
-def empty_counts(spark):
-    return spark.createDataFrame([], "dt string, userid string, adid string, count bigint")
-
-
-def empty_bans(spark):
-    return spark.createDataFrame([], "userid string")
-
-
-def run_step(spark, batches):
-    """Apply the blacklist step to deliveries in order, keeping state like the stream."""
-    stored, banned = empty_counts(spark), empty_bans(spark)
-    for rows in batches:
-        deltas, bans = ad_jobs.blacklist_step(clicks(spark, rows), stored, banned)
-        stored = stored.unionByName(deltas).groupBy("dt", "userid", "adid").agg(
-            F.sum("count").alias("count"))
-        banned = banned.unionByName(bans).distinct()
-    return ({(r["dt"], r["userid"], r["adid"]): r["count"] for r in stored.collect()},
-            {r["userid"] for r in banned.collect()})
+def run_rules(spark, deliveries):
+    """Stored counts after the deliveries, whose slots are counted separately."""
+    counts = [ad_jobs.arrival_counts(clicks(spark, rows)) for rows in deliveries]
+    union = counts[0]
+    for more in counts[1:]:
+        union = union.unionByName(more)
+    return {(r["dt"], r["userid"], r["adid"]): r["count"] for r in ad_jobs.apply_ban_rules(union).collect()}
 
 
 def test_ban_on_running_total(spark):
     b1 = [(10, 1000 * i, "u", "1") for i in range(29)]
     b2 = [(20, 1000 * i, "u", "1") for i in range(2)]
     b3 = [(30, 1000 * i, "u", "1") for i in range(5)]
-    counts, banned = run_step(spark, [b1, b2, b3])
-    assert banned == {"u"} and counts == {("2026-03-02", "u", "1"): 31}
-    # The same clicks in one delivery spanning three arrival batches give the same result.
-    assert run_step(spark, [b1 + b2 + b3]) == (counts, banned)
+    want = {("2026-03-02", "u", "1"): 31}
+    # The third slot comes after the ban. Deliveries in any order and size give the same counts.
+    for deliveries in ([b1, b2, b3], [b1 + b2 + b3], [b3, b2, b1[15:], b1[:15]]):
+        assert run_rules(spark, deliveries) == want
 
 
-def test_single_batch_of_threshold_bans_without_count(spark):
-    counts, banned = run_step(spark, [[(10, 1000 * i, "u", "1") for i in range(30)]])
-    assert banned == {"u"} and counts == {}
+def test_slot_of_threshold_is_not_stored(spark):
+    slot = [(10, 1000 * i, "u", "1") for i in range(30)]
+    assert run_rules(spark, [slot]) == run_rules(spark, [slot[:15], slot[15:]]) == {}
 
 
 def test_days_are_separate(spark):
     before = [(10, -1000 * (i + 1), "u", "1") for i in range(29)]
     after = [(10, 1000 * i, "u", "1") for i in range(29)]
-    counts, banned = run_step(spark, [before + after])
-    assert banned == set()
-    assert counts == {("2026-03-01", "u", "1"): 29, ("2026-03-02", "u", "1"): 29}
+    assert run_rules(spark, [before + after]) == {("2026-03-01", "u", "1"): 29, ("2026-03-02", "u", "1"): 29}
 
 
 def test_replayed_batch_changes_nothing(spark, scratch):
@@ -170,3 +157,27 @@ def test_late_click_still_counts_in_its_window(spark, scratch):
            for r in ad_jobs.read_windowed_ad_counts(spark, f"{scratch}/w").collect()}
     assert got[(DAY + dt.timedelta(seconds=96), "1")] == 3
     assert got[(DAY + dt.timedelta(seconds=1596), "2")] == 1
+
+
+def test_lagging_partition_loses_no_click(spark, scratch):
+    # Made-up click records: the second and third deliveries arrived up to 50 minutes earlier.
+    for part, minute in ((0, 60), (1, 30), (2, 10)):
+        rows = [(i, part, DAY + dt.timedelta(minutes=minute), f"{MS + i} North C1 1 1") for i in range(5)]
+        write_topic_file(spark, f"{scratch}/topic/s{part}", rows + rows[:1])
+    records = lambda: sources.record_files(spark, f"{scratch}/topic/*", 1)
+    ad_jobs.run_to_end(ad_jobs.start_daily_ad_counts(records(), f"{scratch}/d", f"{scratch}/c1"))
+    ad_jobs.run_to_end(ad_jobs.start_topic_ingest(records(), f"{scratch}/l", f"{scratch}/c2"))
+    assert [r["count"] for r in ad_jobs.read_daily_ad_counts(spark, f"{scratch}/d").collect()] == [15]
+    assert ad_jobs.read_landed(spark, f"{scratch}/l").count() == 15
+
+
+def test_future_click_does_not_hide_a_ban(spark, scratch):
+    # Made-up clicks of one user: 20, one dated a week ahead, and 15 more on the first ad and day.
+    week = 7 * 86_400_000
+    parts = [[click_record(i, 10, i, "7", "1") for i in range(20)], [click_record(20, 20, week, "7", "2")],
+             [click_record(21 + i, 30, i, "7", "1") for i in range(15)]]
+    for i, rows in enumerate(parts):
+        write_topic_file(spark, f"{scratch}/topic/s{i}", rows)
+    records = sources.record_files(spark, f"{scratch}/topic/*", 1)
+    ad_jobs.run_to_end(ad_jobs.start_blacklist(records, f"{scratch}/state", f"{scratch}/ckpt"))
+    assert [r["userid"] for r in ad_jobs.read_blacklist(spark, f"{scratch}/state").collect()] == ["7"]
