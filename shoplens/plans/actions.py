@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.functions import is_long_text, code_point_initial, list_items, usable_list
+from shoplens.functions import code_point_initial, is_long_text, list_items, usable_list
 from shoplens.operators.aggregates import fold_by_bucket
 from shoplens.operators.joins import cogroup_sorted, lookup, sized_broadcast, zip_by_position
 from shoplens.operators.ordering import take_ordered, with_row_index
