@@ -24,6 +24,7 @@ import math
 import os
 import random
 import re
+from array import array
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -50,12 +51,13 @@ SPACE = "▁"
 WORDS = re.compile(rf"{SPACE}*[^\W_]+|{SPACE}*[^\w{SPACE}\s]+|{SPACE}+|[^{SPACE}]")
 
 
-# For each end within a word the pieces that end there: start, ids and chance given the end.
-Steps = list[list[tuple[int, bytes, float]]]
+# The pieces that end at some place of a word: start, ids and chance given the end.
+Ways = list[tuple[int, bytes, float]]
 
 
 class PieceLattices(dict):
-    """Per word its likeliest segmentation, log-probability and probability, filled on demand.
+    """Per word its likeliest segmentation, log-probability, probability, and the summed weights of
+    all ways up to each of its characters; filled on demand.
 
     Segmentations are written as the bytes of their 32-bit piece ids.
     """
@@ -72,19 +74,20 @@ class PieceLattices(dict):
         self.longest, self.rarest = max(map(len, self.pieces)), self.weight(size)
         self.written = [bytes([int(t[3:5], 16)]) if p.is_byte(i) else b"" if p.is_control(i)
                         else t.replace(SPACE, " ").encode() for i, t in enumerate(texts)]
-        self.drawn: dict[str, Steps] = {}
+        self.drawn: dict[str, dict[int, Ways]] = {}
 
     def spelled(self, character: str) -> tuple[bytes, float]:
         """Ids and weight of a character that has no piece, written in bytes."""
         return np.array([self.bytes[b] for b in character.encode("utf-8", "replace")], "<i4").tobytes(), self.rarest
 
-    def likeliest(self, text: str) -> tuple[list[tuple[int, bytes]], float]:
+    def likeliest(self, text: str) -> tuple[list[tuple[int, bytes]], float, list[float] | None]:
         """For each end in a word the last piece of the likeliest way up to there, and the
-        log-probability of the likeliest way through the word.
+        log-probability of the likeliest way through the word, and the summed weights of all ways up
+        to each end (None if they had to be scaled).
 
         Values are scaled up in long words, as only ratios within the reach of a piece matter.
         """
-        find, longest, scale = self.pieces.get, self.longest, 0.0
+        find, longest, scale, scaled = self.pieces.get, self.longest, 0.0, False
         totals, tops, lasts = [1.0], [1.0], [(0, b"")]
         for end, character in enumerate(text, 1):
             total = top = 0.0
@@ -103,6 +106,7 @@ class PieceLattices(dict):
             tops.append(top)
             lasts.append(last)
             if total < 1e-100:
+                scaled = True
                 for i in range(max(0, end - longest), end + 1):
                     totals[i] *= 1e100
                     tops[i] *= 1e100
@@ -110,35 +114,42 @@ class PieceLattices(dict):
                 for i in range(max(0, end - longest), end + 1):
                     tops[i] *= 1e100
                 scale -= 100 * math.log(10)
-        return lasts, math.log(tops[-1] / totals[-1]) + scale
+        return lasts, math.log(tops[-1] / totals[-1]) + scale, None if scaled else totals
 
-    def __missing__(self, text: str) -> tuple[bytes, float, float]:
-        lasts, log_p = self.likeliest(text)
+    def __missing__(self, text: str) -> tuple[bytes, float, float, array | None]:
+        lasts, log_p, totals = self.likeliest(text)
         at, parts = len(text), []
         while at:
             at, ids = lasts[at]
             parts.append(ids)
         if -math.expm1(log_p) < NEGLIGIBLE:
             log_p = 0.0
-        word = b"".join(reversed(parts)), log_p, math.exp(log_p)
+        word = b"".join(reversed(parts)), log_p, math.exp(log_p), totals and array("d", totals)
         if len(text) <= REMEMBERED_LENGTH:
             if len(self) >= REMEMBERED:
                 self.clear()
             self[text] = word
         return word
 
-    def steps(self, text: str) -> Steps:
-        """All pieces that end at each position, with their chances in a backward draw."""
+    def ways(self, text: str, end: int, totals: Sequence[float]) -> Ways:
+        """The pieces that end at a position, with their chances in a backward draw."""
+        found = [(start, piece[0], totals[start] * piece[1]) for start in range(max(0, end - self.longest), end)
+                 if (piece := self.pieces.get(text[start:end]))]
+        if text[end - 1] not in self.pieces:
+            ids, weight = self.spelled(text[end - 1])
+            found.append((end - 1, ids, totals[end - 1] * weight))
+        total = sum(way[2] for way in found)
+        return [(start, ids, weight / total) for start, ids, weight in found]
+
+    def steps(self, text: str) -> list[Ways]:
+        """The ways at every position of a long word, whose sums of weights must be scaled."""
         totals, steps = [1.0], [[]]
         for end in range(1, len(text) + 1):
-            found = [(start, *piece) for start in range(max(0, end - self.longest), end)
-                     if (piece := self.pieces.get(text[start:end]))]
-            if text[end - 1] not in self.pieces:
-                found.append((end - 1, *self.spelled(text[end - 1])))
-            total = sum(totals[start] * weight for start, _, weight in found)
-            steps.append([(start, ids, totals[start] * weight / total) for start, ids, weight in found])
-            totals.append(total)
-            if total < 1e-100:
+            steps.append(self.ways(text, end, totals))
+            start, ids, chance = steps[-1][-1]
+            last = self.pieces.get(text[start:end]) or self.spelled(text[end - 1])
+            totals.append(totals[start] * last[1] / chance)
+            if totals[-1] < 1e-100:
                 totals[-self.longest - 1:] = [t * 1e100 for t in totals[-self.longest - 1:]]
         return steps
 
@@ -149,10 +160,12 @@ class PieceLattices(dict):
         if text not in self.drawn:
             if len(self.drawn) >= REMEMBERED_DRAWN:
                 self.drawn.clear()
-            self.drawn[text] = self.steps(text)
+            self.drawn[text] = {} if self[text][3] else dict(enumerate(self.steps(text)))
         steps, at, tail, reached, log_p = self.drawn[text], len(text), b"", 1.0, 0.0
         near = list(ruled_out.items())
         while at:
+            if at not in steps:
+                steps[at] = self.ways(text, at, self[text][3])
             ways = steps[at]
             chances = [w[2] for w in ways]
             if near:
@@ -175,7 +188,7 @@ class PieceLattices(dict):
     def sample(self, text: str, k: int, seed: int) -> list[tuple[bytes, float, float]]:
         """Up to k distinct segmentations: ids, log-probability, log inclusion probability."""
         words = WORDS.findall(self.processor.normalize(text))
-        best, log_best, share = zip(*map(self.__getitem__, words), strict=True) if words else ((), (), ())
+        best, log_best, share, _ = zip(*map(self.__getitem__, words), strict=True) if words else ((),) * 4
         best, log_best, share = list(best), np.array(log_best), np.array(share)
         uniforms, uniform = np.random.default_rng(seed).random, random.Random(seed).random
         # Regions by falling perturbed value: the choices before word ``at`` and their
