@@ -149,11 +149,19 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
                       *(["carried"] if more else []))
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The documents of the mix with all their columns, repeated as often as they are taken."""
-    mix = mix_sources(docs, carry=F.struct("*"), **options)
-    again = F.explode(F.array_repeat(F.lit(1), F.col("copies")))
-    return mix.where("copies > 0").select("carried", again).select("carried.*")
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    source_col: str = "source", **options) -> DataFrame:
+    """The documents of the mix with all their columns, repeated as often as they are taken.
+
+    The mix is decided on sizes alone; the texts move once, to meet its result. Rows equal in id,
+    text and source come as often as they are taken together.
+    """
+    key = F.xxhash64(F.col(id_col).cast("string"), F.lit("|"), F.col(source_col), F.lit("|"), F.col(text_col))
+    mix = mix_sources(docs, id_col=id_col, text_col=text_col, source_col=source_col, carry=key, **options)
+    taken = mix.groupBy(F.col("carried").alias("key")).agg(F.sum("copies").cast("int").alias("copies"))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key")).join(taken.where("copies > 0"), "key")
+    once = rows.groupBy("key").agg(F.any_value("row").alias("row"), F.max("copies").alias("copies"))
+    return once.select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def run_source_mix(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -37,6 +37,8 @@ def test_no_document_is_taken_more_than_three_times_and_reruns_agree(spark):
     out = mixed_documents(docs)
     assert out.columns == docs.columns
     assert out.count() == sum(r["copies"] for r in rows)
+    twice = docs.unionByName(docs)
+    assert mixed_documents(twice).count() == sum(r["copies"] for r in mix_sources(twice).collect())
 
 
 def test_odd_rows(spark):
