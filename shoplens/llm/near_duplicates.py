@@ -47,7 +47,7 @@ PAIRED_BUCKET = 24
 # Documents of a cluster that are compared in one group of work.
 CLUSTER_BLOCK = 4000
 # Words that a worker remembers hashes of.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 _random = np.random.default_rng(20)
 MULTIPLIERS = _random.integers(1, 2**63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)

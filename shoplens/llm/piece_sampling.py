@@ -41,7 +41,7 @@ SAMPLES = 2
 # The weight of the piece of rank r is (r + 10) ** -SHARPNESS, about as word frequencies fall.
 SHARPNESS = 1.0
 # Words that a worker remembers, and the longest that it does.
-REMEMBERED, REMEMBERED_LENGTH = 500_000, 40
+REMEMBERED, REMEMBERED_LENGTH = 250_000, 40
 # Words whose whole lattice is remembered, as frequent ones are drawn from again and again.
 REMEMBERED_DRAWN = 20_000
 # Choices of a word that are less likely than this altogether are left out.
