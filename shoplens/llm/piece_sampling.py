@@ -13,8 +13,8 @@ choice for each word. A region fixes the choices of some first words and rules o
 Draws are seeded by the row's key: reruns agree. Every sample decodes to exactly the text.
 
 Defined results: a NULL text gives no samples, an empty one a single empty segmentation; a text with
-fewer than k segmentations gives them all, but for those of negligible chance; repeated rows get equal samples; an empty table gives an
-empty result; other columns are ignored. Texts are encoded whole.
+fewer than k segmentations gives them all, but for those of negligible chance; repeated rows get equal
+samples; an empty table gives an empty result; other columns are ignored. Texts are encoded whole.
 """
 
 from __future__ import annotations
@@ -22,10 +22,10 @@ from __future__ import annotations
 import heapq
 import math
 import os
-import random
 import re
-from array import array
-from collections.abc import Callable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Generator, Iterator, Sequence
+from itertools import count, pairwise
 
 import numpy as np
 import pandas as pd
@@ -40,189 +40,270 @@ MODEL = "piece_bpe_32k.model"
 SAMPLES = 2
 # The weight of the piece of rank r is (r + 10) ** -SHARPNESS, about as word frequencies fall.
 SHARPNESS = 1.0
-# Words that a worker remembers, and the longest that it does.
-REMEMBERED, REMEMBERED_LENGTH = 250_000, 40
-# Words whose whole lattice is remembered, as frequent ones are drawn from again and again.
-REMEMBERED_DRAWN = 20_000
-# Choices of a word that are less likely than this altogether are left out.
+# Characters of text whose words share one set of lattices, which bounds a worker's memory.
+BATCH_CHARACTERS = 2_000_000
+# Parts of the lattice that are less likely than this altogether are left out.
 NEGLIGIBLE = 1e-9
+# Chances are drawn from as whole numbers of this unit, so that sums of them are exact.
+UNITS = 2.0 ** 36
+# Stands between words; beyond all characters, which take 21 bits.
+BORDER, CHARACTER_BITS = 0x1FFFFF, 21
 SPACE = "▁"
 # Words with their leading blanks, marks, and line breaks each have a lattice of their own.
 WORDS = re.compile(rf"{SPACE}*[^\W_]+|{SPACE}*[^\w{SPACE}\s]+|{SPACE}+|[^{SPACE}]")
 
+# Ids of the pieces as the bytes of 32-bit integers, log-probability, log inclusion probability.
+Sample = tuple[bytes, float, float]
 
-# The pieces that end at some place of a word: start, ids and chance given the end.
-Ways = list[tuple[int, bytes, float]]
 
+def uniforms(states: np.ndarray) -> np.ndarray:
+    """The next random number from 0 to 1 of each 64-bit state (SplitMix64), which it moves on."""
+    states += np.uint64(0x9E3779B97F4A7C15)
+    z = (states ^ (states >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return ((z ^ (z >> np.uint64(31))) >> np.uint64(11)) * 2.0 ** -53
 
-class PieceLattices(dict):
-    """Per word its likeliest segmentation, log-probability, probability, and the summed weights of
-    all ways up to each of its characters; filled on demand.
 
-    Segmentations are written as the bytes of their 32-bit piece ids.
+class WordLattices:
+    """The lattices of distinct words, side by side.
+
+    Nodes are the places before, between and after a word's characters. Edges are the pieces between
+    them, in groups of those that end at the same node. An edge's chance is that of a random
+    segmentation, followed backwards from the edge's end, to come through it.
     """
 
+    def __init__(self, words: Sequence[str], model: PieceModel):
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        self.last = np.cumsum(sizes + 1) - 1
+        self.first = self.last - sizes
+        characters = np.frombuffer("\0".join([*words, ""]).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+        characters[self.last] = BORDER
+        start, end, self.piece = model.edges(characters)
+        place = end - np.repeat(self.first, sizes + 1)[end]
+        # By place in the word, then node. Small integers are sorted faster.
+        order = np.argsort(end, kind="stable")
+        small = np.uint16 if sizes.max(initial=0) < 2**16 else np.int64
+        order = order[np.argsort(place[order].astype(small), kind="stable")]
+        self.start, end, self.piece, place = start[order], end[order], self.piece[order], place[order]
+        log_weight = model.log_weight[np.maximum(self.piece, -1)]
+
+        # Summed weights of all ways up to each node, from the words' beginnings on.
+        groups = np.flatnonzero(np.diff(end, prepend=-1))
+        log_total = np.zeros(len(characters))
+        steps = np.flatnonzero(np.diff(place[groups], prepend=-1, append=-1))
+        for a, b in pairwise(steps.tolist()):
+            low, high = groups[a], groups[b] if b < len(groups) else len(end)
+            log_total[end[groups[a:b]]] = np.logaddexp.reduceat(
+                log_total[self.start[low:high]] + log_weight[low:high], groups[a:b] - low)
+        self.log_chance = log_total[self.start] + log_weight - log_total[end]
+
+        self.chance = np.exp(self.log_chance)
+
+        # Each node's edges, the likeliest of them, and units of chance before and in them.
+        units = np.rint(self.chance * UNITS).astype(np.int64)
+        self.reached = np.cumsum(units)
+        self.edges_from, self.edges_to, self.top = np.zeros((3, len(characters)), np.int64)
+        self.edges_from[end[groups]], self.edges_to[end[groups]] = groups, np.append(groups[1:], len(end))[:len(groups)]
+        most = np.maximum.reduceat(self.chance, groups) if len(groups) else self.chance
+        top = np.flatnonzero(self.chance == np.repeat(most, np.diff(groups, append=len(end))))
+        self.top[end[top]] = top
+        before, units = np.append(0, self.reached), np.append(units, 0)
+        self.below, self.top_below, self.top_units = before[self.edges_from], before[self.top], units[self.top]
+        self.other_units = before[self.edges_to] - self.below - self.top_units
+
+        # The way along the likeliest edges, which most words take.
+        every = np.arange(len(words))
+        owner, _, edge = self._follow(every, np.zeros(len(words)), every)
+        self.usual = edge[np.argsort(owner, kind="stable")]
+        self.usual_sizes = np.bincount(owner, minlength=len(words))
+        self.usual_from = np.cumsum(self.usual_sizes) - self.usual_sizes
+        self.usual_log_p = np.bincount(owner, self.log_chance[edge], len(words))
+        self.usual_p = np.exp(self.usual_log_p)
+
+    def _follow(self, words: np.ndarray, u: np.ndarray, states: np.ndarray) -> np.ndarray:
+        """Edges from the words' ends to their beginnings, as rows of position in ``words``, step and
+        edge. ``u`` decides how long the likeliest edges are followed; 0 does so to the end."""
+        node, first, at = self.last[words], self.first[words], np.arange(len(words))
+        found, step = [np.zeros((3, 0), np.int64)], 0
+        while len(node):
+            edge = self.top[node]
+            chance = self.chance[edge]
+            leaves = np.flatnonzero((u >= chance) & (self.other_units[node] > 0))
+            u = u / chance
+            if len(leaves):
+                of, states_of = node[leaves], states[leaves]
+                target = self.below[of] + (uniforms(states_of) * self.other_units[of]).astype(np.int64)
+                target += np.where(target >= self.top_below[of], self.top_units[of], 0)
+                edge[leaves] = np.searchsorted(self.reached, target, "right")
+                u[leaves] = uniforms(states_of)
+                states[leaves] = states_of
+            found.append(np.array([at, np.full(len(at), step), edge]))
+            node, step = self.start[edge], step + 1
+            left = node > first
+            node, first, at, u, states = node[left], first[left], at[left], u[left], states[left]
+        return np.concatenate(found, axis=1)
+
+    def draw(self, words: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A random segmentation of each word, given a random state for each: edges (each word's from
+        its end on), each word's cut behind its own, and log-probabilities."""
+        u = uniforms(states)
+        unusual = np.flatnonzero(u >= self.usual_p[words])
+        owner, step, edge = self._follow(words[unusual], u[unusual], states[unusual])
+        sizes, log_p = self.usual_sizes[words], self.usual_log_p[words]
+        sizes[unusual] = np.bincount(owner, minlength=len(unusual))
+        log_p[unusual] = np.bincount(owner, self.log_chance[edge], len(unusual))
+        cuts = np.cumsum(sizes)
+        places = np.repeat(self.usual_from[words] - cuts + sizes, sizes) + np.arange(sizes.sum())
+        edges = self.usual.take(places, mode="clip")
+        edges[(cuts - sizes)[unusual][owner] + step] = edge
+        return edges, cuts, log_p
+
+    def draw_other(self, word: int, random: np.random.Generator,
+                   ruled_out: Sequence[tuple[np.ndarray, float]]) -> tuple[np.ndarray, float]:
+        """Like ``draw`` for one word, but none of the segmentations that are ruled out (given with
+        their log-probabilities)."""
+        node, log_p, edges, near = self.last[word], 0.0, [], ruled_out
+        while node > self.first[word]:
+            low = self.edges_from[node]
+            chances = self.chance[low:self.edges_to[node]].copy()
+            # Take off what is ruled out behind each edge.
+            for other, log_other in near:
+                chances[other[len(edges)] - low] -= math.exp(min(0.0, log_other - log_p))
+            chances[chances < 1e-12] = 0.0
+            sums = np.cumsum(chances)
+            edge = low + min(int(np.searchsorted(sums, random.random() * sums[-1], "right")), len(sums) - 1)
+            near = [x for x in near if x[0][len(edges)] == edge]
+            edges.append(edge)
+            log_p += self.log_chance[edge]
+            node = self.start[edge]
+        return np.array(edges), float(log_p)
+
+
+class PieceModel:
+    """The pieces of a SentencePiece model, their weights, and sampling by them."""
+
     def __init__(self, model: bytes, sharpness: float = SHARPNESS):
         self.processor = p = sentencepiece.SentencePieceProcessor(model_proto=model)
         size = p.get_piece_size()
         texts = [p.id_to_piece(i) for i in range(size)]
-        self.weight = lambda rank: (rank + 10.0) ** -sharpness
-        self.bytes = {int(t[3:5], 16): i for i, t in enumerate(texts) if p.is_byte(i)}
-        # A piece across two words of the chain, if there is any, isn't used.
-        self.pieces = {t: (np.array([i], "<i4").tobytes(), self.weight(i)) for i, t in enumerate(texts)
+        # The last weight is that of characters without a piece, which are written in bytes.
+        self.log_weight = -sharpness * np.log(np.arange(size + 1) + 10.0)
+        self.bytes = np.array([p.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
+        # A piece across two words, if there is any, isn't used.
+        self.pieces = {t: i for i, t in enumerate(texts)
                        if not (p.is_byte(i) or p.is_control(i) or p.is_unknown(i)) and WORDS.fullmatch(t)}
-        self.longest, self.rarest = max(map(len, self.pieces)), self.weight(size)
         self.written = [bytes([int(t[3:5], 16)]) if p.is_byte(i) else b"" if p.is_control(i)
                         else t.replace(SPACE, " ").encode() for i, t in enumerate(texts)]
-        self.drawn: dict[str, dict[int, Ways]] = {}
-
-    def spelled(self, character: str) -> tuple[bytes, float]:
-        """Ids and weight of a character that has no piece, written in bytes."""
-        return np.array([self.bytes[b] for b in character.encode("utf-8", "replace")], "<i4").tobytes(), self.rarest
-
-    def likeliest(self, text: str) -> tuple[list[tuple[int, bytes]], float, list[float] | None]:
-        """For each end in a word the last piece of the likeliest way up to there, and the
-        log-probability of the likeliest way through the word, and the summed weights of all ways up
-        to each end (None if they had to be scaled).
-
-        Values are scaled up in long words, as only ratios within the reach of a piece matter.
-        """
-        find, longest, scale, scaled = self.pieces.get, self.longest, 0.0, False
-        totals, tops, lasts = [1.0], [1.0], [(0, b"")]
-        for end, character in enumerate(text, 1):
-            total = top = 0.0
-            for start in range(end - longest if end > longest else 0, end):
-                if piece := find(text[start:end]):
-                    weight = piece[1]
-                    total += totals[start] * weight
-                    if (way := tops[start] * weight) > top:
-                        top, last = way, (start, piece[0])
-            if character not in self.pieces:
-                ids, weight = self.spelled(character)
-                total += totals[-1] * weight
-                if (way := tops[-1] * weight) > top:
-                    top, last = way, (end - 1, ids)
-            totals.append(total)
-            tops.append(top)
-            lasts.append(last)
-            if total < 1e-100:
-                scaled = True
-                for i in range(max(0, end - longest), end + 1):
-                    totals[i] *= 1e100
-                    tops[i] *= 1e100
-            elif top < 1e-200:  # The likeliest way of a very long word has no measurable share.
-                for i in range(max(0, end - longest), end + 1):
-                    tops[i] *= 1e100
-                scale -= 100 * math.log(10)
-        return lasts, math.log(tops[-1] / totals[-1]) + scale, None if scaled else totals
-
-    def __missing__(self, text: str) -> tuple[bytes, float, float, array | None]:
-        lasts, log_p, totals = self.likeliest(text)
-        at, parts = len(text), []
-        while at:
-            at, ids = lasts[at]
-            parts.append(ids)
-        if -math.expm1(log_p) < NEGLIGIBLE:
-            log_p = 0.0
-        word = b"".join(reversed(parts)), log_p, math.exp(log_p), totals and array("d", totals)
-        if len(text) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[text] = word
-        return word
-
-    def ways(self, text: str, end: int, totals: Sequence[float]) -> Ways:
-        """The pieces that end at a position, with their chances in a backward draw."""
-        found = [(start, piece[0], totals[start] * piece[1]) for start in range(max(0, end - self.longest), end)
-                 if (piece := self.pieces.get(text[start:end]))]
-        if text[end - 1] not in self.pieces:
-            ids, weight = self.spelled(text[end - 1])
-            found.append((end - 1, ids, totals[end - 1] * weight))
-        total = sum(way[2] for way in found)
-        return [(start, ids, weight / total) for start, ids, weight in found]
-
-    def steps(self, text: str) -> list[Ways]:
-        """The ways at every position of a long word, whose sums of weights must be scaled."""
-        totals, steps = [1.0], [[]]
-        for end in range(1, len(text) + 1):
-            steps.append(self.ways(text, end, totals))
-            start, ids, chance = steps[-1][-1]
-            last = self.pieces.get(text[start:end]) or self.spelled(text[end - 1])
-            totals.append(totals[start] * last[1] / chance)
-            if totals[-1] < 1e-100:
-                totals[-self.longest - 1:] = [t * 1e100 for t in totals[-self.longest - 1:]]
-        return steps
-
-    def draw(self, text: str, uniform: Callable[[], float],
-             ruled_out: dict[bytes, float]) -> tuple[bytes, float]:
-        """A random segmentation of a word and its log-probability, none of those ruled out (given
-        with their probabilities). Drawn piece by piece from the end."""
-        if text not in self.drawn:
-            if len(self.drawn) >= REMEMBERED_DRAWN:
-                self.drawn.clear()
-            self.drawn[text] = {} if self[text][3] else dict(enumerate(self.steps(text)))
-        steps, at, tail, reached, log_p = self.drawn[text], len(text), b"", 1.0, 0.0
-        near = list(ruled_out.items())
-        while at:
-            if at not in steps:
-                steps[at] = self.ways(text, at, self[text][3])
-            ways = steps[at]
-            chances = [w[2] for w in ways]
-            if near:
-                # Take off what is ruled out behind each way.
-                for i, (_, ids, _) in enumerate(ways):
-                    chances[i] -= sum(p for other, p in near if other.endswith(ids + tail)) / reached
-                    if chances[i] < 1e-12:
-                        chances[i] = 0.0
-            u = uniform() * sum(chances)
-            for i, chance in enumerate(chances):
-                u -= chance
-                if u < 0:
-                    break
-            at, tail = ways[i][0], ways[i][1] + tail
-            reached *= ways[i][2]
-            log_p += math.log(ways[i][2])
-            near = [x for x in near if x[0].endswith(tail)]
-        return tail, log_p
-
-    def sample(self, text: str, k: int, seed: int) -> list[tuple[bytes, float, float]]:
-        """Up to k distinct segmentations: ids, log-probability, log inclusion probability."""
-        words = WORDS.findall(self.processor.normalize(text))
-        best, log_best, share, _ = zip(*map(self.__getitem__, words), strict=True) if words else ((),) * 4
-        best, log_best, share = list(best), np.array(log_best), np.array(share)
-        uniforms, uniform = np.random.default_rng(seed).random, random.Random(seed).random
-        # Regions by falling perturbed value: the choices before word ``at`` and their
-        # log-probabilities are fixed; choices ruled out at that word have their probabilities.
-        regions = [(math.log(-math.log(1 - uniform())), 0, [], np.array([]), 0, {})]
+        # Beginnings of pieces are numbered; a beginning and the next character lead to another.
+        begun = {"": 0}
+        for text in self.pieces:
+            for n in range(1, len(text) + 1):
+                begun.setdefault(text[:n], len(begun))
+        steps = sorted((begun[t[:-1]] << CHARACTER_BITS | ord(t[-1]), n) for t, n in begun.items() if t)
+        self.step_keys, self.step_to = np.array(steps, np.int64).T.copy()
+        self.piece_at = np.array([self.pieces.get(t, -1) for t in begun])
+
+    def edges(self, characters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All pieces in a row of characters as start, end and id. A character without a piece has
+        -1 - its code for an id."""
+        at = np.flatnonzero(characters != BORDER)
+        begun, size, single = np.zeros(len(at), np.int64), 0, characters == BORDER
+        found = []
+        while len(at):
+            keys = begun << CHARACTER_BITS | characters[at + size]
+            step = np.minimum(np.searchsorted(self.step_keys, keys), len(self.step_keys) - 1)
+            goes_on = self.step_keys[step] == keys
+            at, begun, size = at[goes_on], self.step_to[step[goes_on]], size + 1
+            piece = self.piece_at[begun]
+            whole = piece >= 0
+            found.append((at[whole], at[whole] + size, piece[whole]))
+            if size == 1:
+                single[at[whole]] = True
+        spelled = np.flatnonzero(~single)
+        found.append((spelled, spelled + 1, -1 - characters[spelled]))
+        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+    def ids(self, pieces: np.ndarray) -> bytes:
+        """Ids as 32-bit integers, characters without a piece spelled in bytes."""
+        spelled = pieces < 0
+        if spelled.any():
+            codes = -1 - pieces[spelled]
+            written = codes.astype("<u4").tobytes().decode("utf-32-le").encode()
+            sizes = np.ones(len(pieces), np.int64)
+            sizes[spelled] += np.searchsorted([0x80, 0x800, 0x10000], codes, "right")
+            pieces = np.repeat(pieces, sizes)
+            pieces[np.repeat(spelled, sizes)] = self.bytes[np.frombuffer(written, np.uint8)]
+        return pieces.astype("<i4").tobytes()
+
+    def sample_all(self, texts: Sequence[str], k: int, seeds: Sequence[int]) -> list[list[Sample]]:
+        """Up to k distinct segmentations of each text."""
+        numbers: defaultdict[str, int] = defaultdict(count().__next__)
+        split = [np.array([*map(numbers.__getitem__, WORDS.findall(self.processor.normalize(t)))], np.int64)
+                 for t in texts]
+        lattices = WordLattices(list(numbers), self)
+        found: list[list[Sample]] = [[] for _ in texts]
+        # All searches advance together, so that each step draws for all texts at once.
+        searches = [self._search(lattices, words, k, seed, samples)
+                    for words, seed, samples in zip(split, seeds, found, strict=True)]
+        answers = [None] * len(texts)
+        while asked := [(search, request) for search, answer in zip(searches, answers, strict=True)
+                        if (request := _answered(search, answer))]:
+            searches = [search for search, _ in asked]
+            sizes = np.array([len(words) for _, (words, _) in asked])
+            ends = np.cumsum(sizes)
+            number = np.arange(ends[-1]) - np.repeat(ends - sizes, sizes)
+            states = np.repeat(np.array([state for _, (_, state) in asked], np.uint64), sizes)
+            states ^= number.astype(np.uint64) * np.uint64(0xD1342543DE82EF95)
+            edges, cuts, log_p = lattices.draw(np.concatenate([words for _, (words, _) in asked]), states)
+            behind = np.append(0, cuts)
+            answers = [(edges[behind[a]:behind[b]], cuts[a:b] - behind[a], log_p[a:b])
+                       for a, b in zip((ends - sizes).tolist(), ends.tolist(), strict=True)]
+        return found
+
+    def sample(self, text: str, k: int, seed: int) -> list[Sample]:
+        """Up to k distinct segmentations of one text."""
+        return self.sample_all([text], k, [seed])[0]
+
+    def _search(self, lattices: WordLattices, words: np.ndarray, k: int, seed: int,
+                samples: list[Sample]) -> Generator[tuple[np.ndarray, int], tuple[np.ndarray, ...], None]:
+        """Fill ``samples`` for one text. Asks for random segmentations of some words, with a seed."""
+        if not len(words):
+            samples.append((b"", 0.0, 0.0))
+            return
+        random = np.random.Generator(np.random.SFC64(seed))
+        # Regions by falling perturbed value: the choices before word ``at`` are fixed, and those
+        # ruled out at that word. Choices are edges, with each word's cut behind its own.
+        none = np.array([], np.int64)
+        regions = [(math.log(-math.log(1 - random.random())), 0, none, none, np.array([]), 0, [])]
         found, made = [], 0
         while regions and len(found) < k:
-            value, _, chosen, log_p, at, ruled_out = heapq.heappop(regions)
-            chosen, log_p = chosen[:at] + best[at:], np.concatenate([log_p[:at], log_best[at:]])
-            for i in (np.flatnonzero(uniforms(len(words) - at) >= share[at:]) + at).tolist():
-                chosen[i], log_p[i] = self.draw(words[i], uniform, {best[i]: share[i]})
+            value, _, edges, cuts, log_p, at, ruled_out = heapq.heappop(regions)
+            edges, cuts, log_p = edges[:cuts[at - 1] if at else 0], cuts[:at], log_p[:at]
             if ruled_out:
-                chosen[at], log_p[at] = self.draw(words[at], uniform, ruled_out)
-            found.append((b"".join(chosen), float(log_p.sum())))
-            if not words:
-                break
+                other, log_other = lattices.draw_other(words[at], random, ruled_out)
+                edges, log_p = np.concatenate([edges, other]), np.append(log_p, log_other)
+                cuts = np.append(cuts, len(edges))
+            more, more_cuts, more_log_p = yield words[len(cuts):], int(random.integers(2**63))
+            cuts = np.concatenate([cuts, len(edges) + more_cuts])
+            edges, log_p = np.concatenate([edges, more]), np.concatenate([log_p, more_log_p])
+            found.append((edges, cuts, float(log_p.sum())))
             # What remains of the region: another choice at some word, the same ones before it.
             remaining = -np.expm1(log_p[at:])
-            remaining[0] -= sum(ruled_out.values())
+            remaining[0] -= sum(math.exp(p) for _, p in ruled_out)
             open_words = np.flatnonzero(remaining > NEGLIGIBLE)
             mass = np.concatenate([[0.0], np.cumsum(log_p)])[at + open_words] + np.log(remaining[open_words])
             # Gumbel maxima of those parts, none above the region's own.
-            values = mass - np.log(np.exp(mass + value) - np.log(1 - uniforms(len(mass))))
+            values = mass - np.log(np.exp(mass + value) - np.log(1 - random.random(len(mass))))
             for i in np.argsort(-values)[:k + 1 - len(found)].tolist():
-                word, made = int(open_words[i]), made + 1
-                others = ruled_out if word == 0 else {}
-                heapq.heappush(regions, (-float(values[i]), made, chosen, log_p, at + word,
-                                         {**others, chosen[at + word]: math.exp(log_p[at + word])}))
-        if not regions:
-            return [(ids, log_p, 0.0) for ids, log_p in found]
+                word, made = at + int(open_words[i]), made + 1
+                own = edges[cuts[word - 1] if word else 0:cuts[word]], float(log_p[word])
+                heapq.heappush(regions, (-float(values[i]), made, edges, cuts, log_p, word,
+                                         [*(ruled_out if word == at else []), own]))
         # A segmentation is included if its value exceeds the best one left out.
-        above = [min(log_p + regions[0][0], 30.0) for _, log_p in found]
-        return [(ids, log_p, d if d < -30 else math.log(-math.expm1(-math.exp(d))))
-                for (ids, log_p), d in zip(found, above, strict=True)]
+        above = [min(log_p + regions[0][0], 30.0) if regions else math.inf for *_, log_p in found]
+        samples += [(self.ids(lattices.piece[_forward(edges, cuts)]), log_p,
+                     d if d < -30 else math.log(-math.expm1(-math.exp(d))) if d < math.inf else 0.0)
+                    for (edges, cuts, log_p), d in zip(found, above, strict=True)]
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of a segmentation."""
@@ -230,36 +311,58 @@ class PieceLattices(dict):
         return text[1:] if text.startswith(" ") else text
 
 
-_lattices: dict[int, PieceLattices] = {}
+def _forward(edges: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Edges that run from the end of each word, from its beginning on instead."""
+    sizes = np.diff(cuts, prepend=0)
+    return edges[np.repeat(2 * cuts - sizes - 1, sizes) - np.arange(len(edges))]
+
+
+def _answered(search: Generator, answer: tuple[np.ndarray, ...] | None) -> tuple[np.ndarray, int] | None:
+    """A search's next request after an answer to its last; None if it has ended."""
+    try:
+        return search.send(answer)
+    except StopIteration:
+        return None
 
 
-def _shared_model(spark: SparkSession, model_path: str) -> Callable[[], PieceLattices]:
-    """Send the model file to the workers once; each builds its lattices at first use."""
+_models: dict[int, PieceModel] = {}
+
+
+def _shared_model(spark: SparkSession, model_path: str) -> Callable[[], PieceModel]:
+    """Send the model file to the workers once; each reads it at first use."""
     with open(model_path, "rb") as f:
         shared = spark.sparkContext.broadcast(f.read())
     token = xxhash.xxh64_intdigest(shared.value)
 
-    def lattices() -> PieceLattices:
-        if token not in _lattices:
-            _lattices[token] = PieceLattices(shared.value)
-        return _lattices[token]
+    def model() -> PieceModel:
+        if token not in _models:
+            _models[token] = PieceModel(shared.value)
+        return _models[token]
+
+    return model
+
 
-    return lattices
+def _batches(texts: pd.Series) -> Iterator[slice]:
+    """Cut the rows into runs of about ``BATCH_CHARACTERS``, or one longer text."""
+    batch = (texts.str.len().cumsum() // BATCH_CHARACTERS).to_numpy()
+    cuts = [0, *(np.flatnonzero(np.diff(batch)) + 1).tolist(), len(texts)]
+    return (slice(a, b) for a, b in pairwise(cuts))
 
 
 def sample_segmentations(docs: DataFrame, model_path: str, k: int = SAMPLES, seed: int = 0,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document and sample: the id, ``sample`` (from 1), ``ids`` of the pieces, ``n_pieces``,
     ``log_p`` and ``log_inclusion``."""
-    lattices = _shared_model(docs.sparkSession, model_path)
+    model = _shared_model(docs.sparkSession, model_path)
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for part in (frame[i:i + 500] for i in range(0, len(frame), 500)):
+            frame = frame[frame["text"].notna()]
+            for part in (frame[rows] for rows in _batches(frame["text"])):
+                seeds = [xxhash.xxh64_intdigest(str(key), seed) for key in part["key"]]
                 rows = [(key, n, np.frombuffer(ids, "<i4"), len(ids) // 4, log_p, inclusion)
-                        for key, text in zip(part["key"], part["text"], strict=True) if text is not None
-                        for n, (ids, log_p, inclusion) in enumerate(lattices().sample(
-                            text, k, xxhash.xxh64_intdigest(str(key), seed)), 1)]
+                        for key, samples in zip(part["key"], model().sample_all(part["text"], k, seeds), strict=True)
+                        for n, (ids, log_p, inclusion) in enumerate(samples, 1)]
                 yield pd.DataFrame(rows, columns=["key", "sample", "ids", "n_pieces", "log_p", "log_inclusion"])
 
     kind = docs.schema[id_col].dataType.simpleString()
@@ -270,11 +373,11 @@ def sample_segmentations(docs: DataFrame, model_path: str, k: int = SAMPLES, see
 
 def decode_segmentations(samples: DataFrame, model_path: str, ids_col: str = "ids") -> DataFrame:
     """Add ``decoded``, the text that the pieces spell."""
-    lattices = _shared_model(samples.sparkSession, model_path)
+    model = _shared_model(samples.sparkSession, model_path)
 
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda x: None if x is None else lattices().decode(x))
+        return ids.map(lambda x: None if x is None else model().decode(x))
 
     return samples.withColumn("decoded", decode(ids_col))
 

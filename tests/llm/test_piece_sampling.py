@@ -8,12 +8,11 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shoplens.llm.piece_sampling import (MODEL, PieceLattices, decode_segmentations,
-                                         sample_segmentations)
+from shoplens.llm.piece_sampling import MODEL, PieceModel, decode_segmentations, sample_segmentations
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
 with open(PATH, "rb") as f:
-    LATTICES = PieceLattices(f.read())
+    PIECES = PieceModel(f.read())
 LIBRARY = sentencepiece.SentencePieceProcessor(model_file=PATH)
 
 
@@ -21,15 +20,15 @@ def listed(text):
     """All segmentations of a text of known characters with their probabilities."""
     ways = [[(b"", 1.0)]]
     for end in range(1, len(text) + 1):
-        ways.append([(ids + p[0], w * p[1]) for start in range(end)
-                     if (p := LATTICES.pieces.get(text[start:end])) for ids, w in ways[start]])
+        ways.append([(ids + p.to_bytes(4, "little"), w * math.exp(PIECES.log_weight[p])) for start in range(end)
+                     if (p := PIECES.pieces.get(text[start:end])) for ids, w in ways[start]])
     total = sum(w for _, w in ways[-1])
     return {ids: w / total for ids, w in ways[-1]}
 
 
 def test_samples_follow_the_lattice():
     chances = listed("▁the▁cat")
-    runs = [LATTICES.sample("the cat", 2, seed) for seed in range(6000)]
+    runs = [PIECES.sample("the cat", 2, seed) for seed in range(6000)]
     first, both = Counter(r[0][0] for r in runs), Counter((r[0][0], r[1][0]) for r in runs)
     assert all(r[0][0] != r[1][0] for r in runs)
     for ids, p in sorted(chances.items(), key=lambda x: -x[1])[:6]:
@@ -43,7 +42,7 @@ def test_samples_follow_the_lattice():
 
 
 def test_all_segmentations_of_a_short_text():
-    found, chances = LATTICES.sample("cat", 1000, 1), listed("▁cat")
+    found, chances = PIECES.sample("cat", 1000, 1), listed("▁cat")
     ids = {ids for ids, _, _ in found}
     assert {i for i, p in chances.items() if p > 1e-8} <= ids <= set(chances) and len(found) == len(ids)
     assert all(inclusion == 0 for _, _, inclusion in found)
@@ -52,11 +51,11 @@ def test_all_segmentations_of_a_short_text():
 @settings(max_examples=200, deadline=None)
 @given(st.text(st.one_of(st.sampled_from(" \n\tabet_'.,é1"), st.characters(exclude_categories=["Cs"], exclude_characters="▁"))))
 def test_round_trip(text):
-    found = LATTICES.sample(text, 4, 7)
+    found = PIECES.sample(text, 4, 7)
     assert len({ids for ids, _, _ in found}) == len(found) > 0
     for ids, _, inclusion in found:
         ids = memoryview(ids).cast("i").tolist()
-        assert LATTICES.decode(ids) == text == LIBRARY.decode(ids)
+        assert PIECES.decode(ids) == text == LIBRARY.decode(ids)
         assert inclusion <= 0
 
 
