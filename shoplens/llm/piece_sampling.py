@@ -114,7 +114,7 @@ class WordLattices:
         # The way along the likeliest edges, which most words take.
         every = np.arange(len(words))
         owner, _, edge = self._follow(every, np.zeros(len(words)), every)
-        self.usual = edge[np.argsort(owner, kind="stable")]
+        self.usual = edge[::-1][np.argsort(owner[::-1], kind="stable")]
         self.usual_sizes = np.bincount(owner, minlength=len(words))
         self.usual_from = np.cumsum(self.usual_sizes) - self.usual_sizes
         self.usual_log_p = np.bincount(owner, self.log_chance[edge], len(words))
@@ -144,8 +144,8 @@ class WordLattices:
         return np.concatenate(found, axis=1)
 
     def draw(self, words: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A random segmentation of each word, given a random state for each: edges (each word's from
-        its end on), each word's cut behind its own, and log-probabilities."""
+        """A random segmentation of each word, given a random state for each: edges, each word's
+        cut behind its own, and log-probabilities."""
         u = uniforms(states)
         unusual = np.flatnonzero(u >= self.usual_p[words])
         owner, step, edge = self._follow(words[unusual], u[unusual], states[unusual])
@@ -155,7 +155,7 @@ class WordLattices:
         cuts = np.cumsum(sizes)
         places = np.repeat(self.usual_from[words] - cuts + sizes, sizes) + np.arange(sizes.sum())
         edges = self.usual.take(places, mode="clip")
-        edges[(cuts - sizes)[unusual][owner] + step] = edge
+        edges[(cuts - 1)[unusual][owner] - step] = edge
         return edges, cuts, log_p
 
     def draw_other(self, word: int, random: np.random.Generator,
@@ -168,15 +168,15 @@ class WordLattices:
             chances = self.chance[low:self.edges_to[node]].copy()
             # Take off what is ruled out behind each edge.
             for other, log_other in near:
-                chances[other[len(edges)] - low] -= math.exp(min(0.0, log_other - log_p))
+                chances[other[-1 - len(edges)] - low] -= math.exp(min(0.0, log_other - log_p))
             chances[chances < 1e-12] = 0.0
             sums = np.cumsum(chances)
             edge = low + min(int(np.searchsorted(sums, random.random() * sums[-1], "right")), len(sums) - 1)
-            near = [x for x in near if x[0][len(edges)] == edge]
+            near = [x for x in near if x[0][-1 - len(edges)] == edge]
             edges.append(edge)
             log_p += self.log_chance[edge]
             node = self.start[edge]
-        return np.array(edges), float(log_p)
+        return np.array(edges[::-1]), float(log_p)
 
 
 class PieceModel:
@@ -223,17 +223,17 @@ class PieceModel:
         found.append((spelled, spelled + 1, -1 - characters[spelled]))
         return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
-    def ids(self, pieces: np.ndarray) -> bytes:
-        """Ids as 32-bit integers, characters without a piece spelled in bytes."""
+    def ids(self, pieces: np.ndarray, cuts: np.ndarray) -> list[bytes]:
+        """Ids as 32-bit integers, characters without a piece spelled in bytes, cut into parts."""
         spelled = pieces < 0
-        if spelled.any():
-            codes = -1 - pieces[spelled]
-            written = codes.astype("<u4").tobytes().decode("utf-32-le").encode()
-            sizes = np.ones(len(pieces), np.int64)
-            sizes[spelled] += np.searchsorted([0x80, 0x800, 0x10000], codes, "right")
-            pieces = np.repeat(pieces, sizes)
-            pieces[np.repeat(spelled, sizes)] = self.bytes[np.frombuffer(written, np.uint8)]
-        return pieces.astype("<i4").tobytes()
+        codes = -1 - pieces[spelled]
+        written = codes.astype("<u4").tobytes().decode("utf-32-le").encode()
+        sizes = np.ones(len(pieces), np.int64)
+        sizes[spelled] += np.searchsorted([0x80, 0x800, 0x10000], codes, "right")
+        ids = np.repeat(pieces, sizes).astype("<i4")
+        ids[np.repeat(spelled, sizes)] = self.bytes[np.frombuffer(written, np.uint8)]
+        places = np.append(0, np.cumsum(sizes))[np.append(0, cuts)]
+        return [ids[a:b].tobytes() for a, b in pairwise(places.tolist())]
 
     def sample_all(self, texts: Sequence[str], k: int, seeds: Sequence[int]) -> list[list[Sample]]:
         """Up to k distinct segmentations of each text."""
@@ -241,7 +241,7 @@ class PieceModel:
         split = [np.array([*map(numbers.__getitem__, WORDS.findall(self.processor.normalize(t)))], np.int64)
                  for t in texts]
         lattices = WordLattices(list(numbers), self)
-        found: list[list[Sample]] = [[] for _ in texts]
+        found: list[list[tuple[np.ndarray, float, float]]] = [[] for _ in texts]
         # All searches advance together, so that each step draws for all texts at once.
         searches = [self._search(lattices, words, k, seed, samples)
                     for words, seed, samples in zip(split, seeds, found, strict=True)]
@@ -258,17 +258,21 @@ class PieceModel:
             behind = np.append(0, cuts)
             answers = [(edges[behind[a]:behind[b]], cuts[a:b] - behind[a], log_p[a:b])
                        for a, b in zip((ends - sizes).tolist(), ends.tolist(), strict=True)]
-        return found
+        edges = [sample[0] for samples in found for sample in samples]
+        ids = iter(self.ids(lattices.piece[np.concatenate([lattices.usual[:0], *edges])],
+                            np.cumsum([len(e) for e in edges], dtype=np.int64)))
+        return [[(next(ids), log_p, inclusion) for _, log_p, inclusion in samples] for samples in found]
 
     def sample(self, text: str, k: int, seed: int) -> list[Sample]:
         """Up to k distinct segmentations of one text."""
         return self.sample_all([text], k, [seed])[0]
 
     def _search(self, lattices: WordLattices, words: np.ndarray, k: int, seed: int,
-                samples: list[Sample]) -> Generator[tuple[np.ndarray, int], tuple[np.ndarray, ...], None]:
-        """Fill ``samples`` for one text. Asks for random segmentations of some words, with a seed."""
+                samples: list[tuple[np.ndarray, float, float]]) -> Generator[tuple[np.ndarray, int], tuple[np.ndarray, ...], None]:
+        """Fill ``samples`` (with edges for ids) for one text. Asks for random segmentations of some
+        words, with a seed."""
         if not len(words):
-            samples.append((b"", 0.0, 0.0))
+            samples.append((words, 0.0, 0.0))
             return
         random = np.random.Generator(np.random.SFC64(seed))
         # Regions by falling perturbed value: the choices before word ``at`` are fixed, and those
@@ -286,7 +290,15 @@ class PieceModel:
             more, more_cuts, more_log_p = yield words[len(cuts):], int(random.integers(2**63))
             cuts = np.concatenate([cuts, len(edges) + more_cuts])
             edges, log_p = np.concatenate([edges, more]), np.concatenate([log_p, more_log_p])
-            found.append((edges, cuts, float(log_p.sum())))
+            found.append((edges, float(log_p.sum())))
+            if len(found) == k:
+                # Only the largest value of all that remains is needed.
+                rest = 1 - sum(math.exp(p) for _, p in ruled_out) - math.exp(log_p[at:].sum())
+                if rest > NEGLIGIBLE:
+                    mass = log_p[:at].sum() + math.log(rest)
+                    value = math.log(math.exp(mass + value) - math.log(1 - random.random())) - mass
+                    heapq.heappush(regions, (value, made + 1, edges, cuts, log_p, at, ruled_out))
+                break
             # What remains of the region: another choice at some word, the same ones before it.
             remaining = -np.expm1(log_p[at:])
             remaining[0] -= sum(math.exp(p) for _, p in ruled_out)
@@ -301,9 +313,8 @@ class PieceModel:
                                          [*(ruled_out if word == at else []), own]))
         # A segmentation is included if its value exceeds the best one left out.
         above = [min(log_p + regions[0][0], 30.0) if regions else math.inf for *_, log_p in found]
-        samples += [(self.ids(lattices.piece[_forward(edges, cuts)]), log_p,
-                     d if d < -30 else math.log(-math.expm1(-math.exp(d))) if d < math.inf else 0.0)
-                    for (edges, cuts, log_p), d in zip(found, above, strict=True)]
+        samples += [(edges, log_p, d if d < -30 else math.log(-math.expm1(-math.exp(d))) if d < math.inf else 0.0)
+                    for (edges, log_p), d in zip(found, above, strict=True)]
 
     def decode(self, ids: Sequence[int]) -> str:
         """The text of a segmentation."""
@@ -311,12 +322,6 @@ class PieceModel:
         return text[1:] if text.startswith(" ") else text
 
 
-def _forward(edges: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """Edges that run from the end of each word, from its beginning on instead."""
-    sizes = np.diff(cuts, prepend=0)
-    return edges[np.repeat(2 * cuts - sizes - 1, sizes) - np.arange(len(edges))]
-
-
 def _answered(search: Generator, answer: tuple[np.ndarray, ...] | None) -> tuple[np.ndarray, int] | None:
     """A search's next request after an answer to its last; None if it has ended."""
     try:
