@@ -53,7 +53,8 @@ def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     raw = spark.read.option("recursiveFileLookup", True).text(folder, wholetext=True)
     tail = folder.rstrip("/").split(":", 1)[-1].lstrip("/")
-    full = F.col("_metadata.file_path")
+    # Spark gives the path percent-encoded, with plus signs as they are.
+    full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     rel = F.substring(full, F.locate(tail, full) + F.lit(len(tail) + 1), F.lit(1 << 30))
     return raw.select(rel.alias("file_path"), F.col("value").alias("content"))
 

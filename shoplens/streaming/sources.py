@@ -70,28 +70,22 @@ class TopicTableReader(DataSourceStreamReader):
     """Serves a stored topic table in (partition, offset) order.
 
     The offset is a map from topic partition to the next offset to serve. Each micro-batch
-    is split into one input partition per topic partition and offset slice, read in parallel
-    by executors with Arrow; a restarted query asks again for exactly the ranges it had not
-    committed.
+    takes all that is stored and not yet served, split into one input partition per topic
+    partition and offset slice, which executors read in parallel with Arrow. A restarted query
+    asks again for exactly the ranges it had not committed. There is no limit per batch: Spark
+    doesn't tell a Python source where a restarted query stands, which a limit would count from.
     """
 
     def __init__(self, options: dict):
         self.path = options["path"]
         self.bounds = {int(k): (int(v[0]), int(v[1])) for k, v in json.loads(options["bounds"]).items()}
-        self.step = int(options.get("maxOffsetsPerTrigger", "0")) or None
         self.slice = int(options.get("offsetsPerPartition", "100000"))
-        self._served: dict[str, int] | None = None
 
     def initialOffset(self) -> dict:
         return {str(p): lo for p, (lo, _) in self.bounds.items()}
 
     def latestOffset(self) -> dict:
-        ends = {str(p): hi + 1 for p, (_, hi) in self.bounds.items()}
-        if self.step is None:
-            return ends
-        base = self._served or self.initialOffset()
-        self._served = {p: min(ends[p], base[p] + self.step) for p in ends}
-        return dict(self._served)
+        return {str(p): hi + 1 for p, (_, hi) in self.bounds.items()}
 
     def partitions(self, start: dict, end: dict):
         parts = []
@@ -102,6 +96,7 @@ class TopicTableReader(DataSourceStreamReader):
         return parts
 
     def read(self, partition: _Range):
+        import pyarrow as pa
         import pyarrow.compute as pc
         import pyarrow.dataset as ds
 
@@ -109,7 +104,9 @@ class TopicTableReader(DataSourceStreamReader):
             columns=["partition", "offset", "arrival_time", "value"],
             filter=(pc.field("partition") == partition.partition)
             & (pc.field("offset") >= partition.start) & (pc.field("offset") < partition.end))
-        table = table.sort_by([("offset", "ascending")])
+        # Parquet files may hold nanoseconds; Spark takes microseconds.
+        times = table["arrival_time"].cast(pa.timestamp("us", "UTC"))
+        table = table.set_column(2, "arrival_time", times).sort_by([("offset", "ascending")])
         yield from table.to_batches()
 
     def commit(self, end: dict) -> None:
@@ -131,7 +128,7 @@ class TopicTableSource(DataSource):
         return TopicTableReader(self.options)
 
 
-def topic_table_stream(spark: SparkSession, path: str, max_offsets_per_trigger: int | None = None,
+def topic_table_stream(spark: SparkSession, path: str,
                        offsets_per_partition: int = 100_000) -> DataFrame:
     """Stream a stored topic table through :class:`TopicTableSource`.
 
@@ -144,9 +141,6 @@ def topic_table_stream(spark: SparkSession, path: str, max_offsets_per_trigger:
     rows = spark.read.parquet(path).groupBy("partition").agg(
         F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
     bounds = {str(r["partition"]): [int(r["lo"]), int(r["hi"])] for r in rows}
-    reader = (spark.readStream.format("topic_table").option("path", path)
-              .option("bounds", json.dumps(bounds))
-              .option("offsetsPerPartition", str(offsets_per_partition)))
-    if max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-    return reader.load()
+    return (spark.readStream.format("topic_table").option("path", path)
+            .option("bounds", json.dumps(bounds))
+            .option("offsetsPerPartition", str(offsets_per_partition)).load())

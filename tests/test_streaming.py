@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from shoplens.schemas import TOPIC_RECORD_SCHEMA
-from shoplens.streaming import ad_jobs, sources
+from shoplens.streaming import ad_jobs, other_jobs, sources
 from shoplens.streaming.batch_tables import BatchTable
 
 DAY = dt.datetime(2026, 3, 2)
@@ -181,3 +181,46 @@ def test_future_click_does_not_hide_a_ban(spark, scratch):
     records = sources.record_files(spark, f"{scratch}/topic/*", 1)
     ad_jobs.run_to_end(ad_jobs.start_blacklist(records, f"{scratch}/state", f"{scratch}/ckpt"))
     assert [r["userid"] for r in ad_jobs.read_blacklist(spark, f"{scratch}/state").collect()] == ["7"]
+
+
+def test_join_forgets_old_windows_and_keeps_late_matches(spark, scratch):
+    days = 4
+    for day in range(days):
+        start = DAY + dt.timedelta(days=day)
+        ms = MS + day * 86_400_000
+        # Made-up clicks, one a minute for two hours; the last file also brings a click half an hour late.
+        values = [f"{ms + i * 60_000} north a {i} 1" for i in range(120)]
+        rows = [(day * 1000 + i, 0, start + dt.timedelta(minutes=i), v) for i, v in enumerate(values)]
+        if day == days - 1:
+            rows.append((9999, 1, start + dt.timedelta(minutes=119), f"{ms + 89 * 60_000 + 1} north a 89 2"))
+        write_topic_file(spark, f"{scratch}/topic/{day}", rows)
+        spark.createDataFrame(
+            [(i, f"s{i}", i, (start + dt.timedelta(minutes=i)).strftime("%Y-%m-%d %H:%M:%S")) for i in range(120)],
+            "user_id bigint, session_id string, page_id bigint, action_time string",
+        ).coalesce(1).write.parquet(f"{scratch}/actions/{day}")
+    schema = "user_id bigint, session_id string, page_id bigint, action_time string"
+    query = other_jobs.start_click_action_join(
+        sources.record_files(spark, f"{scratch}/topic/*", 1),
+        sources.parquet_files(spark, f"{scratch}/actions/*", schema, 1), f"{scratch}/t", f"{scratch}/c")
+    ad_jobs.run_to_end(query)
+    found = other_jobs.read_click_action_join(spark, f"{scratch}/t").collect()
+    assert len(found) == days * 120 + 1
+    assert all(r["userid"] == str(r["page_id"]) for r in found)
+    held = [s["numRowsTotal"] for s in query.lastProgress["stateOperators"] if "Join" in s["operatorName"]]
+    assert held and held[0] <= 2 * 121
+
+
+def test_custom_source_serves_each_row_once_after_a_restart(spark, scratch):
+    def run():
+        stream = sources.topic_table_stream(spark, f"{scratch}/topic", offsets_per_partition=7)
+        ad_jobs.run_to_end(ad_jobs.start_batches(stream, table.write, f"{scratch}/c"))
+
+    table, stored = BatchTable(f"{scratch}/t"), []
+    for start in (0, 50):
+        rows = [(start + i, i % 2, DAY + dt.timedelta(seconds=i), f"value {start + i}") for i in range(50)]
+        # Spark's default timestamps, which other readers see as nanoseconds.
+        spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA).write.mode("append").parquet(f"{scratch}/topic")
+        stored += rows
+        run()
+    got = table.read(spark).select("offset", "partition", "arrival_time", "value").collect()
+    assert sorted(map(tuple, got)) == sorted(stored)
