@@ -1,19 +1,20 @@
-"""Removal of repeated runs of lines across documents.
-
-Documents are sequences of lines. A run of lines counts as a passage once it holds ``MIN_WORDS``
-words. Of every passage that stands in several places, the first place (by document id, then
-position) keeps it; the later copies are deleted.
-
-Suffixes of the sequences are named by prefix doubling: the name of the 2n lines from a position
-follows from the names of the n lines from there and of the n after them. Names are hashes of the
-content, equal wherever the same lines stand, so doubling needs no exchange between machines. From
-every line, the shortest passage that begins or ends there gets its name, and sorting the names into
-groups brings together all suffixes with that common prefix. Passages that overlap or touch add up
-to the longest repeated runs.
-
-Defined results: a NULL text stays NULL and an empty one empty; blank lines belong to the run around
-them; rows equal in id and text are one document and treated alike; an empty table stays empty; other
-columns are kept as they are, whatever their names.
+"""Removal of passages that repeat across documents.
+
+Documents are sequences of words, however these are laid out in lines. A run of ``MIN_WORDS`` words
+that also stands at an earlier place (by document id, then position) is a later copy. All words of
+later copies are deleted, so longer repeated passages go from their first word to their last.
+
+1. Every window of ``MIN_WORDS`` words has an anchor in its first half, chosen by the words there, and
+   a seed: the words from the anchor on, half a window long. Equal windows have equal seeds. Neighbouring
+   windows mostly share theirs, so seeds are few.
+2. Windows whose seed stands at one place only can't be repeated. The others are named by prefix
+   doubling: the name of 2n words follows from the names of the n words there and the n after them.
+3. Of each name, all places but the first are later copies.
+
+Defined results: a NULL text stays NULL and an empty one empty; words are separated by ASCII white
+space; where a copy is deleted, the line break at one of its ends stays; rows equal in id and text are
+one document and treated alike; an empty table stays empty; other columns are kept as they are,
+whatever their names.
 """
 
 from __future__ import annotations
@@ -21,67 +22,69 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.text import computed_once
+from shoplens.llm.text import computed_once, words
 from shoplens.sources.tables import load_table
 
 MIN_WORDS = 50
-
-
-def _passages(lines: DataFrame, min_words: int, direction: int) -> DataFrame:
-    """Shortest passages from each line on: the columns of ``lines`` other than ``line``, and
-    ``name``, ``start`` and ``end`` (positions in the text).
-
-    ``line`` is an array of (at, h, n): position, hash and words of each line that has words. A
-    passage has at most ``min_words`` lines, which bounds the doubling. ``direction`` enters the names,
-    so that lines read backwards never pass for others read forwards.
-    """
-    keep = [c for c in lines.columns if c != "line"]
-    levels = range(max(1, (min_words - 1).bit_length()))
-    step = lines.withColumns({"h0": F.expr("transform(line, x -> x.h)"),
-                              "n0": F.expr("transform(line, x -> x.n)")})
+# One word in so many can be an anchor.
+ANCHOR_EVERY = 8
+GAP = r"[\x20\x09-\x0D]"
+# Stands for a deleted passage while its surroundings are joined; noncharacters aren't used in texts.
+CUT = "\uFDD0\uFDD1\uFDD0"
+
+
+def _seeds(docs: DataFrame, min_words: int) -> DataFrame:
+    """Per document ``key`` its seeds, with the first and last start of the windows that have them."""
+    reach = min_words // 2
+    hashed = computed_once(docs.select("key", F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("h")), ["key"], ["h"])
+    hashed = hashed.where(F.size("h") >= min_words).withColumn("n", F.size("h"))
+    anchors = hashed.withColumn("a", F.expr(
+        f"concat(array(-1), filter(sequence(0, n - 1), i -> get(h, i) % {ANCHOR_EVERY} = 0), array(n))"))
+    # Windows too far before the next anchor take the word at their middle.
+    runs = F.expr(f"""flatten(transform(slice(a, 2, size(a) - 1), (b, i) -> concat(
+        if(b - get(a, i) > {reach + 1}, transform(sequence(get(a, i) + 1, b - {reach + 1}),
+            s -> struct(s + {reach} as at, s as low, s as high)), array()),
+        array(struct(b as at, greatest(get(a, i) + 1, b - {reach}) as low, b as high)))))""")
+    run = anchors.select("key", "h", "n", F.explode(runs).alias("r")).where(f"r.low <= n - {min_words}")
+    return run.select("key", F.expr(f"xxhash64(slice(h, r.at + 1, {min_words - reach}))").alias("seed"),
+                      "r.low", F.expr(f"least(r.high, n - {min_words})").alias("high"))
+
+
+def _windows(docs: DataFrame, min_words: int) -> DataFrame:
+    """Windows that may be repeated: ``id`` and ``key`` of the document, ``start`` and ``name``."""
+    seeds = _seeds(docs, min_words)
+    shared = seeds.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
+    runs = seeds.join(shared, "seed").groupBy("key").agg(F.collect_set(F.struct("low", "high")).alias("runs"))
+    step = docs.join(runs, "key").select("id", "key", "runs", F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("h0"))
+    levels = range(min_words.bit_length())
     for k in levels[1:]:
-        half = 1 << (k - 1)
-        step = step.withColumns({
-            f"h{k}": F.expr(f"transform(h{k - 1}, (h, i) -> xxhash64(h, get(h{k - 1}, i + {half})))"),
-            f"n{k}": F.expr(f"transform(n{k - 1}, (n, i) -> n + get(n{k - 1}, i + {half}))"),
-        })
-    # From each line, take the largest steps that leave the words below the minimum.
-    step = step.withColumn("run", F.expr(
-        f"transform(line, x -> struct(0 as size, 0 as words, {direction}L as name))"))
+        step = step.withColumn(f"h{k}", F.expr(
+            f"transform(h{k - 1}, (h, i) -> xxhash64(h, get(h{k - 1}, i + {1 << (k - 1)})))"))
+    parts, at = [], 0
     for k in reversed(levels):
-        step = step.withColumn("run", F.expr(f"""
-            transform(run, (r, i) -> if(
-                r.words + get(n{k}, i + r.size) < {min_words},
-                struct(r.size + {1 << k} as size, r.words + get(n{k}, i + r.size) as words,
-                       xxhash64(r.name, get(h{k}, i + r.size)) as name), r))"""))
-    # One line more reaches the minimum, if there is one.
-    found = F.expr("""filter(transform(run, (r, i) -> struct(
-        xxhash64(r.name, get(line, i + r.size).h) as name,
-        least(get(line, i).at, get(line, i + r.size).at) as start,
-        greatest(get(line, i).at, get(line, i + r.size).at) as end,
-        get(line, i + r.size) is not null as whole)), p -> p.whole)""")
-    return step.select(*keep, F.explode(found).alias("p")).select(*keep, "p.name", "p.start", "p.end")
-
-
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id",
+        if min_words >> k & 1:
+            parts.append(f"get(h{k}, s + {at})")
+            at += 1 << k
+    return step.select("id", "key", F.explode(F.expr(f"""flatten(transform(runs, r -> transform(
+        sequence(r.low, r.high), s -> struct(s as start, xxhash64({", ".join(parts)}) as name))))""")).alias("w")
+    ).select("id", "key", "w.start", "w.name")
+
+
+def repeated_words(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
-    """Lines to delete, per document ``key``: ``gone``, a map from each 64 lines to their bits."""
-    line = F.expr(f"""filter(
-        transform(split(text, '\\n'), (x, i) -> struct(
-            i as at, xxhash64(x) as h,
-            int(octet_length(trim(x)) - octet_length(replace(trim(x), ' ', '')) + 1) as n, x rlike '\\\\S' as filled)),
-        x -> x.filled)""")
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
-    rows = computed_once(rows.select("id", _key("id", "text").alias("key"), line.alias("line")), ["id", "key"], ["line"])
-    passages = _passages(rows, min_words, 0).unionByName(
-        _passages(rows.withColumn("line", F.reverse("line")), min_words, 1))
+    """Words to delete, per document ``key``: ``gone``, a map from each 64 words to their bits."""
+    rows = docs.select(F.col(id_col).alias("id"), _key(id_col, text_col).alias("key"),
+                       F.col(text_col).alias("text")).where("text is not null")
+    windows = _windows(rows, min_words)
     place = F.struct("id", "key", "start")
-    groups = passages.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    later = passages.join(groups.where("first < last"), "name").where(place > F.col("first"))
-    lines = later.select("key", F.explode(F.sequence("start", "end")).alias("at"))
-    words = lines.groupBy("key", F.expr("at div 64").alias("word")).agg(
-        F.expr("bit_or(shiftleft(1L, int(at % 64)))").alias("bits"))
-    return words.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("gone"))
+    groups = windows.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    later = windows.join(groups.where("n > 1").drop("n"), "name").where(place > F.col("first"))
+    end = f"start + {min_words - 1}"
+    blocks = later.select("key", "start", F.explode(F.expr(f"sequence(start div 64, ({end}) div 64)")).alias("block"))
+    bits = F.expr(f"""shiftleft(-1L, int(greatest(start - block * 64, 0)))
+        & shiftrightunsigned(-1L, int(63 - least({end} - block * 64, 63)))""")
+    blocks = blocks.groupBy("key", "block").agg(F.bit_or(bits).alias("bits"))
+    return blocks.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("block", "bits"))).alias("gone"))
 
 
 def _key(id_col: str, text_col: str):
@@ -91,16 +94,27 @@ def _key(id_col: str, text_col: str):
 
 def without_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
-    """Per document ``row`` (all its columns), ``text`` without later copies, ``n_lines`` and
-    ``n_removed``."""
-    gone = repeated_lines(docs, min_words, id_col, text_col)
+    """Per document ``row`` (all its columns), ``text`` without later copies, ``n_words`` and
+    ``n_removed`` (words)."""
+    gone = repeated_words(docs, min_words, id_col, text_col)
     rows = docs.select(F.struct("*").alias("row"), _key(id_col, text_col).alias("key"))
-    kept = rows.join(gone, "key", "left").withColumn("lines", F.split(F.col("row")[text_col], "\n"))
-    kept = kept.withColumn("left", F.when(F.col("gone").isNull(), F.col("lines")).otherwise(F.expr(
-        "filter(lines, (x, i) -> coalesce(getbit(try_element_at(gone, bigint(i div 64)), int(i % 64)), 0) = 0)")))
-    size = lambda c: F.coalesce(F.when(F.col(c).isNotNull(), F.size(c)), F.lit(0)).cast("long")
-    return kept.select("row", F.array_join("left", "\n").alias("text"), size("lines").alias("n_lines"),
-                       (size("lines") - size("left")).alias("n_removed"))
+    text = F.col("row")[text_col]
+    kept = rows.join(gone, "key", "left").withColumn("n_words", F.size(words(text)).cast("long"))
+    # Each word with the gap behind it; a gap before the first word is left out.
+    parts = F.split(F.regexp_replace(text, f"^{GAP}+", ""), f"(?<={GAP})(?!{GAP})")
+    kept = kept.withColumn("parts", F.when(F.col("gone").isNotNull(), parts)).withColumn("bits", F.expr(
+        "transform(sequence(0L, n_words div 64), b -> coalesce(try_element_at(gone, b), 0L))"))
+    joined = F.array_join(F.expr(f"""transform(parts, (x, i) -> case
+        when i >= n_words or getbit(get(bits, i div 64), i % 64) = 0 then x
+        when i + 1 < n_words and getbit(get(bits, (i + 1) div 64), (i + 1) % 64) = 1 then ''
+        else concat('{CUT}', regexp_extract(x, '{GAP}*$', 0)) end)""".replace("\\", "\\\\")), "")
+    before = f"(?<!{GAP})"
+    for pattern, left in ((f"^{CUT}{GAP}*+|{before}{GAP}*+{CUT}{GAP}*+$", ""),
+                          (rf"{before}((?=[^\n\S]*+\n){GAP}*+){CUT}{GAP}*+", "$1"), (f"{before}{GAP}*+{CUT}", "")):
+        joined = F.regexp_replace(joined, pattern, left)
+    removed = F.expr("aggregate(map_values(gone), 0L, (n, x) -> n + bit_count(x))")
+    return kept.select("row", F.when(F.col("gone").isNull(), text).otherwise(joined).alias("text"), "n_words",
+                       F.coalesce(removed, F.lit(0)).alias("n_removed"))
 
 
 def drop_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, text_col: str = "text") -> DataFrame:
@@ -115,4 +129,4 @@ def drop_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, text_col: st
 def run_line_runs(spark: SparkSession, input_dir: str) -> DataFrame:
     """Delete later copies of passages from all documents."""
     return without_repeated_runs(load_table(spark, input_dir, "documents")).select(
-        "row.doc_id", "text", "n_lines", "n_removed")
+        "row.doc_id", "text", "n_words", "n_removed")

@@ -1,4 +1,4 @@
-"""Repeated runs of lines against a plain search of all runs."""
+"""Repeated passages against a plain search of all runs of words."""
 
 import random
 
@@ -8,20 +8,16 @@ from shoplens.llm.line_runs import drop_repeated_runs, without_repeated_runs
 
 
 def expected(docs, min_words):
-    """Mark every run with enough words that also stands at an earlier place."""
-    first, out = {}, {}
-    runs = []
+    """The words left when every run of enough words that also stands at an earlier place goes."""
+    seen, out = set(), {}
     for d, text in sorted(docs):
-        at = [(i, x) for i, x in enumerate(text.split("\n")) if x.strip()]
-        for a in range(len(at)):
-            for b in range(a + 1, len(at) + 1):
-                content = tuple(x for _, x in at[a:b])
-                if sum(len(x.split(" ")) for x in content) >= min_words:
-                    runs.append((content, d, at[a][0], at[b - 1][0]))
-                    first.setdefault(content, (d, at[a][0]))
-    gone = {(d, i) for c, d, a, b in runs if first[c] < (d, a) for i in range(a, b + 1)}
-    for d, text in docs:
-        out[d] = "\n".join(x for i, x in enumerate(text.split("\n")) if (d, i) not in gone)
+        words, gone = text.split(), set()
+        for a in range(len(words) - min_words + 1):
+            run = tuple(words[a:a + min_words])
+            if run in seen:
+                gone.update(range(a, a + min_words))
+            seen.add(run)
+        out[d] = [w for i, w in enumerate(words) if i not in gone]
     return out
 
 
@@ -31,9 +27,23 @@ def test_equals_a_search_of_all_runs(spark):
     docs = [(i, "\n".join(rng.choices(pool, k=rng.randint(1, 12)))) for i in range(60)]
     for i in range(20):
         docs.append((100 + i, "\n".join(["own line " + str(i), *docs[i][1].split("\n")[1:7], "end " + str(i)])))
+    long = [f"v{rng.randint(0, 300)}" for _ in range(900)] + ["same"] * 90
+    for i in range(40):
+        a = rng.randrange(900)
+        docs.append((200 + i, f" own{i} " + rng.choice(" \n").join(long[a:a + rng.randint(5, 150)]) + f"\tend{i}"))
     df = spark.createDataFrame([(i, t, 1) for i, t in docs], "doc_id long, text string, n_lines int")
-    got = {r["id"]: r["text"] for r in without_repeated_runs(df, 9).select(F.col("row.doc_id").alias("id"), "text").collect()}
-    assert got == expected(docs, 9)
+    for least in (9, 50):
+        rows = without_repeated_runs(df, least).select(F.col("row.doc_id").alias("id"), "text", "n_words", "n_removed").collect()
+        assert {r["id"]: r["text"].split() for r in rows} == expected(docs, least)
+        assert all(r["n_words"] - r["n_removed"] == len(r["text"].split()) for r in rows)
+
+
+def test_passages_inside_longer_lines(spark):
+    passage = [f"word{i}" for i in range(60)]
+    rows = [(1, "Before " + " ".join(passage) + " after"), (2, "Own " + "\n".join(passage) + " words\nstay"),
+            (3, "Third " + " ".join(passage) + "\nline"), (4, "Fourth\n\n" + " ".join(passage) + " text")]
+    got = {r["doc_id"]: r["text"] for r in drop_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "Own words\nstay", 3: "Third\nline", 4: "Fourth\n\ntext"}
 
 
 def test_documents_keep_their_columns(spark):
