@@ -184,7 +184,7 @@ def test_future_click_does_not_hide_a_ban(spark, scratch):
 
 
 def test_join_forgets_old_windows_and_keeps_late_matches(spark, scratch):
-    days = 4
+    days = 7
     for day in range(days):
         start = DAY + dt.timedelta(days=day)
         ms = MS + day * 86_400_000
@@ -194,8 +194,11 @@ def test_join_forgets_old_windows_and_keeps_late_matches(spark, scratch):
         if day == days - 1:
             rows.append((9999, 1, start + dt.timedelta(minutes=119), f"{ms + 89 * 60_000 + 1} north a 89 2"))
         write_topic_file(spark, f"{scratch}/topic/{day}", rows)
+        # The action of minute 5 is logged a day late.
+        times = [(i, start + dt.timedelta(minutes=i)) for i in range(120) if i != 5 or day == days - 1]
+        times += [(5, start + dt.timedelta(days=-1, minutes=5))] * (day > 0)
         spark.createDataFrame(
-            [(i, f"s{i}", i, (start + dt.timedelta(minutes=i)).strftime("%Y-%m-%d %H:%M:%S")) for i in range(120)],
+            [(i, f"s{i}", i, t.strftime("%Y-%m-%d %H:%M:%S")) for i, t in times],
             "user_id bigint, session_id string, page_id bigint, action_time string",
         ).coalesce(1).write.parquet(f"{scratch}/actions/{day}")
     schema = "user_id bigint, session_id string, page_id bigint, action_time string"
@@ -207,7 +210,8 @@ def test_join_forgets_old_windows_and_keeps_late_matches(spark, scratch):
     assert len(found) == days * 120 + 1
     assert all(r["userid"] == str(r["page_id"]) for r in found)
     held = [s["numRowsTotal"] for s in query.lastProgress["stateOperators"] if "Join" in s["operatorName"]]
-    assert held and held[0] <= 2 * 121
+    # Two days are kept for late actions.
+    assert held and held[0] <= 2 * 2 * 121
 
 
 def test_custom_source_serves_each_row_once_after_a_restart(spark, scratch):
