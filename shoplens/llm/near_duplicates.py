@@ -243,10 +243,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents with their columns, one of each group: that with the smallest id."""
-    gone = near_duplicates(docs, id_col, text_col).where("not kept").select(F.col(id_col).alias("_gone")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("_id"))
-    return rows.join(gone, F.col("_id") == F.col("_gone"), "left_anti").select("row.*")
+    """The documents with their columns, one row of each group: that with the smallest id.
+
+    Ids may repeat: rows equal in id and text are one document, others with the same id are not.
+    """
+    key = F.xxhash64(F.col(id_col).cast("string"), F.lit("|"), F.col(text_col)).alias("key")
+    keyed = docs.select(F.col(id_col).alias("id"), key, F.col(text_col).alias("text"))
+    groups = near_duplicates(keyed, "key", "text").select("key", "component_id").distinct()
+    kept = keyed.select("id", "key").distinct().join(groups, "key").groupBy("component_id").agg(
+        F.min(F.struct("id", "key")).alias("first")).select("first.key")
+    rows = docs.select(F.struct("*").alias("row"), key).join(kept, "key", "left_semi")
+    return rows.dropDuplicates(["key"]).select("row.*")
 
 
 def run_near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:

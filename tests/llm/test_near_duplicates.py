@@ -58,6 +58,13 @@ def test_one_of_each_group_stays(spark):
     assert nd.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_repeated_ids(spark):
+    one, two = (" ".join(f"{a}{i}" for i in range(50)) for a in "vw")
+    rows = [(1, one), (2, one), (2, two), (2, two), (3, two), (4, None), (4, None)]
+    out = nd.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, out.collect())) == [(1, one), (2, two), (4, None)]
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.range(1, 400).selectExpr("id AS a", "id + 1 AS b").unionByName(
         spark.createDataFrame([(1000, 1001), (1001, 1000), (2000, 2000)], "a long, b long"))
