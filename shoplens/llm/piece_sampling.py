@@ -355,9 +355,9 @@ def _batches(texts: pd.Series) -> Iterator[slice]:
 
 
 def sample_segmentations(docs: DataFrame, model_path: str, k: int = SAMPLES, seed: int = 0,
-                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                         id_col: str = "doc_id", text_col: str = "text", text_hash: bool = False) -> DataFrame:
     """Per document and sample: the id, ``sample`` (from 1), ``ids`` of the pieces, ``n_pieces``,
-    ``log_p`` and ``log_inclusion``."""
+    ``log_p`` and ``log_inclusion``; on demand also ``text_hash``, the xxhash64 of the text."""
     model = _shared_model(docs.sparkSession, model_path)
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -365,15 +365,17 @@ def sample_segmentations(docs: DataFrame, model_path: str, k: int = SAMPLES, see
             frame = frame[frame["text"].notna()]
             for part in (frame[rows] for rows in _batches(frame["text"])):
                 seeds = [xxhash.xxh64_intdigest(str(key), seed) for key in part["key"]]
-                rows = [(key, n, np.frombuffer(ids, "<i4"), len(ids) // 4, log_p, inclusion)
-                        for key, samples in zip(part["key"], model().sample_all(part["text"], k, seeds), strict=True)
+                rows = [(key, n, np.frombuffer(ids, "<i4"), len(ids) // 4, log_p, inclusion, h)
+                        for key, h, samples in zip(part["key"], part["text_hash"],
+                                                   model().sample_all(part["text"], k, seeds), strict=True)
                         for n, (ids, log_p, inclusion) in enumerate(samples, 1)]
-                yield pd.DataFrame(rows, columns=["key", "sample", "ids", "n_pieces", "log_p", "log_inclusion"])
+                yield pd.DataFrame(rows, columns=["key", "sample", "ids", "n_pieces", "log_p", "log_inclusion", "text_hash"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text")).mapInPandas(
-        encode, f"key {kind}, sample int, ids array<int>, n_pieces int, log_p double, log_inclusion double",
-    ).withColumnRenamed("key", id_col)
+    samples = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text"),
+                          F.xxhash64(text_col).alias("text_hash")).mapInPandas(
+        encode, f"key {kind}, sample int, ids array<int>, n_pieces int, log_p double, log_inclusion double, text_hash long")
+    return (samples if text_hash else samples.drop("text_hash")).withColumnRenamed("key", id_col)
 
 
 def decode_segmentations(samples: DataFrame, model_path: str, ids_col: str = "ids") -> DataFrame:
@@ -382,12 +384,20 @@ def decode_segmentations(samples: DataFrame, model_path: str, ids_col: str = "id
 
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda x: None if x is None else model().decode(x))
+        return ids.map(lambda x: None if x is None else model().decode(x.tolist()))
 
     return samples.withColumn("decoded", decode(ids_col))
 
 
+def round_trips(docs: DataFrame, model_path: str, **options) -> DataFrame:
+    """The samples of all documents, decoded again: ``decoded_hash`` (xxhash64 of the decoded text)
+    and ``exact``, whether it equals that of the document's text."""
+    samples = sample_segmentations(docs, model_path, text_hash=True, **options)
+    decoded = decode_segmentations(samples, model_path).withColumn("decoded_hash", F.xxhash64("decoded"))
+    return decoded.withColumn("exact", F.col("decoded_hash") == F.col("text_hash")).drop("decoded", "text_hash")
+
+
 def run_piece_sampling(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Sample segmentations of every document with the model in the folder ``TOKENIZER_DIR``."""
-    return sample_segmentations(load_table(spark, input_dir, "documents"),
-                                os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
+    """Sample segmentations of every document with the model in the folder ``TOKENIZER_DIR``, and
+    decode them."""
+    return round_trips(load_table(spark, input_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], MODEL))

@@ -8,7 +8,7 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shoplens.llm.piece_sampling import MODEL, PieceModel, decode_segmentations, sample_segmentations
+from shoplens.llm.piece_sampling import MODEL, PieceModel, decode_segmentations, run_piece_sampling, sample_segmentations
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
 with open(PATH, "rb") as f:
@@ -68,3 +68,10 @@ def test_whole_table(spark):
     again = sample_segmentations(docs.repartition(3), PATH).collect()
     assert sorted((r["doc_id"], r["sample"], r["ids"]) for r in rows) == sorted((r["doc_id"], r["sample"], r["ids"]) for r in again)
     assert sample_segmentations(docs.limit(0), PATH).count() == 0
+
+
+def test_job_decodes_every_sample(spark, scratch):
+    texts = ["Hello  world\r\n", "", "x_{i} = __name__;\r", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    rows = run_piece_sampling(spark, scratch).collect()
+    assert {r["doc_id"] for r in rows} == {0, 1, 2} and all(r["exact"] for r in rows)
