@@ -7,8 +7,8 @@ They are found without listing the lattice, by a best-first search over regions
 perturbed value of a region can be drawn before anything in the region is, so the search opens the
 region of largest value, draws a segmentation there, and splits off what remains.
 
-No piece spans the start of a word, so the lattice is a chain of small ones and a segmentation is one
-choice for each word. A region fixes the choices of some first words and rules out choices of the next.
+Texts are cut into words only where no piece of the model can span the border, so the lattice is a
+chain of small ones and a segmentation is one choice for each word. A region fixes the choices of some first words and rules out choices of the next.
 
 Draws are seeded by the row's key: reruns agree. Every sample decodes to exactly the text.
 
@@ -24,7 +24,7 @@ import math
 import os
 import re
 from collections import defaultdict
-from collections.abc import Callable, Generator, Iterator, Sequence
+from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
 from itertools import count, pairwise
 
 import numpy as np
@@ -49,7 +49,8 @@ UNITS = 2.0 ** 36
 # Stands between words; beyond all characters, which take 21 bits.
 BORDER, CHARACTER_BITS = 0x1FFFFF, 21
 SPACE = "▁"
-# Words with their leading blanks, marks, and line breaks each have a lattice of their own.
+# Words with their leading blanks, marks, and line breaks each have a lattice of their own, unless a
+# piece joins them.
 WORDS = re.compile(rf"{SPACE}*[^\W_]+|{SPACE}*[^\w{SPACE}\s]+|{SPACE}+|[^{SPACE}]")
 
 # Ids of the pieces as the bytes of 32-bit integers, log-probability, log inclusion probability.
@@ -64,6 +65,24 @@ def uniforms(states: np.ndarray) -> np.ndarray:
     return ((z ^ (z >> np.uint64(31))) >> np.uint64(11)) * 2.0 ** -53
 
 
+def joined_words(pieces: Iterable[str]) -> re.Pattern[str]:
+    """``WORDS``, but without the borders that any of the pieces spans.
+
+    Whether there is a border between two characters depends on these two alone.
+    """
+    before: defaultdict[str, set[str]] = defaultdict(set)
+    for piece in pieces:
+        for word in list(WORDS.finditer(piece))[1:]:
+            before[piece[word.start()]].add(piece[word.start() - 1])
+    if not before:
+        return WORDS
+    after: defaultdict[str, str] = defaultdict(str)
+    for character, others in before.items():
+        after["".join(map(re.escape, sorted(others)))] += re.escape(character)
+    joints = "|".join(f"(?=[{b}])(?<=[{a}])" for a, b in after.items())
+    return re.compile(f"(?:{WORDS.pattern})(?:(?:{joints})(?:{WORDS.pattern}))*+")
+
+
 class WordLattices:
     """The lattices of distinct words, side by side.
 
@@ -189,9 +208,9 @@ class PieceModel:
         # The last weight is that of characters without a piece, which are written in bytes.
         self.log_weight = -sharpness * np.log(np.arange(size + 1) + 10.0)
         self.bytes = np.array([p.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
-        # A piece across two words, if there is any, isn't used.
         self.pieces = {t: i for i, t in enumerate(texts)
-                       if not (p.is_byte(i) or p.is_control(i) or p.is_unknown(i)) and WORDS.fullmatch(t)}
+                       if not (p.is_byte(i) or p.is_control(i) or p.is_unknown(i))}
+        self.words = joined_words(self.pieces)
         self.written = [bytes([int(t[3:5], 16)]) if p.is_byte(i) else b"" if p.is_control(i)
                         else t.replace(SPACE, " ").encode() for i, t in enumerate(texts)]
         # Beginnings of pieces are numbered; a beginning and the next character lead to another.
@@ -238,7 +257,7 @@ class PieceModel:
     def sample_all(self, texts: Sequence[str], k: int, seeds: Sequence[int]) -> list[list[Sample]]:
         """Up to k distinct segmentations of each text."""
         numbers: defaultdict[str, int] = defaultdict(count().__next__)
-        split = [np.array([*map(numbers.__getitem__, WORDS.findall(self.processor.normalize(t)))], np.int64)
+        split = [np.array([*map(numbers.__getitem__, self.words.findall(self.processor.normalize(t)))], np.int64)
                  for t in texts]
         lattices = WordLattices(list(numbers), self)
         found: list[list[tuple[np.ndarray, float, float]]] = [[] for _ in texts]

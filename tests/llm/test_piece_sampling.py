@@ -48,6 +48,15 @@ def test_all_segmentations_of_a_short_text():
     assert all(inclusion == 0 for _, _, inclusion in found)
 
 
+def test_pieces_across_marks_and_line_ends():
+    for text in ("a_{b", "f(__c", "x ____ y"):
+        found, chances = PIECES.sample(text, 3000, 1), listed("▁" + text.replace(" ", "▁"))
+        ids = {ids for ids, _, _ in found}
+        assert {i for i, p in chances.items() if p > 1e-8} <= ids <= set(chances)
+        assert b"".join(i.to_bytes(4, "little") for i in LIBRARY.encode(text)) in ids
+    assert all(len(PIECES.words.findall(t)) == 1 for t in PIECES.pieces)
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.text(st.one_of(st.sampled_from(" \n\tabet_'.,é1"), st.characters(exclude_categories=["Cs"], exclude_characters="▁"))))
 def test_round_trip(text):
