@@ -59,9 +59,17 @@ MARKUP = re.compile(r"""(?is)<!--.*?(?:-->|\Z)
     | <[!?][^>]*+>""", re.X)
 NAMES = re.compile(r"""(?is)\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 
+# Headings and unlinked text of so many characters beside a container belong to its article.
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+PROSE = 60
+
 Block = tuple[tuple[str, ...], str, int]
 
 
+class Heading(str):
+    """Text of a heading."""
+
+
 def _described(tag: str, attributes: str) -> tuple[str, bool]:
     """The element's name in a path, and whether its content is left out."""
     if "=" not in attributes:
@@ -90,7 +98,8 @@ def text_blocks(page: str) -> list[Block]:
         nonlocal linked
         if parts:
             if text := " ".join(html_entities.unescape("".join(parts)).split()):
-                blocks.append((path, text, linked))
+                heading = any(tag in HEADINGS for tag, *_ in stack)
+                blocks.append((path, Heading(text) if heading else text, linked))
             parts.clear()
             linked = 0
 
@@ -156,7 +165,20 @@ def main_container(blocks: list[Block]) -> tuple[str, ...]:
         if top is None or weights[top] <= INNER_SHARE * weights[best]:
             break
         best = top
-    return best
+    return best if best and best[-1].startswith("article") else _with_lead(blocks, best)
+
+
+def _with_lead(blocks: list[Block], best: tuple[str, ...]) -> tuple[str, ...]:
+    """The outermost container around ``best`` that adds only headings and unlinked prose to it."""
+    found, size = best, sum(b[0][:len(best)] == best for b in blocks)
+    for depth in range(len(best) - 1, 0, -1):
+        inside = [b for b in blocks if b[0][:depth] == best[:depth]]
+        if not all(b[0][:len(best)] == best or isinstance(b[1], Heading) or (not b[2] and len(b[1]) >= PROSE)
+                   for b in inside):
+            break
+        if len(inside) > size:
+            found, size = best[:depth], len(inside)
+    return found
 
 
 def text_at(blocks: list[Block], path: tuple[str, ...]) -> str:

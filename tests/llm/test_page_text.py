@@ -28,6 +28,12 @@ def test_pages_without_article_element():
     assert own_text("") == "" and own_text("<p>a<b>b") == "ab" and own_text("1 < 2 <a href='x") == "1 < 2 <a href='x"
 
 
+def test_headline_and_lead_beside_the_text():
+    page = f"""<body><div id=top>Hello</div><div class=post><h1>Title</h1><div class=lead>{LONG}</div>
+      <div class=entry><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p></div></div><div>x</div>"""
+    assert own_text(page).split("\n\n") == ["Title", LONG, LONG, LONG, LONG]
+
+
 def test_host_consensus_decides(spark):
     usual = f"<body><div class=story><p>{LONG}</p></div><div class=box><p>short</p></div>"
     odd = f"<body><div class=story><p>Brief.</p></div><div class=box><p>{LONG * 3}</p></div>"
