@@ -6,7 +6,8 @@ page is then extracted again from the containers at the path that won. A page wi
 container, or without a host, follows its own choice.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are
-left out wherever they stand. Defined results: NULL or empty html gives an empty text; unclosed or
+left out wherever they stand. An element that is only described by such a word, or a form, stays if it
+holds the page's article or most of its unlinked text. Defined results: NULL or empty html gives an empty text; unclosed or
 misplaced tags are tolerated; repeated rows are extracted alike; an empty table gives an empty
 result; other columns are ignored. Pages of any length are read whole.
 """
@@ -28,7 +29,7 @@ from shoplens.session import ensure_checkpoint_dir
 from shoplens.sources.tables import load_table
 
 # Elements that never hold article text.
-SKIPPED_TAGS = set("""aside audio button canvas datalist dialog fieldset footer form head header
+SKIPPED_TAGS = set("""aside audio button canvas datalist dialog fieldset footer head header
     iframe input label menu nav noscript object option select svg template textarea video""".split())
 # Words in a class or id that mark an element as something else than the article.
 SKIPPED_WORDS = set("""ad ads adsense advert advertisement adverts banner breadcrumb breadcrumbs comment
@@ -36,6 +37,9 @@ SKIPPED_WORDS = set("""ad ads adsense advert advertisement adverts banner breadc
     nav navbar navigation newsletter notice notification pagination popup promo promoted promotion related
     replies reply respond share sharing sidebar signup skip social sponsor sponsored subscribe toolbar
     widget""".split())
+# Reader comments go even if they are most of the text; words of the second kind only say what a page has.
+COMMENTS = set("comment comments commentlist discussion disqus replies reply respond".split())
+STATES = re.compile(r"(?<!\S)(?:has|no|with|without|category|tag)-\S+|\S+-(?:open|closed)(?!\S)")
 # On these elements such words describe the page rather than the element.
 WHOLE_PAGE_TAGS = {"html", "body", "main"}
 INLINE_TAGS = set("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q ruby rp rt
@@ -70,16 +74,19 @@ class Heading(str):
     """Text of a heading."""
 
 
-def _described(tag: str, attributes: str) -> tuple[str, bool]:
-    """The element's name in a path, and whether its content is left out."""
+def _described(tag: str, attributes: str) -> tuple[str, bool, bool]:
+    """The element's name in a path, whether its content is left out, and whether it is unless it
+    holds the article."""
     if "=" not in attributes:
-        return tag, tag in SKIPPED_TAGS
+        return tag, tag in SKIPPED_TAGS, tag == "form"
     names = {k.lower(): a or b or c for k, a, b, c in NAMES.findall(attributes)}
     marks = " ".join(names.values()).lower()
     first = re.sub(r"[\d_-]+", "", names.get("class", "").split(" ")[0].lower())
-    skipped = tag in SKIPPED_TAGS or (
+    doubtful = tag == "form" or (
         tag not in WHOLE_PAGE_TAGS and not SKIPPED_WORDS.isdisjoint(re.split(r"[^a-z]+", marks)))
-    return f"{tag}.{first}" if first else tag, skipped
+    skipped = tag in SKIPPED_TAGS or (doubtful and not COMMENTS.isdisjoint(
+        re.split(r"[^a-z]+", STATES.sub("", marks))))
+    return f"{tag}.{first}" if first else tag, skipped, doubtful
 
 
 def text_blocks(page: str) -> list[Block]:
@@ -91,8 +98,15 @@ def text_blocks(page: str) -> list[Block]:
     parts: list[str] = []
     linked = at = skipping = links = 0
     path: tuple[str, ...] = ()
-    # Open elements: tag, path outside, whether skipped.
-    stack: list[tuple[str, tuple[str, ...], bool]] = []
+    # Open elements: tag, path outside, whether skipped, doubtful elements outside.
+    stack: list[tuple[str, tuple[str, ...], bool, tuple[int, ...]]] = []
+    # Doubtful elements around the present place and each block; of all, whether they stand in an
+    # article and whether they hold one.
+    around: tuple[int, ...] = ()
+    block_around: list[tuple[int, ...]] = []
+    in_article: list[bool] = []
+    holds_article: set[int] = set()
+    free_article = False
 
     def end_block() -> None:
         nonlocal linked
@@ -100,13 +114,14 @@ def text_blocks(page: str) -> list[Block]:
             if text := " ".join(html_entities.unescape("".join(parts)).split()):
                 heading = any(tag in HEADINGS for tag, *_ in stack)
                 blocks.append((path, Heading(text) if heading else text, linked))
+                block_around.append(around)
             parts.clear()
             linked = 0
 
     def close(depth: int) -> None:
-        nonlocal path, skipping, links
+        nonlocal path, skipping, links, around
         while len(stack) > depth:
-            tag, path, skipped = stack.pop()
+            tag, path, skipped, around = stack.pop()
             skipping -= skipped
             links -= tag == "a"
 
@@ -136,8 +151,15 @@ def text_blocks(page: str) -> list[Block]:
             close(len(stack) - 1)
         if tag in VOID_TAGS:
             continue
-        name, skipped = _described(tag, m[4] or m[7] or "")
-        stack.append((tag, path, skipped))
+        name, skipped, doubtful = _described(tag, m[4] or m[7] or "")
+        outside = around
+        if doubtful and not skipped and not skipping:
+            around = (*around, len(in_article))
+            in_article.append(open_at({"article"}) is not None)
+        if tag == "article" and not skipped and not skipping:
+            holds_article.update(around)
+            free_article |= not around
+        stack.append((tag, path, skipped, outside))
         skipping += skipped
         links += tag == "a"
         if not inline and tag not in TEXT_TAGS:
@@ -145,7 +167,23 @@ def text_blocks(page: str) -> list[Block]:
     if not skipping:
         parts.append(page[at:])
     end_block()
-    return blocks
+    if not in_article:
+        return blocks
+    weights: Counter[int] = Counter()
+    for (_, text, linked), elements in zip(blocks, block_around, strict=True):
+        for i in elements:
+            weights[i] += max(0, len(text) - linked)
+    half = sum(max(0, len(text) - linked) for _, text, linked in blocks) / 2
+
+    def stays(i: int) -> bool:
+        if in_article[i]:
+            return weights[i] > half
+        if i in holds_article:
+            return weights[i] > half or not free_article
+        return weights[i] > half and not free_article and not holds_article
+
+    kept = {i for i in range(len(in_article)) if stays(i)}
+    return [b for b, elements in zip(blocks, block_around, strict=True) if kept.issuperset(elements)]
 
 
 def main_container(blocks: list[Block]) -> tuple[str, ...]:

@@ -34,6 +34,14 @@ def test_headline_and_lead_beside_the_text():
     assert own_text(page).split("\n\n") == ["Title", LONG, LONG, LONG, LONG]
 
 
+def test_articles_in_elements_with_doubtful_names():
+    text = f"<p>{LONG}</p><p>{LONG}</p>"
+    for page in (f'<article class="post category-social">{text}</article>', f'<div class="content has-sidebar">{text}</div>',
+                 f'<form id=aspnet><input name=a><select><option>b</select><div>{text}</div></form>',
+                 f'<article class="post comments-open">{text}</article>'):
+        assert own_text(f"<body>{page}<div class=ad>Buy!</div>") == f"{LONG}\n\n{LONG}"
+
+
 def test_host_consensus_decides(spark):
     usual = f"<body><div class=story><p>{LONG}</p></div><div class=box><p>short</p></div>"
     odd = f"<body><div class=story><p>Brief.</p></div><div class=box><p>{LONG * 3}</p></div>"
