@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,3 +34,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Hint a broadcast of a frame of short rows if it has at most ``max_rows``; beyond that the
     join shuffles. The frame should be stored already, since it is counted here."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def given(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result`` of a value that is computed once, however often the result names it."""
+    return F.transform(F.array(value), result)[0]

@@ -4,7 +4,8 @@ Vectors are summarised by the means and deviations of their segments, first of f
 then of many short ones. Two vectors' summaries give a lower bound on their distance and hence an
 upper bound on their inner product: over a segment of length n it is at most
 n * (mean * mean' + deviation * deviation'). A candidate whose bound is below a query's k-th best
-score so far is dropped before its exact score is computed. No result is lost that way.
+score so far is ruled out; a candidate that no query leaves open isn't looked at again. Those left get
+exact scores. No result is lost that way.
 
 Candidates and queries are dealt into blocks of bounded size; each pair of blocks is one group of
 work, and the best scores of the groups are merged.
@@ -16,13 +17,12 @@ repeated ids one vector counts; equal scores rank by id; an empty table gives an
 
 from __future__ import annotations
 
-from math import ceil
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplens.llm.vector_blocks import BLOCK_ROWS, NONE, against_all, highest, inner_products, integer_vectors, matrices
 from shoplens.sources.tables import load_table
 
 K = 20
@@ -30,13 +30,11 @@ K = 20
 SCALE = 64
 # Queries are the rows whose id is divisible by this.
 QUERY_STEP = 20
-BLOCK_ROWS = 8192
 # Numbers of segments, coarse to fine.
-RESOLUTIONS = (1, 4, 16)
+RESOLUTIONS = (1, 4, 16, 32)
 # Candidates and queries that are compared at once.
-CHUNK = 2048
-# Integers up to here are exact as doubles.
-EXACT = 2.0 ** 53
+CHUNK = 1024
+FOUND = ("query_id", "id", "score")
 
 
 def segment_summary(x: np.ndarray, segments: int) -> np.ndarray:
@@ -49,42 +47,35 @@ def segment_summary(x: np.ndarray, segments: int) -> np.ndarray:
 
 def best_of_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
                   k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each query's k best rows of a block as (query id, id, score), exactly."""
-    none = np.array([], np.int64)
-    large = queries.shape[1] * np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) >= EXACT
+    """Each query's k best rows of a block as (query id, id, score), exactly. Ids ascend."""
     levels = [(segment_summary(queries, s), segment_summary(vectors, s)) for s in RESOLUTIONS]
-    found = [(none, none, none)]
+    found = []
     for a in range(0, len(queries), CHUNK):
-        own, q = query_ids[a:a + CHUNK], queries[a:a + CHUNK]
-        kth = np.full(len(q), -np.inf)
-        kept = [(none, none, none)]
+        own, q = query_ids[a:a + CHUNK, None], queries[a:a + CHUNK]
+        best, best_at = np.full((len(q), 0), NONE), np.full((len(q), 0), 0)
         for b in range(0, len(vectors), CHUNK):
-            rows, columns = np.nonzero(own[:, None] != ids[None, b:b + CHUNK])
+            at = np.arange(b, min(b + CHUNK, len(vectors)))
+            is_open = own != ids[at]
+            # Until k rows are found, all are open.
+            kth = best.min(axis=1, initial=0)[:, None] if best.shape[1] == k else np.full((len(q), 1), NONE)
             for of_query, of_vector in levels:
-                if not np.isfinite(kth).any():
+                if (kth == NONE).any() or not len(at):
                     break
                 # Rounding of the summaries is far below the half that separates two scores.
-                bound = of_query[a:a + CHUNK] @ of_vector[b:b + CHUNK].T
-                bound += 0.5 + 1e-9 * np.abs(bound)
-                open_pairs = bound[rows, columns] >= kth[rows]
-                rows, columns = rows[open_pairs], columns[open_pairs]
-            if not len(rows):
-                continue
-            at = np.unique(columns)
-            block = vectors[b + at]
-            scores = (q.astype(np.int64) @ block.astype(np.int64).T if large
-                      else (q @ block.T)).astype(np.int64)[rows, np.searchsorted(at, columns)]
-            merged = [np.concatenate(x) for x in zip(*kept, (rows, ids[b + columns], scores), strict=True)]
-            order = np.lexsort((merged[1], -merged[2], merged[0]))
-            rows, others, scores = (x[order] for x in merged)
-            first = np.searchsorted(rows, np.arange(len(q)))
-            best = np.arange(len(rows)) - first[rows] < k
-            kept = [(rows[best], others[best], scores[best])]
-            last = first + k - 1
-            full = np.bincount(rows, minlength=len(q)) >= k
-            kth[full] = scores[last[full]]
-        found += [(own[r], i, s) for r, i, s in kept]
-    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+                bound = of_query[a:a + CHUNK] @ of_vector[at].T
+                is_open &= bound + (0.5 + 1e-9 * np.abs(bound)) >= kth
+                left = is_open.any(axis=0)
+                at, is_open = at[left], is_open[:, left]
+            scores = np.where(is_open, inner_products(q, vectors[at]), NONE)
+            # Earlier rows stand first, so that equal scores rank by id.
+            best = np.concatenate([best, scores], axis=1)
+            best_at = np.concatenate([best_at, np.broadcast_to(at, scores.shape)], axis=1)
+            top = highest(best, k)
+            best, best_at = np.take_along_axis(best, top, axis=1), np.take_along_axis(best_at, top, axis=1)
+        rows, columns = np.nonzero(best != NONE)
+        found.append((own[rows, 0], ids[best_at[rows, columns]], best[rows, columns]))
+    none = np.array([], np.int64)
+    return tuple(np.concatenate(x) for x in zip((none, none, none), *found, strict=True))
 
 
 def top_k_search(vectors: DataFrame, is_query: Column, k: int = K, scale: int = SCALE,
@@ -94,33 +85,16 @@ def top_k_search(vectors: DataFrame, is_query: Column, k: int = K, scale: int =
 
     Returns ``query_id``, ``rank`` (from 1), the found row's id and ``score``.
     """
-    usable = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = vectors.select(
-        F.col(id_col).cast("long").alias("id"), is_query.alias("is_query"),
-        F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale).cast("double")).alias("v"),
-    ).where(F.col("id").isNotNull() & F.coalesce(usable, F.lit(False)))
+    rows = integer_vectors(vectors, scale, id_col, vector_col, is_query.alias("is_query"))
     n, n_queries = vectors.select(F.count("*"), F.count_if(is_query)).first()
-    blocks, query_blocks = ceil(max(1, n) / block_rows), ceil(max(1, n_queries) / block_rows)
-
-    block = lambda count: F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
-    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    candidates = rows.select("id", "v", block(blocks).alias("b"), every(query_blocks).alias("q"))
-    queries = rows.where("is_query").select("id", "v", every(blocks).alias("b"), block(query_blocks).alias("q"))
-
-    def matrix(frame: pd.DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-        frame = frame.assign(v=frame["v"].map(tuple)).sort_values(["id", "v"]).drop_duplicates("id")
-        out = np.zeros((len(frame), width))
-        for i, v in enumerate(frame["v"]):
-            out[i, :len(v)] = v
-        return frame["id"].to_numpy(), out
 
     def search(own: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-        width = max([1, *own["v"].map(len), *others["v"].map(len)])
-        found = best_of_block(*matrix(own, width), *matrix(others, width), k)
-        return pd.DataFrame(dict(zip(("query_id", "id", "score"), found, strict=True)))
+        (own, q), (others, x) = matrices(own, others)
+        found = best_of_block(own["id"].to_numpy(), q, others["id"].to_numpy(), x, k)
+        return pd.DataFrame(dict(zip(FOUND, found, strict=True)))
 
-    found = queries.groupBy("b", "q").cogroup(candidates.groupBy("b", "q")).applyInPandas(
-        search, "query_id long, id long, score long")
+    found = against_all(rows.where("is_query").select("id", "v"), rows.select("id", "v"), n_queries, n, search,
+                        FOUND, block_rows)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", F.col("id").alias(id_col), "score")
