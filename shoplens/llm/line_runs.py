@@ -1,15 +1,15 @@
 """Removal of passages that repeat across documents.
 
 Documents are sequences of words, however these are laid out in lines. A run of ``MIN_WORDS`` words
-that also stands at an earlier place (by document id, then position) is a later copy. All words of
-later copies are deleted, so longer repeated passages go from their first word to their last.
+that also stands at an earlier place (by document id, then position) is a later copy, unless both overlap.
+All words of later copies are deleted, so longer repeated passages go from their first word to their last.
 
 1. Every window of ``MIN_WORDS`` words has an anchor in its first half, chosen by the words there, and
    a seed: the words from the anchor on, half a window long. Equal windows have equal seeds. Neighbouring
    windows mostly share theirs, so seeds are few.
 2. Windows whose seed stands at one place only can't be repeated. The others are named by prefix
    doubling: the name of 2n words follows from the names of the n words there and the n after them.
-3. Of each name, all places but the first are later copies.
+3. Of each name, all places but the first, and those that overlap it, are later copies.
 
 Defined results: a NULL text stays NULL and an empty one empty; words are separated by ASCII white
 space; where a copy is deleted, the line break at one of its ends stays; rows equal in id and text are
@@ -23,11 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.text import computed_once, words
+from shoplens.session import ensure_checkpoint_dir
 from shoplens.sources.tables import load_table
 
 MIN_WORDS = 50
 # One word in so many can be an anchor.
 ANCHOR_EVERY = 8
+# Small parts of documents are sent to all executors up to this number of them; beyond, texts are shuffled.
+BROADCAST_PARTS = 2_000_000
 GAP = r"[\x20\x09-\x0D]"
 # Stands for a deleted passage while its surroundings are joined; noncharacters aren't used in texts.
 CUT = "\uFDD0\uFDD1\uFDD0"
@@ -50,12 +53,19 @@ def _seeds(docs: DataFrame, min_words: int) -> DataFrame:
                       "r.low", F.expr(f"least(r.high, n - {min_words})").alias("high"))
 
 
+def _small_side(rows: DataFrame, parts: str) -> DataFrame:
+    """Store rows of a document each, and hint their broadcast if they hold few ``parts`` in all."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    rows = rows.checkpoint()
+    return F.broadcast(rows) if (rows.agg(F.sum(F.size(parts))).first()[0] or 0) <= BROADCAST_PARTS else rows
+
+
 def _windows(docs: DataFrame, min_words: int) -> DataFrame:
     """Windows that may be repeated: ``id`` and ``key`` of the document, ``start`` and ``name``."""
     seeds = _seeds(docs, min_words)
     shared = seeds.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
     runs = seeds.join(shared, "seed").groupBy("key").agg(F.collect_set(F.struct("low", "high")).alias("runs"))
-    step = docs.join(runs, "key").select("id", "key", "runs", F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("h0"))
+    step = docs.join(_small_side(runs, "runs"), "key").select("id", "key", "runs", F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("h0"))
     levels = range(min_words.bit_length())
     for k in levels[1:]:
         step = step.withColumn(f"h{k}", F.expr(
@@ -78,7 +88,8 @@ def repeated_words(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "d
     windows = _windows(rows, min_words)
     place = F.struct("id", "key", "start")
     groups = windows.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    later = windows.join(groups.where("n > 1").drop("n"), "name").where(place > F.col("first"))
+    apart = (F.col("key") != F.col("first.key")) | (F.col("start") >= F.col("first.start") + min_words)
+    later = windows.join(groups.where("n > 1").drop("n"), "name").where((place > F.col("first")) & apart)
     end = f"start + {min_words - 1}"
     blocks = later.select("key", "start", F.explode(F.expr(f"sequence(start div 64, ({end}) div 64)")).alias("block"))
     bits = F.expr(f"""shiftleft(-1L, int(greatest(start - block * 64, 0)))
@@ -96,7 +107,7 @@ def without_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, id_col: s
                           text_col: str = "text") -> DataFrame:
     """Per document ``row`` (all its columns), ``text`` without later copies, ``n_words`` and
     ``n_removed`` (words)."""
-    gone = repeated_words(docs, min_words, id_col, text_col)
+    gone = _small_side(repeated_words(docs, min_words, id_col, text_col), "gone")
     rows = docs.select(F.struct("*").alias("row"), _key(id_col, text_col).alias("key"))
     text = F.col("row")[text_col]
     kept = rows.join(gone, "key", "left").withColumn("n_words", F.size(words(text)).cast("long"))
@@ -113,8 +124,8 @@ def without_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, id_col: s
                           (rf"{before}((?=[^\n\S]*+\n){GAP}*+){CUT}{GAP}*+", "$1"), (f"{before}{GAP}*+{CUT}", "")):
         joined = F.regexp_replace(joined, pattern, left)
     removed = F.expr("aggregate(map_values(gone), 0L, (n, x) -> n + bit_count(x))")
-    return kept.select("row", F.when(F.col("gone").isNull(), text).otherwise(joined).alias("text"), "n_words",
-                       F.coalesce(removed, F.lit(0)).alias("n_removed"))
+    return computed_once(kept, ["row", "n_words"], [
+        F.when(F.col("gone").isNull(), text).otherwise(joined).alias("text"), F.coalesce(removed, F.lit(0)).alias("n_removed")])
 
 
 def drop_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, text_col: str = "text") -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shoplens.llm.text import given
 
 # Up to so many characters of a sentence are one leaf.
-LONGEST_LEAF = 160
+LONGEST_LEAF = 48
 LEAF = rf"[^.!?]{{1,{LONGEST_LEAF}}}+[.!?\s]*+|[.!?\s]++"
 # Digits kept of a leaf's hash, and of a root's.
 LEAF_DIGITS, ROOT_DIGITS = 8, 64

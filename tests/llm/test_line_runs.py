@@ -8,15 +8,16 @@ from shoplens.llm.line_runs import drop_repeated_runs, without_repeated_runs
 
 
 def expected(docs, min_words):
-    """The words left when every run of enough words that also stands at an earlier place goes."""
-    seen, out = set(), {}
+    """The words left when every run of enough words that also stands at an earlier place, without
+    overlapping it, goes."""
+    seen, out = {}, {}
     for d, text in sorted(docs):
         words, gone = text.split(), set()
         for a in range(len(words) - min_words + 1):
             run = tuple(words[a:a + min_words])
-            if run in seen:
+            first, at = seen.setdefault(run, (d, a))
+            if first != d or at + min_words <= a:
                 gone.update(range(a, a + min_words))
-            seen.add(run)
         out[d] = [w for i, w in enumerate(words) if i not in gone]
     return out
 
@@ -56,3 +57,9 @@ def test_documents_keep_their_columns(spark):
     got = sorted(map(tuple, out.collect()))
     assert got == sorted([rows[0], (2, "Own start\nown end", "b"), *rows[3:]], key=lambda r: r[0])
     assert drop_repeated_runs(df.limit(0)).count() == 0
+
+
+def test_repeating_words_are_no_copies_of_themselves(spark):
+    rows = [(1, " ".join(["ha"] * 60)), (2, " ".join(["ho"] * 120))]
+    got = dict(map(tuple, drop_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()))
+    assert got == {1: rows[0][1], 2: " ".join(["ho"] * 50)}
