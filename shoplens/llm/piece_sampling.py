@@ -10,11 +10,11 @@ region of largest value, draws a segmentation there, and splits off what remains
 Texts are cut into words only where no piece of the model can span the border, so the lattice is a
 chain of small ones and a segmentation is one choice for each word. A region fixes the choices of some first words and rules out choices of the next.
 
-Draws are seeded by the row's key: reruns agree. Every sample decodes to exactly the text.
+Draws are seeded by the row's key: reruns agree. Samples are decoded as soon as they are drawn and
+compared with their text.
 
 Defined results: a NULL text gives no samples, an empty one a single empty segmentation; a text with
-fewer than k segmentations gives them all, but for those of negligible chance; repeated rows get equal
-samples; an empty table gives an empty result; other columns are ignored. Texts are encoded whole.
+fewer than k segmentations gives them all, however unlikely; repeated rows get equal samples; an empty table gives an empty result; other columns are ignored. Texts are encoded whole.
 """
 
 from __future__ import annotations
@@ -41,9 +41,10 @@ SAMPLES = 2
 # The weight of the piece of rank r is (r + 10) ** -SHARPNESS, about as word frequencies fall.
 SHARPNESS = 1.0
 # Characters of text whose words share one set of lattices, which bounds a worker's memory.
-BATCH_CHARACTERS = 2_000_000
-# Parts of the lattice that are less likely than this altogether are left out.
-NEGLIGIBLE = 1e-9
+BATCH_CHARACTERS = 500_000
+# What is left beside some segmentations is the rest to 1; below this, it is added up part by part, as
+# the difference would be too rough.
+SMALL = 1e-9
 # Chances are drawn from as whole numbers of this unit, so that sums of them are exact.
 UNITS = 2.0 ** 36
 # Stands between words; beyond all characters, which take 21 bits.
@@ -104,6 +105,8 @@ class WordLattices:
         small = np.uint16 if sizes.max(initial=0) < 2**16 else np.int64
         order = order[np.argsort(place[order].astype(small), kind="stable")]
         self.start, end, self.piece, place = start[order], end[order], self.piece[order], place[order]
+        # Words with more edges than characters have more than one segmentation.
+        self.choice = np.bincount(np.repeat(np.arange(len(words)), sizes + 1)[end], minlength=len(words)) > sizes
         log_weight = model.log_weight[np.maximum(self.piece, -1)]
 
         # Summed weights of all ways up to each node, from the words' beginnings on.
@@ -182,13 +185,20 @@ class WordLattices:
         """Like ``draw`` for one word, but none of the segmentations that are ruled out (given with
         their log-probabilities)."""
         node, log_p, edges, near = self.last[word], 0.0, [], ruled_out
+        rests = self.rests(word, [path for path, _ in ruled_out]) if 1 - sum(math.exp(p) for _, p in ruled_out) < SMALL else None
         while node > self.first[word]:
             low = self.edges_from[node]
             chances = self.chance[low:self.edges_to[node]].copy()
             # Take off what is ruled out behind each edge.
-            for other, log_other in near:
-                chances[other[-1 - len(edges)] - low] -= math.exp(min(0.0, log_other - log_p))
-            chances[chances < 1e-12] = 0.0
+            if rests is None:
+                for other, log_other in near:
+                    chances[other[-1 - len(edges)] - low] -= math.exp(min(0.0, log_other - log_p))
+                chances[chances < 1e-12] = 0.0
+            elif near:
+                logs = self.log_chance[low:self.edges_to[node]].copy()
+                for edge in {int(path[-1 - len(edges)]) for path, _ in near}:
+                    logs[edge - low] += rests[self._behind(near, edge, len(edges))]
+                chances = np.exp(logs - logs.max())
             sums = np.cumsum(chances)
             edge = low + min(int(np.searchsorted(sums, random.random() * sums[-1], "right")), len(sums) - 1)
             near = [x for x in near if x[0][-1 - len(edges)] == edge]
@@ -197,6 +207,32 @@ class WordLattices:
             node = self.start[edge]
         return np.array(edges[::-1]), float(log_p)
 
+    @staticmethod
+    def _behind(near: Sequence[tuple[np.ndarray, float]], edge: int, depth: int) -> tuple[int, bytes]:
+        """Names what lies behind an edge that paths take at a depth from their end."""
+        path = next(path for path, _ in near if path[-1 - depth] == edge)
+        return depth + 1, path[-1 - depth:].tobytes()
+
+    def rests(self, word: int, paths: Sequence[np.ndarray]) -> dict[tuple[int, bytes], float]:
+        """Log-probability of all segmentations but ``paths`` behind each place where these lead, from
+        the word's end on; ``(0, b"")`` is the end itself."""
+        rests: dict[tuple[int, bytes], float] = {}
+        for depth in range(max(map(len, paths)), -1, -1):
+            groups = {path[len(path) - depth:].tobytes(): path for path in paths if len(path) >= depth}
+            for key, path in groups.items():
+                if len(path) == depth:
+                    rests[depth, key] = -math.inf
+                    continue
+                node = self.start[path[-depth]] if depth else self.last[word]
+                low = self.edges_from[node]
+                logs = self.log_chance[low:self.edges_to[node]].copy()
+                for other in paths:
+                    if len(other) > depth and other[len(other) - depth:].tobytes() == key:
+                        edge = other[-1 - depth]
+                        logs[edge - low] = self.log_chance[edge] + rests[depth + 1, other[-1 - depth:].tobytes()]
+                rests[depth, key] = float(np.logaddexp.reduce(logs))
+        return rests
+
 
 class PieceModel:
     """The pieces of a SentencePiece model, their weights, and sampling by them."""
@@ -313,16 +349,21 @@ class PieceModel:
             if len(found) == k:
                 # Only the largest value of all that remains is needed.
                 rest = 1 - sum(math.exp(p) for _, p in ruled_out) - math.exp(log_p[at:].sum())
-                if rest > NEGLIGIBLE:
+                if rest > SMALL:
                     mass = log_p[:at].sum() + math.log(rest)
                     value = math.log(math.exp(mass + value) - math.log(1 - random.random())) - mass
                     heapq.heappush(regions, (value, made + 1, edges, cuts, log_p, at, ruled_out))
-                break
+                    break
             # What remains of the region: another choice at some word, the same ones before it.
             remaining = -np.expm1(log_p[at:])
             remaining[0] -= sum(math.exp(p) for _, p in ruled_out)
-            open_words = np.flatnonzero(remaining > NEGLIGIBLE)
-            mass = np.concatenate([[0.0], np.cumsum(log_p)])[at + open_words] + np.log(remaining[open_words])
+            log_rest = np.log(np.maximum(remaining, SMALL))
+            log_rest[~lattices.choice[words[at:]]] = -np.inf
+            for i in np.flatnonzero((remaining < SMALL) & lattices.choice[words[at:]]).tolist():
+                own = edges[cuts[at + i - 1] if at + i else 0:cuts[at + i]]
+                log_rest[i] = lattices.rests(words[at + i], [own, *(path for path, _ in ruled_out if i == 0)])[0, b""]
+            open_words = np.flatnonzero(log_rest > -np.inf)
+            mass = np.concatenate([[0.0], np.cumsum(log_p)])[at + open_words] + log_rest[open_words]
             # Gumbel maxima of those parts, none above the region's own.
             values = mass - np.log(np.exp(mass + value) - np.log(1 - random.random(len(mass))))
             for i in np.argsort(-values)[:k + 1 - len(found)].tolist():
@@ -374,27 +415,41 @@ def _batches(texts: pd.Series) -> Iterator[slice]:
 
 
 def sample_segmentations(docs: DataFrame, model_path: str, k: int = SAMPLES, seed: int = 0,
-                         id_col: str = "doc_id", text_col: str = "text", text_hash: bool = False) -> DataFrame:
+                         id_col: str = "doc_id", text_col: str = "text", check: bool = False) -> DataFrame:
     """Per document and sample: the id, ``sample`` (from 1), ``ids`` of the pieces, ``n_pieces``,
-    ``log_p`` and ``log_inclusion``; on demand also ``text_hash``, the xxhash64 of the text."""
+    ``log_p`` and ``log_inclusion``.
+
+    With ``check``, each sample is decoded: ``decoded_hash`` is the xxhash64 of the decoded text, and
+    ``exact`` tells whether it is the document's.
+    """
     model = _shared_model(docs.sparkSession, model_path)
+    names = ["key", "sample", "ids", "n_pieces", "log_p", "log_inclusion", *(["decoded_hash", "exact"] if check else [])]
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             frame = frame[frame["text"].notna()]
             for part in (frame[rows] for rows in _batches(frame["text"])):
                 seeds = [xxhash.xxh64_intdigest(str(key), seed) for key in part["key"]]
-                rows = [(key, n, np.frombuffer(ids, "<i4"), len(ids) // 4, log_p, inclusion, h)
-                        for key, h, samples in zip(part["key"], part["text_hash"],
-                                                   model().sample_all(part["text"], k, seeds), strict=True)
-                        for n, (ids, log_p, inclusion) in enumerate(samples, 1)]
-                yield pd.DataFrame(rows, columns=["key", "sample", "ids", "n_pieces", "log_p", "log_inclusion", "text_hash"])
+                rows = []
+                for key, text, samples in zip(part["key"], part["text"], model().sample_all(part["text"], k, seeds), strict=True):
+                    for n, (ids, log_p, inclusion) in enumerate(samples, 1):
+                        pieces = np.frombuffer(ids, "<i4")
+                        row = key, n, pieces, len(pieces), log_p, inclusion
+                        if check:
+                            decoded = model().decode(pieces.tolist())
+                            row += spark_hash(decoded), decoded == text
+                        rows.append(row)
+                yield pd.DataFrame(rows, columns=names)
 
     kind = docs.schema[id_col].dataType.simpleString()
-    samples = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text"),
-                          F.xxhash64(text_col).alias("text_hash")).mapInPandas(
-        encode, f"key {kind}, sample int, ids array<int>, n_pieces int, log_p double, log_inclusion double, text_hash long")
-    return (samples if text_hash else samples.drop("text_hash")).withColumnRenamed("key", id_col)
+    return docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text")).mapInPandas(
+        encode, f"key {kind}, sample int, ids array<int>, n_pieces int, log_p double, log_inclusion double"
+                + (", decoded_hash long, exact boolean" if check else "")).withColumnRenamed("key", id_col)
+
+
+def spark_hash(text: str) -> int:
+    """What Spark's ``xxhash64`` gives for a text."""
+    return int.from_bytes(xxhash.xxh64_digest(text.encode("utf-8", "surrogatepass"), 42), "big", signed=True)
 
 
 def decode_segmentations(samples: DataFrame, model_path: str, ids_col: str = "ids") -> DataFrame:
@@ -408,15 +463,8 @@ def decode_segmentations(samples: DataFrame, model_path: str, ids_col: str = "id
     return samples.withColumn("decoded", decode(ids_col))
 
 
-def round_trips(docs: DataFrame, model_path: str, **options) -> DataFrame:
-    """The samples of all documents, decoded again: ``decoded_hash`` (xxhash64 of the decoded text)
-    and ``exact``, whether it equals that of the document's text."""
-    samples = sample_segmentations(docs, model_path, text_hash=True, **options)
-    decoded = decode_segmentations(samples, model_path).withColumn("decoded_hash", F.xxhash64("decoded"))
-    return decoded.withColumn("exact", F.col("decoded_hash") == F.col("text_hash")).drop("decoded", "text_hash")
-
-
 def run_piece_sampling(spark: SparkSession, input_dir: str) -> DataFrame:
     """Sample segmentations of every document with the model in the folder ``TOKENIZER_DIR``, and
-    decode them."""
-    return round_trips(load_table(spark, input_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
+    check that they decode to its text."""
+    return sample_segmentations(load_table(spark, input_dir, "documents"),
+                                os.path.join(os.environ["TOKENIZER_DIR"], MODEL), check=True)

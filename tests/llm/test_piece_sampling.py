@@ -44,15 +44,15 @@ def test_samples_follow_the_lattice():
 def test_all_segmentations_of_a_short_text():
     found, chances = PIECES.sample("cat", 1000, 1), listed("▁cat")
     ids = {ids for ids, _, _ in found}
-    assert {i for i, p in chances.items() if p > 1e-8} <= ids <= set(chances) and len(found) == len(ids)
+    assert ids == set(chances) and len(found) == len(ids) and min(chances.values()) < 1e-12
     assert all(inclusion == 0 for _, _, inclusion in found)
 
 
 def test_pieces_across_marks_and_line_ends():
     for text in ("a_{b", "f(__c", "x ____ y"):
-        found, chances = PIECES.sample(text, 3000, 1), listed("▁" + text.replace(" ", "▁"))
+        found, chances = PIECES.sample(text, 10**6, 1), listed("▁" + text.replace(" ", "▁"))
         ids = {ids for ids, _, _ in found}
-        assert {i for i, p in chances.items() if p > 1e-8} <= ids <= set(chances)
+        assert ids == set(chances)
         assert b"".join(i.to_bytes(4, "little") for i in LIBRARY.encode(text)) in ids
     assert all(len(PIECES.words.findall(t)) == 1 for t in PIECES.pieces)
 
@@ -84,3 +84,5 @@ def test_job_decodes_every_sample(spark, scratch):
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
     rows = run_piece_sampling(spark, scratch).collect()
     assert {r["doc_id"] for r in rows} == {0, 1, 2} and all(r["exact"] for r in rows)
+    hashes = {r["doc_id"]: r["h"] for r in spark.read.parquet(f"{scratch}/documents.parquet").selectExpr("doc_id", "xxhash64(text) h").collect()}
+    assert all(r["decoded_hash"] == hashes[r["doc_id"]] for r in rows)
