@@ -1,12 +1,11 @@
 """Streaming jobs over the ad-click topic.
 
 All jobs take a streaming DataFrame of topic records (partition, offset, arrival_time,
-value), whatever its source, parse the valid clicks, drop redelivered records, and write through ``foreachBatch`` into :class:`BatchTable`
-tables, so a replayed micro-batch changes nothing.
+value), whatever its source, parse the valid clicks, drop redelivered records, and write through
+``foreachBatch`` into tables where a replayed micro-batch changes nothing.
 
-Counts that only grow (daily counts, windowed counts, trend counts) are stored as per-batch
-deltas and summed when read: no job keeps an unbounded aggregation state, and no late click
-is ever dropped.
+Daily counts keep one row per key. Windowed counts and trend counts are stored as per-batch deltas and
+summed when read. No job keeps an unbounded aggregation state, and no late click is ever dropped.
 """
 
 from __future__ import annotations
@@ -18,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplens.sources.ad_clicks import click_day, dedupe_stream, parse_click_records
+from shoplens.sources.ad_clicks import RECORD_COLUMNS, click_day, dedupe_stream, parse_click_records
 from shoplens.sources.parsed import OK
 from shoplens.streaming.batch_tables import BatchTable, path_exists, sum_by_key
+from shoplens.streaming.offset_ranges import SeenOffsets
+from shoplens.streaming.versioned_table import KeyedTable
 
 BLACKLIST_THRESHOLD = 30
 
@@ -46,6 +47,31 @@ def start_batches(stream: DataFrame, step: Callable[[DataFrame, int], None], che
     return writer.start()
 
 
+def seen_offsets(checkpoint: str) -> SeenOffsets:
+    """The offsets that the job with this checkpoint has received."""
+    return SeenOffsets(f"{checkpoint}/seen_offsets")
+
+
+def start_record_batches(records: DataFrame, step: Callable[[DataFrame, int], None], checkpoint: str,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Start a topic's records with ``step`` as their sink, which gets each of them once, however often
+    or late it is delivered. Ranges of seen offsets are kept with the job's checkpoint."""
+    seen = seen_offsets(checkpoint)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        with seen.fresh(batch.select(*RECORD_COLUMNS), batch_id) as fresh:
+            step(fresh, batch_id)
+
+    return start_batches(records, each, checkpoint, trigger)
+
+
+def start_click_batches(records: DataFrame, step: Callable[[DataFrame, int], None], checkpoint: str,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Like :func:`start_record_batches`, for the valid clicks among the records."""
+    return start_record_batches(records, lambda batch, batch_id: step(parse_click_records(batch).good, batch_id),
+                                checkpoint, trigger)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query to finish; errors in any batch fail the call."""
     query.awaitTermination()
@@ -72,9 +98,10 @@ def stop_when_requested(spark: SparkSession, query: StreamingQuery, flag_path: s
 DAILY_KEYS = ["dt", "area", "city", "adid"]
 
 
-def daily_counts_table(path: str) -> BatchTable:
-    """The per-batch delta table of daily counts, partitioned by day."""
-    return BatchTable(path, partition_by=["dt"])
+def daily_counts_table(path: str) -> KeyedTable:
+    """One row per day, area, city and ad."""
+    return KeyedTable(path, "dt string, area string, city string, adid string, count bigint", ["dt"],
+                      lambda rows: sum_by_key(rows, DAILY_KEYS, "count"))
 
 
 def start_daily_ad_counts(records: DataFrame, table_path: str, checkpoint: str,
@@ -83,18 +110,15 @@ def start_daily_ad_counts(records: DataFrame, table_path: str, checkpoint: str,
     table = daily_counts_table(table_path)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(click_day().alias("dt"), "area", "city", "adid").agg(
-            F.count("*").alias("count"))
-        table.write(counts, batch_id)
+        table.update(batch.groupBy(click_day().alias("dt"), "area", "city", "adid").agg(
+            F.count("*").alias("count")), batch_id)
 
-    return start_batches(valid_click_stream(records), step, checkpoint, trigger)
+    return start_click_batches(records, step, checkpoint, trigger)
 
 
 def read_daily_ad_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    """Current daily counts: the committed deltas summed per key."""
-    rows = daily_counts_table(table_path).read(
-        spark, "area string, city string, adid string, count bigint, dt string")
-    return sum_by_key(rows, DAILY_KEYS, "count").select(*DAILY_KEYS, "count")
+    """Current daily counts."""
+    return daily_counts_table(table_path).read(spark)
 
 
 # Blacklist of users who click one ad too often in a day.
@@ -169,7 +193,7 @@ def start_blacklist(records: DataFrame, state_path: str, checkpoint: str,
         tables.bans.write(totals.where(F.col("total") >= threshold).select("userid").distinct(), batch_id)
         counts.unpersist()
 
-    return start_batches(valid_click_stream(records), step, checkpoint, trigger)
+    return start_click_batches(records, step, checkpoint, trigger)
 
 
 def read_blacklist(spark: SparkSession, state_path: str) -> DataFrame:
@@ -199,7 +223,7 @@ def start_windowed_ad_counts(records: DataFrame, table_path: str, checkpoint: st
         table.write(counts.select(F.col("w.start").alias("window_start"),
                                   F.col("w.end").alias("window_end"), "adid", "clicks"), batch_id)
 
-    return start_batches(valid_click_stream(records), step, checkpoint, trigger)
+    return start_click_batches(records, step, checkpoint, trigger)
 
 
 def read_windowed_ad_counts(spark: SparkSession, table_path: str) -> DataFrame:
@@ -220,7 +244,7 @@ def start_batch_ad_counts(records: DataFrame, table_path: str, checkpoint: str,
             F.count("*").alias("clicks"))
         table.write(counts, batch_id)
 
-    return start_batches(valid_click_stream(records), step, checkpoint, trigger)
+    return start_click_batches(records, step, checkpoint, trigger)
 
 
 def read_batch_ad_counts(spark: SparkSession, table_path: str) -> DataFrame:
@@ -323,7 +347,7 @@ def start_click_trend(records: DataFrame, table_path: str, snapshot_path: str,
                              TREND_KEYS, "clicks")
         trend_json(current).coalesce(1).write.mode("overwrite").text(snapshot_path)
 
-    return start_batches(valid_click_stream(records), step, checkpoint, trigger)
+    return start_click_batches(records, step, checkpoint, trigger)
 
 
 def read_click_trend(spark: SparkSession, table_path: str) -> DataFrame:
@@ -345,13 +369,7 @@ def read_trend_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame:
 def start_topic_ingest(records: DataFrame, table_path: str, checkpoint: str,
                        trigger: dict | None = None) -> StreamingQuery:
     """Land every record, unparsed, once per (partition, offset), into a landing table."""
-    table = BatchTable(table_path)
-    deduped = dedupe_stream(records).select("partition", "offset", "arrival_time", "value")
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch, batch_id)
-
-    return start_batches(deduped, step, checkpoint, trigger)
+    return start_record_batches(records, BatchTable(table_path).write, checkpoint, trigger)
 
 
 def read_landed(spark: SparkSession, table_path: str) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The file system of ``path``, and the path in its terms."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -23,13 +24,13 @@ def _fs(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system Hadoop resolves for it."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return fs.exists(p)
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file (and its parent folders)."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     fs.create(p, True).close()
 
 
@@ -52,7 +53,7 @@ class BatchTable:
 
     def last_committed(self, spark: SparkSession) -> int | None:
         """Highest committed batch id, from the marker folder's listing."""
-        fs, p = _fs(spark, f"{self.path}/commits")
+        fs, p = file_system(spark, f"{self.path}/commits")
         if not fs.exists(p):
             return None
         ids = [int(s.getPath().getName()) for s in fs.listStatus(p)
@@ -80,7 +81,7 @@ class BatchTable:
     def _has_files(self, spark: SparkSession, batch_id: int) -> bool:
         pattern = "/".join([self.data_path] + ["*"] * len(self.partition_by)
                            + [f"batch_id={batch_id}"])
-        fs, p = _fs(spark, pattern)
+        fs, p = file_system(spark, pattern)
         found = fs.globStatus(p)
         return found is not None and len(found) > 0
 
