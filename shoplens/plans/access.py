@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.session import new_work_dir
 from shoplens.sources import access_log
 from shoplens.sources.tables import load_table
 
@@ -23,7 +24,8 @@ def run_hits_per_hour(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def run_read_access_log(spark: SparkSession, input_dir: str) -> DataFrame:
-    return access_log.read_access_log(_log(spark, input_dir))
+    """Good requests; all lines are stored, bad ones with their text."""
+    return access_log.parse_access_lines(_log(spark, input_dir)).stored(new_work_dir(spark, "access-log"))
 
 
 def run_access_url_hits(spark: SparkSession, input_dir: str) -> DataFrame:

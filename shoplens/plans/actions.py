@@ -213,7 +213,9 @@ def observed_action_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def run_read_actions(spark, input_dir):
-    return action_source.read_actions(load_table(spark, input_dir, "action_log"))
+    """Good action rows; all lines are stored, bad ones with their text."""
+    lines = load_table(spark, input_dir, "action_log")
+    return action_source.parse_action_lines(lines).stored(new_work_dir(spark, "action-log"))
 
 
 def run_load_action_table(spark, input_dir):

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shoplens.functions import int_mean
 from shoplens.operators.ordering import take_ordered, with_row_index
 from shoplens.operators.windows import top_n_per_group
-from shoplens.sources.ad_clicks import click_day, read_ad_clicks
+from shoplens.session import new_work_dir
+from shoplens.sources.ad_clicks import click_day, parse_delivered, read_ad_clicks
 from shoplens.sources.tables import load_table
 
 
@@ -78,7 +79,9 @@ def earliest_clicks(valid: DataFrame, n: int = 10) -> DataFrame:
 
 
 def run_read_ad_clicks(spark: SparkSession, input_dir: str) -> DataFrame:
-    return clicks(spark, input_dir)
+    """Valid clicks; all records are stored, bad ones with partition, offset and text."""
+    records = load_table(spark, input_dir, "ad_click_stream")
+    return parse_delivered(records).stored(new_work_dir(spark, "ad-clicks"))
 
 
 def run_top_ads_per_area(spark: SparkSession, input_dir: str) -> DataFrame:

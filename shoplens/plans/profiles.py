@@ -10,8 +10,9 @@ from pyspark.sql.functions import arrow_udf
 
 from shoplens.functions import int_mean
 from shoplens.schemas import PROFILE_SCHEMA
+from shoplens.session import new_work_dir
 from shoplens.sources.ad_clicks import read_ad_clicks
-from shoplens.sources.profiles import profile_tags, read_user_json
+from shoplens.sources.profiles import parse_profile_lines, profile_tags, read_user_json
 from shoplens.sources.tables import load_table
 
 PREFIX_NAME_DDL = ("CREATE OR REPLACE TEMPORARY FUNCTION prefixName(name STRING) RETURNS STRING "
@@ -75,7 +76,8 @@ def clicks_with_profiles(clicks: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def run_read_user_json(spark, input_dir):
-    return _profiles(spark, input_dir)
+    """Good profiles; all lines are stored, malformed ones with their text."""
+    return parse_profile_lines(load_table(spark, input_dir, "user_json")).stored(new_work_dir(spark, "profiles"))
 
 
 def run_average_age(spark, input_dir):

@@ -1,7 +1,7 @@
 """DuckDB reference SQL for the batch analyses, one ``sql/<name>.sql`` file per analysis.
 
 A file may include another analysis's query as a subquery with ``{read_ad_clicks}``,
-``{read_actions}`` or ``{read_user_json}``. The SQL runs over views named like the input
+``{read_actions}``, ``{read_access_log}`` or ``{read_user_json}``. The SQL runs over views named like the input
 tables and states what each analysis returns, as an independent check of the Spark plans.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_INCLUDES = ("read_ad_clicks", "read_actions", "read_user_json")
+_INCLUDES = ("read_ad_clicks", "read_actions", "read_access_log", "read_user_json")
 
 
 def _raw(name: str) -> str:

@@ -13,7 +13,8 @@ RECORD_COLUMNS = ("partition", "offset", "arrival_time", "value")
 
 # A valid value: five non-empty fields split by single spaces, ts, userid and adid made of
 # digits; trailing spaces (trailing empty pieces) are allowed.
-YEAR_10000_MS = 253_402_300_800_000
+# The last millisecond that a timestamp can hold.
+LAST_MS = 9_223_372_036_854_775
 VALID_VALUE = r"\A[0-9]+ [^ ]+ [^ ]+ [0-9]+ [0-9]+ *\z"
 
 
@@ -21,8 +22,7 @@ def parse_click_records(records: DataFrame) -> Parsed:
     """Tag each topic record as a valid click or a bad record.
 
     A valid value splits on single spaces (trailing empty pieces dropped) into exactly five
-    non-empty fields, with ts, userid and adid decimal digits and ts before the year 10000 (a time
-    in micro- or nanoseconds is bad).
+    non-empty fields, with ts, userid and adid decimal digits and ts a time that a timestamp can hold.
     One regular expression checks the shape; the value is then split once. Bad records keep
     partition, offset, arrival time and value. No de-duplication here.
     """
@@ -31,7 +31,7 @@ def parse_click_records(records: DataFrame) -> Parsed:
                             F.split(F.col("value"), " ", -1).alias("_f"))
     f = [F.get(F.col("_f"), i) for i in range(5)]
     ts_ms = f[0].try_cast("bigint")
-    ts_ms = F.when(ts_ms < YEAR_10000_MS, ts_ms)
+    ts_ms = F.when(ts_ms <= LAST_MS, ts_ms)
     ok = F.coalesce(F.col("_shape") & ts_ms.isNotNull(), F.lit(False))
     tagged = staged.select(
         ok.alias(OK),
@@ -43,13 +43,18 @@ def parse_click_records(records: DataFrame) -> Parsed:
     return Parsed(tagged, tuple(AD_CLICK_NAMES), RECORD_COLUMNS)
 
 
-def read_ad_clicks(records: DataFrame) -> DataFrame:
-    """Valid clicks of a batch of topic records, a redelivered record counted once.
+def parse_delivered(records: DataFrame) -> Parsed:
+    """Parse a batch of topic records, a redelivered record counted once.
 
     Copies of a record are equal in all columns, so they are removed before parsing, by a hash
     aggregation without sorting.
     """
-    return parse_click_records(records.select(*RECORD_COLUMNS).distinct()).good
+    return parse_click_records(records.select(*RECORD_COLUMNS).distinct())
+
+
+def read_ad_clicks(records: DataFrame) -> DataFrame:
+    """Valid clicks of a batch of topic records (see :func:`parse_delivered`)."""
+    return parse_delivered(records).good
 
 
 def dedupe_stream(records: DataFrame) -> DataFrame:

@@ -29,6 +29,8 @@ def parse_profile_lines(lines: DataFrame, line_col: str = "line") -> Parsed:
     they are JSON integers (a quoted number, a fraction or null give NULL; no range check),
     ``username`` only when it is a JSON string. ``tags`` keeps its raw JSON value.
     """
+    # An object may repeat a key; its last value counts.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     src = lines.where(F.col(line_col) != "")
     # As the first of two list elements, a line can't hide text after its object.
     pair = F.try_parse_json(F.concat(F.lit("["), F.col(line_col), F.lit(f',"{END_MARK}"]')))

@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoplens.session import path_exists
 from shoplens.sources.ad_clicks import RECORD_COLUMNS, click_day, dedupe_stream, parse_click_records
 from shoplens.sources.parsed import OK
-from shoplens.streaming.batch_tables import BatchTable, path_exists, sum_by_key
+from shoplens.streaming.batch_tables import BatchTable, sum_by_key
 from shoplens.streaming.offset_ranges import SeenOffsets
 from shoplens.streaming.versioned_table import KeyedTable
 
@@ -188,7 +189,9 @@ def start_blacklist(records: DataFrame, state_path: str, checkpoint: str,
         counts = arrival_counts(batch, slot_seconds).persist()
         tables.counts.write(counts, batch_id)
         touched = counts.select(*ARRIVAL_KEYS).distinct()
-        totals = tables.counts.read(spark, ARRIVAL_COUNTS).join(touched, ARRIVAL_KEYS, "left_semi").groupBy(
+        days = [{"dt": r[0]} for r in touched.select("dt").distinct().collect()]
+        stored = tables.counts.read_partitions(spark, days, ARRIVAL_COUNTS, upto=batch_id)
+        totals = stored.join(touched, ARRIVAL_KEYS, "left_semi").groupBy(
             *ARRIVAL_KEYS).agg(F.sum("count").alias("total"))
         tables.bans.write(totals.where(F.col("total") >= threshold).select("userid").distinct(), batch_id)
         counts.unpersist()
@@ -218,8 +221,9 @@ def start_windowed_ad_counts(records: DataFrame, table_path: str, checkpoint: st
     table = BatchTable(table_path)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        w = F.window("event_time", length, slide) if slide else F.window("event_time", length)
-        counts = batch.groupBy(w.alias("w"), "adid").agg(F.count("*").alias("clicks"))
+        # Clicks are counted per slide first, so that counts and not clicks are copied into each window.
+        counts = batch.groupBy(F.window("event_time", slide or length).start.alias("slot"), "adid").agg(F.count("*").alias("clicks"))
+        counts = counts.groupBy(F.window("slot", length, slide).alias("w"), "adid").agg(F.sum("clicks").alias("clicks"))
         table.write(counts.select(F.col("w.start").alias("window_start"),
                                   F.col("w.end").alias("window_end"), "adid", "clicks"), batch_id)
 
@@ -268,9 +272,9 @@ def start_running_ad_count(records: DataFrame, table_path: str, checkpoint: str,
 
 def read_running_ad_count(spark: SparkSession, table_path: str) -> DataFrame:
     """Totals as written by the latest batch."""
-    rows = BatchTable(table_path).read(spark, "adid string, total bigint")
-    last = rows.agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(F.broadcast(last), "batch_id").select("adid", "total")
+    table = BatchTable(table_path)
+    last = table.last_committed(spark)
+    return table.read_batch(spark, -1 if last is None else last, "adid string, total bigint")
 
 
 # Click trend: the last minute of clicks in 10-second buckets, every 10 seconds.
@@ -286,9 +290,11 @@ def trend_counts(clicks: DataFrame, length: str = "60 seconds", slide: str = "10
     buckets the click's own time, so a late click shows under its old bucket."""
     bucket = F.timestamp_millis(F.floor(F.col("ts_ms") / (bucket_seconds * 1000)).cast("bigint")
                                 * (bucket_seconds * 1000))
-    w = F.window("arrival_time", length, slide)
-    return clicks.groupBy(w.alias("w"), bucket.alias("bucket_time")).agg(
-        F.count("*").alias("clicks")).select(
+    # Clicks are counted per slide first, so that counts and not clicks are copied into each window.
+    slots = clicks.groupBy(F.window("arrival_time", slide).start.alias("slot"), bucket.alias("bucket_time")).agg(
+        F.count("*").alias("clicks"))
+    return slots.groupBy(F.window("slot", length, slide).alias("w"), "bucket_time").agg(
+        F.sum("clicks").alias("clicks")).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
         "bucket_time", "clicks")
 
@@ -339,8 +345,8 @@ def start_click_trend(records: DataFrame, table_path: str, snapshot_path: str,
         latest_us = max(candidates)
         marks.write(spark.createDataFrame([(latest_us,)], "latest_us bigint"), batch_id)
         end_us = (latest_us // slide_us + 1) * slide_us
-        rows = table.read_partition(
-            spark, {"window_hour": str(end_us // 3_600_000_000)},
+        rows = table.read_partitions(
+            spark, [{"window_hour": str(end_us // 3_600_000_000)}],
             "window_start timestamp, window_end timestamp, bucket_time timestamp, clicks bigint, "
             "window_hour bigint", upto=batch_id)
         current = sum_by_key(rows.where(F.col("window_end") == F.timestamp_micros(F.lit(end_us))),

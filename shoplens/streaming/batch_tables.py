@@ -14,18 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def file_system(spark: SparkSession, path: str):
-    """The file system of ``path``, and the path in its terms."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on whatever file system Hadoop resolves for it."""
-    fs, p = file_system(spark, path)
-    return fs.exists(p)
+from shoplens.session import file_system, path_exists
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
@@ -67,8 +56,9 @@ class BatchTable:
             return
         rows = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         if self.partition_by:
-            # One file per partition value and batch, rather than one per task and value.
-            rows = rows.repartition(*self.partition_by)
+            # Few files per partition value and batch, rather than one per task and value; a value with
+            # most of the rows is split.
+            rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write
         if self._has_files(spark, batch_id):
             # A partial earlier attempt of this batch: replace only its own partitions.
@@ -103,20 +93,18 @@ class BatchTable:
             rows = rows.where(F.col("batch_id") < before)
         return rows
 
-
-    def read_partition(self, spark: SparkSession, values: dict[str, str], schema: str,
-                       before: int | None = None, upto: int | None = None) -> DataFrame:
-        """Committed rows of one partition (``values`` gives every partition column, in
-        order). Only that partition's folder is listed, so the cost does not grow with the
-        table's history. A writer that has just committed batch ``upto`` passes it, which
-        spares listing the commit markers."""
-        sub = "/".join(f"{c}={values[c]}" for c in self.partition_by)
-        path = f"{self.data_path}/{sub}"
+    def read_partitions(self, spark: SparkSession, partitions: Sequence[dict[str, str]], schema: str,
+                        before: int | None = None, upto: int | None = None) -> DataFrame:
+        """Committed rows of some partitions (each gives every partition column's value, in order).
+        Only their folders are listed, so the cost does not grow with the table's history. A writer
+        that has just committed batch ``upto`` passes it, which spares listing the commit markers."""
+        paths = ["/".join([self.data_path, *(f"{c}={values[c]}" for c in self.partition_by)]) for values in partitions]
         last = upto if upto is not None else self.last_committed(spark)
-        if last is None or not path_exists(spark, path):
+        paths = [path for path in paths if last is not None and path_exists(spark, path)]
+        if not paths:
             return spark.createDataFrame([], schema + ", batch_id bigint")
         rows = (spark.read.schema(schema + ", batch_id bigint").option("basePath", self.data_path)
-                .parquet(path).where(F.col("batch_id") <= last))
+                .parquet(*paths).where(F.col("batch_id") <= last))
         if before is not None:
             rows = rows.where(F.col("batch_id") < before)
         return rows

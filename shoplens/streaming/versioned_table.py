@@ -20,7 +20,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.streaming.batch_tables import file_system
+from shoplens.session import file_system
 
 # Versions whose parts stay readable.
 KEPT_VERSIONS = 3

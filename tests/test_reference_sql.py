@@ -3,13 +3,13 @@
 import pytest
 
 from oracle import data_dir, duck, rows_of_duck, rows_of_spark
-from shoplens.plans import access, actions, ads, categories, pages, profiles, regional_products
-from shoplens.plans import storage, text_files, words
+from shoplens.plans import access, actions, ads, attribution, baskets, categories, customers, keywords
+from shoplens.plans import landing, pages, profiles, regional_products, storage, text_files, visits, words
 from shoplens.plans.reference_sql import reference_names, reference_sql
 
 JOBS = {}
-for module in (access, actions, ads, categories, pages, profiles, regional_products, storage,
-               text_files, words):
+for module in (access, actions, ads, attribution, baskets, categories, customers, keywords, landing, pages, profiles,
+               regional_products, storage, text_files, visits, words):
     for attr in dir(module):
         if attr.startswith("run_"):
             JOBS[attr[4:]] = getattr(module, attr)

@@ -7,20 +7,20 @@ from shoplens.sources.profiles import parse_profile_lines
 
 
 def test_click_times_beyond_timestamps_are_bad(spark):
-    # Made-up records: milliseconds, then microseconds and nanoseconds.
+    # Made-up records: milliseconds, two far beyond the year 9999, the first time that is too late, and later ones.
     rows = [(0, i, None, f"{ts} North C1 1 1") for i, ts in enumerate(
-        (1772409600000, 1772409600000000, 1772409600000000000, 99999999999999999999))]
+        (1772409600000, 1772409600000000, 9223372036854775, 9223372036854776, 1772409600000000000, 99999999999999999999))]
     parsed = parse_click_records(spark.createDataFrame(
         rows, "partition int, offset long, arrival_time timestamp, value string"))
-    assert [r["offset"] for r in parsed.good.collect()] == [0]
+    assert [r["offset"] for r in parsed.good.select("offset").collect()] == [0, 1, 2]
     assert parsed.bad.count() == 3
 
 
 def test_profile_lines_hold_one_object(spark):
     lines = ['{"user_id":1}', ' {"user_id":2} ', '{"user_id":3} trailing', '{"user_id":4}{"user_id":5}',
-             '{"user_id":6},{"user_id":7}', '{"user_id":8', '[{"user_id":9}]', "7"]
+             '{"user_id":6},{"user_id":7}', '{"user_id":8', '[{"user_id":9}]', "7", '{"user_id":0,"user_id":10}']
     good = parse_profile_lines(spark.createDataFrame([(x,) for x in lines], "line string")).good
-    assert sorted(r["user_id"] for r in good.collect()) == [1, 2]
+    assert sorted(r["user_id"] for r in good.collect()) == [1, 2, 10]
 
 
 def test_order_pieces_must_be_plain_integers(spark):
