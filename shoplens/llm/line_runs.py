@@ -9,7 +9,8 @@ All words of later copies are deleted, so longer repeated passages go from their
    windows mostly share theirs, so seeds are few.
 2. Windows whose seed stands at one place only can't be repeated. The others are named by prefix
    doubling: the name of 2n words follows from the names of the n words there and the n after them.
-3. Of each name, all places but the first, and those that overlap it, are later copies.
+3. Of each name only the first place is looked up. All other places of named windows are later copies,
+   but for those that overlap the first.
 
 Defined results: a NULL text stays NULL and an empty one empty; words are separated by ASCII white
 space; where a copy is deleted, the line break at one of its ends stays; rows equal in id and text are
@@ -60,42 +61,71 @@ def _small_side(rows: DataFrame, parts: str) -> DataFrame:
     return F.broadcast(rows) if (rows.agg(F.sum(F.size(parts))).first()[0] or 0) <= BROADCAST_PARTS else rows
 
 
-def _windows(docs: DataFrame, min_words: int) -> DataFrame:
-    """Windows that may be repeated: ``id`` and ``key`` of the document, ``start`` and ``name``."""
+def _shared_runs(docs: DataFrame, min_words: int) -> DataFrame:
+    """Per document ``key`` the ``runs`` of starts whose windows may be repeated."""
     seeds = _seeds(docs, min_words)
     shared = seeds.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed")
-    runs = seeds.join(shared, "seed").groupBy("key").agg(F.collect_set(F.struct("low", "high")).alias("runs"))
-    step = docs.join(_small_side(runs, "runs"), "key").select("id", "key", "runs", F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("h0"))
+    # Starts of windows that follow each other make one run: its ends are those without a neighbour.
+    ends = seeds.join(shared, "seed").groupBy("key").agg(F.collect_set("low").alias("lows"), F.collect_set("high").alias("highs"))
+    return ends.select("key", F.expr("""zip_with(
+        array_sort(array_except(lows, transform(highs, x -> x + 1))),
+        array_sort(array_except(highs, transform(lows, x -> x - 1))), (a, b) -> struct(a as low, b as high))""").alias("runs"))
+
+
+def _windows(docs: DataFrame, runs: DataFrame, min_words: int) -> DataFrame:
+    """Windows in ``runs``: ``id`` and ``key`` of the document, ``name`` and ``mark``.
+
+    The mark is the window's start. Where the same words start up to a window's length before, in the
+    same document, the window overlaps its own copy: it gets a name of its own, and the distance
+    stands in the upper half of its mark.
+    """
+    hashed = F.transform(words(F.col("text")), lambda w: F.xxhash64(w))
+    step = computed_once(docs.join(runs, "key"), ["id", "key", "runs"], [hashed.alias("h")])
+    step = step.select("id", "key", F.expr("flatten(transform(runs, r -> sequence(r.low, r.high)))").alias("starts"), F.expr(
+        f"transform(runs, r -> slice(h, r.low + 1, r.high - r.low + {min_words}))").alias("h0"))
     levels = range(min_words.bit_length())
     for k in levels[1:]:
         step = step.withColumn(f"h{k}", F.expr(
-            f"transform(h{k - 1}, (h, i) -> xxhash64(h, get(h{k - 1}, i + {1 << (k - 1)})))"))
+            f"transform(h{k - 1}, a -> transform(a, (h, i) -> xxhash64(h, get(a, i + {1 << (k - 1)}))))"))
     parts, at = [], 0
     for k in reversed(levels):
         if min_words >> k & 1:
-            parts.append(f"get(h{k}, s + {at})")
+            parts.append(f"get(get(h{k}, r), i + {at})")
             at += 1 << k
-    return step.select("id", "key", F.explode(F.expr(f"""flatten(transform(runs, r -> transform(
-        sequence(r.low, r.high), s -> struct(s as start, xxhash64({", ".join(parts)}) as name))))""")).alias("w")
-    ).select("id", "key", "w.start", "w.name")
+    names = F.expr(f"""flatten(transform(h0, (a, r) -> transform(
+        slice(a, 1, size(a) - {min_words - 1}), (h, i) -> xxhash64({", ".join(parts)}))))""")
+    step = computed_once(step, ["id", "key", "starts"], [names.alias("names")])
+    before = f"array_position(slice(names, greatest(i - {min_words - 2}, 1), least(i, {min_words - 1})), x)"
+    marked = F.expr(f"""if(size(array_distinct(names)) = size(names),
+        zip_with(names, starts, (x, s) -> struct(x as name, bigint(s) as mark)),
+        filter(transform(names, (x, i) -> transform(array({before}), p -> if(p = 0,
+            struct(x as name, bigint(get(starts, i)) as mark),
+            struct(xxhash64(x, key, i) as name, get(starts, i) + shiftleft(bigint(
+                get(starts, i) - get(starts, int(greatest(i - {min_words - 2}, 1) + p - 2))), 32) as mark)))[0]),
+            w -> shiftright(w.mark, 32) < {min_words}))""")
+    return step.select("id", "key", F.inline(marked))
 
 
 def repeated_words(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
-    """Words to delete, per document ``key``: ``gone``, a map from each 64 words to their bits."""
+    """Words to delete, per document ``key``: ``gone``, ranges from ``low`` to before ``high``, in order."""
     rows = docs.select(F.col(id_col).alias("id"), _key(id_col, text_col).alias("key"),
                        F.col(text_col).alias("text")).where("text is not null")
-    windows = _windows(rows, min_words)
-    place = F.struct("id", "key", "start")
-    groups = windows.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    apart = (F.col("key") != F.col("first.key")) | (F.col("start") >= F.col("first.start") + min_words)
-    later = windows.join(groups.where("n > 1").drop("n"), "name").where((place > F.col("first")) & apart)
-    end = f"start + {min_words - 1}"
-    blocks = later.select("key", "start", F.explode(F.expr(f"sequence(start div 64, ({end}) div 64)")).alias("block"))
-    bits = F.expr(f"""shiftleft(-1L, int(greatest(start - block * 64, 0)))
-        & shiftrightunsigned(-1L, int(63 - least({end} - block * 64, 63)))""")
-    blocks = blocks.groupBy("key", "block").agg(F.bit_or(bits).alias("bits"))
-    return blocks.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("block", "bits"))).alias("gone"))
+    runs = _small_side(_shared_runs(rows, min_words), "runs")
+    first = _windows(rows, runs, min_words).groupBy("name").agg(F.min(F.struct("id", "key", "mark")).alias("first"))
+    marks = first.groupBy("first.key").agg(F.collect_list("first.mark").alias("marks"))
+    # First windows stay, and those that overlap a first one with the same words.
+    kept = runs.join(marks, "key", "left").select(
+        "key", "runs", F.expr("transform(filter(marks, m -> m < 4294967296), m -> int(m))").alias("first"),
+        F.expr("filter(marks, m -> m >= 4294967296)").alias("echoes"))
+    overlapping = f"""if(size(echoes) > 0, flatten(transform(sequence(1, {min_words - 1}), d -> transform(array_intersect(
+        transform(filter(echoes, m -> shiftright(m, 32) = d), m -> int(m & 4294967295) - d), first), s -> s + d))), array())"""
+    later = computed_once(kept, ["key"], [F.expr(f"""array_except(flatten(transform(runs, r -> sequence(r.low, r.high))),
+        coalesce(concat(first, {overlapping}), array()))""").alias("later")])
+    return later.where("size(later) > 0").select("key", F.expr(f"""zip_with(
+        filter(later, (s, i) -> i = 0 or s - get(later, i - 1) > {min_words}),
+        filter(later, (s, i) -> i = size(later) - 1 or get(later, i + 1) - s > {min_words}),
+        (a, b) -> struct(a as low, b + {min_words} as high))""").alias("gone"))
 
 
 def _key(id_col: str, text_col: str):
@@ -113,17 +143,17 @@ def without_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, id_col: s
     kept = rows.join(gone, "key", "left").withColumn("n_words", F.size(words(text)).cast("long"))
     # Each word with the gap behind it; a gap before the first word is left out.
     parts = F.split(F.regexp_replace(text, f"^{GAP}+", ""), f"(?<={GAP})(?!{GAP})")
-    kept = kept.withColumn("parts", F.when(F.col("gone").isNotNull(), parts)).withColumn("bits", F.expr(
-        "transform(sequence(0L, n_words div 64), b -> coalesce(try_element_at(gone, b), 0L))"))
-    joined = F.array_join(F.expr(f"""transform(parts, (x, i) -> case
-        when i >= n_words or getbit(get(bits, i div 64), i % 64) = 0 then x
-        when i + 1 < n_words and getbit(get(bits, (i + 1) div 64), (i + 1) % 64) = 1 then ''
-        else concat('{CUT}', regexp_extract(x, '{GAP}*$', 0)) end)""".replace("\\", "\\\\")), "")
+    kept = kept.withColumn("parts", F.when(F.col("gone").isNotNull(), parts))
+    # What stands between deleted passages; a mark and the gap behind the passage take its place.
+    joined = F.array_join(F.expr(f"""transform(sequence(0, size(gone)), i -> transform(
+        array(if(i = 0, 0, get(gone, i - 1).high)), a -> concat(
+            if(i = 0, '', concat('{CUT}', regexp_extract(get(parts, a - 1), '{GAP}*$', 0))),
+            array_join(slice(parts, a + 1, coalesce(get(gone, i).low, size(parts)) - a), '')))[0])""".replace("\\", "\\\\")), "")
     before = f"(?<!{GAP})"
     for pattern, left in ((f"^{CUT}{GAP}*+|{before}{GAP}*+{CUT}{GAP}*+$", ""),
                           (rf"{before}((?=[^\n\S]*+\n){GAP}*+){CUT}{GAP}*+", "$1"), (f"{before}{GAP}*+{CUT}", "")):
         joined = F.regexp_replace(joined, pattern, left)
-    removed = F.expr("aggregate(map_values(gone), 0L, (n, x) -> n + bit_count(x))")
+    removed = F.expr("aggregate(gone, 0L, (n, r) -> n + r.high - r.low)")
     return computed_once(kept, ["row", "n_words"], [
         F.when(F.col("gone").isNull(), text).otherwise(joined).alias("text"), F.coalesce(removed, F.lit(0)).alias("n_removed")])
 
