@@ -103,7 +103,7 @@ def _windows(docs: DataFrame, runs: DataFrame, min_words: int) -> DataFrame:
             struct(xxhash64(x, key, i) as name, get(starts, i) + shiftleft(bigint(
                 get(starts, i) - get(starts, int(greatest(i - {min_words - 2}, 1) + p - 2))), 32) as mark)))[0]),
             w -> shiftright(w.mark, 32) < {min_words}))""")
-    return step.select("id", "key", F.inline(marked))
+    return computed_once(step, ["id", "key"], [marked.alias("marked")]).select("id", "key", F.inline("marked"))
 
 
 def repeated_words(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id",
