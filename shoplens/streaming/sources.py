@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 from shoplens.schemas import TOPIC_RECORD_SCHEMA
+from shoplens.session import new_work_dir
 
 
 def kafka_records(spark: SparkSession, bootstrap_servers: str, topic: str,
@@ -61,61 +62,65 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
             .load().select(F.col("value").alias("line")))
 
 
-class _Range(InputPartition):
-    def __init__(self, partition: int, start: int, end: int):
-        self.partition, self.start, self.end = partition, start, end
+class _Slice(InputPartition):
+    def __init__(self, file: str, partition: int, start: int, end: int):
+        self.file, self.partition, self.start, self.end = file, partition, start, end
 
 
 class TopicTableReader(DataSourceStreamReader):
-    """Serves a stored topic table in (partition, offset) order.
+    """Serves an ordered topic table in (partition, offset) order.
 
     The offset is a map from topic partition to the next offset to serve. Each micro-batch
-    takes all that is stored and not yet served, split into one input partition per topic
-    partition and offset slice, which executors read in parallel with Arrow. A restarted query
+    takes all that is stored and not yet served, split into one input partition per file and topic
+    partition, which executors read in parallel with Arrow. So the input partitions grow with the
+    records, however far apart their offsets are, and no file is read twice. A restarted query
     asks again for exactly the ranges it had not committed. There is no limit per batch: Spark
     doesn't tell a Python source where a restarted query stands, which a limit would count from.
     """
 
     def __init__(self, options: dict):
         self.path = options["path"]
-        self.bounds = {int(k): (int(v[0]), int(v[1])) for k, v in json.loads(options["bounds"]).items()}
-        self.slice = int(options.get("offsetsPerPartition", "100000"))
+        self.slices = json.loads(options["slices"])
 
     def initialOffset(self) -> dict:
-        return {str(p): lo for p, (lo, _) in self.bounds.items()}
+        first: dict[str, int] = {}
+        for _, p, lo, _ in self.slices:
+            first[str(p)] = min(lo, first.get(str(p), lo))
+        return first
 
     def latestOffset(self) -> dict:
-        return {str(p): hi + 1 for p, (_, hi) in self.bounds.items()}
+        end: dict[str, int] = {}
+        for _, p, _, hi in self.slices:
+            end[str(p)] = max(hi + 1, end.get(str(p), hi + 1))
+        return end
 
     def partitions(self, start: dict, end: dict):
         parts = []
-        for p, hi in end.items():
-            lo = start.get(p, self.bounds[int(p)][0])
-            for s in range(lo, hi, self.slice):
-                parts.append(_Range(int(p), s, min(hi, s + self.slice)))
+        for file, p, lo, hi in self.slices:
+            first, stop = max(lo, start.get(str(p), lo)), min(hi + 1, end.get(str(p), lo))
+            if first < stop:
+                parts.append(_Slice(file, p, first, stop))
         return parts
 
-    def read(self, partition: _Range):
+    def read(self, partition: _Slice):
         import pyarrow as pa
         import pyarrow.compute as pc
         import pyarrow.dataset as ds
 
-        table = ds.dataset(self.path, format="parquet").to_table(
-            columns=["partition", "offset", "arrival_time", "value"],
+        table = ds.dataset(f"{self.path}/{partition.file}", format="parquet").to_table(
+            columns=["partition", "offset", "arrival_us", "value"],
             filter=(pc.field("partition") == partition.partition)
             & (pc.field("offset") >= partition.start) & (pc.field("offset") < partition.end))
-        # Parquet files may hold nanoseconds; Spark takes microseconds.
-        times = table["arrival_time"].cast(pa.timestamp("us", "UTC"))
-        table = table.set_column(2, "arrival_time", times).sort_by([("offset", "ascending")])
-        yield from table.to_batches()
+        times = table["arrival_us"].cast(pa.timestamp("us", "UTC"))
+        yield from table.set_column(2, "arrival_time", times).to_batches()
 
     def commit(self, end: dict) -> None:
         pass
 
 
 class TopicTableSource(DataSource):
-    """``spark.readStream.format("topic_table")`` with options ``path`` and ``bounds``
-    (JSON map partition -> [first offset, last offset])."""
+    """``spark.readStream.format("topic_table")`` with options ``path``, a folder that
+    :func:`order_topic` wrote, and ``slices``, its result as JSON."""
 
     @classmethod
     def name(cls) -> str:
@@ -128,19 +133,31 @@ class TopicTableSource(DataSource):
         return TopicTableReader(self.options)
 
 
+def order_topic(records: DataFrame, path: str, records_per_file: int) -> list[list]:
+    """Write topic records in (partition, offset) order as files of about ``records_per_file``.
+
+    Returns file name, partition, first and last offset of each file and topic partition in it.
+    """
+    files = max(1, -(-records.count() // records_per_file))
+    (records.select("partition", "offset", F.unix_micros("arrival_time").alias("arrival_us"), "value")
+     .repartitionByRange(files, "partition", "offset").sortWithinPartitions("partition", "offset").write.parquet(path))
+    stored = records.sparkSession.read.parquet(path)
+    slices = stored.groupBy(F.col("_metadata.file_name").alias("file"), "partition").agg(
+        F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
+    return sorted(([r["file"], r["partition"], r["lo"], r["hi"]] for r in slices), key=lambda s: s[1:])
+
+
 def topic_table_stream(spark: SparkSession, path: str,
                        offsets_per_partition: int = 100_000) -> DataFrame:
     """Stream a stored topic table through :class:`TopicTableSource`.
 
-    The per-partition offset bounds come from one distributed aggregate (one row per topic
-    partition).
+    The table is first put in order, so that each input partition, of about
+    ``offsets_per_partition`` records, is read from a file of its own.
     """
     # Ship the source's code with the job, so executors need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(TopicTableSource)
-    rows = spark.read.parquet(path).groupBy("partition").agg(
-        F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
-    bounds = {str(r["partition"]): [int(r["lo"]), int(r["hi"])] for r in rows}
-    return (spark.readStream.format("topic_table").option("path", path)
-            .option("bounds", json.dumps(bounds))
-            .option("offsetsPerPartition", str(offsets_per_partition)).load())
+    ordered = new_work_dir(spark, "ordered-topic")
+    slices = order_topic(spark.read.parquet(path), ordered, offsets_per_partition)
+    return (spark.readStream.format("topic_table").option("path", ordered)
+            .option("slices", json.dumps(slices)).load())

@@ -1,6 +1,7 @@
 """Streaming jobs on small topic files built by the tests."""
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
@@ -228,3 +229,14 @@ def test_custom_source_serves_each_row_once_after_a_restart(spark, scratch):
         run()
     got = table.read(spark).select("offset", "partition", "arrival_time", "value").collect()
     assert sorted(map(tuple, got)) == sorted(stored)
+
+
+def test_custom_source_plans_by_records_and_not_by_offsets(spark, scratch):
+    # Offsets far apart, as after a topic was moved.
+    rows = [(i * 10**12 + k, 0, DAY, f"value {i}") for i in range(3) for k in range(4)]
+    slices = sources.order_topic(spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA), f"{scratch}/o", 4)
+    reader = sources.TopicTableReader({"path": f"{scratch}/o", "slices": json.dumps(slices)})
+    parts = reader.partitions(reader.initialOffset(), reader.latestOffset())
+    assert len({p.file for p in parts}) == len(parts) <= 3
+    served = [o for p in parts for batch in reader.read(p) for o in batch.column("offset").to_pylist()]
+    assert served == [r[0] for r in rows]
