@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplens.operators.joins import sized_broadcast
 from shoplens.operators.ordering import with_row_index
 from shoplens.operators.windows import top_n_per_group
 from shoplens.plans.baskets import product_pairs
@@ -52,14 +53,18 @@ def recommend_products(clicks: DataFrame, products: DataFrame, n: int = RECOMMEN
     popular = products.select("product_id").distinct().join(clicks.groupBy("product_id").agg(F.sum("clicks").alias("all")), "product_id", "left")
     popular = with_row_index(popular.select("product_id", (F.coalesce("all", F.lit(0)) / F.lit(n_users)).alias("average")),
                              [F.desc("average"), F.asc("product_id")], "place")
-    # Of the k + n most popular products, a user with k clicked ones has n left.
+    popular = sized_broadcast(popular.checkpoint())
+    # All rows of a user stay in one partition from here on: with small tables of products, only clicks move.
+    clicks = clicks.repartition("user_id")
     own = clicks.groupBy("user_id").agg(F.count("*").alias("k"), F.sum("clicks").alias("own"))
+    # Of the k + n most popular products, a user with k clicked ones has n left.
     usual = own.select("user_id", F.explode(F.sequence(F.lit(1), F.col("k") + n)).alias("place")).join(popular, "place").select(
-        "user_id", "product_id", F.lit(0.0).alias("lift"))
-    lifted = clicks.join(product_lifts(clicks, n_users), "product_id").join(own, "user_id").select(
-        "user_id", F.col("other").alias("product_id"), (F.col("lift") * F.col("clicks") / F.col("own")).alias("lift"))
-    scored = usual.unionByName(lifted).groupBy("user_id", "product_id").agg(F.sum("lift").alias("lift")).join(
-        clicks, ["user_id", "product_id"], "left_anti").join(popular, "product_id")
+        "user_id", "product_id", F.lit(0.0).alias("lift"), F.lit(False).alias("clicked"))
+    lifted = clicks.join(own, "user_id").join(sized_broadcast(product_lifts(clicks, n_users).checkpoint()), "product_id").select(
+        "user_id", F.col("other").alias("product_id"), (F.col("lift") * F.col("clicks") / F.col("own")).alias("lift"), F.lit(False).alias("clicked"))
+    known = clicks.select("user_id", "product_id", F.lit(0.0).alias("lift"), F.lit(True).alias("clicked"))
+    scored = usual.unionByName(lifted).unionByName(known).groupBy("user_id", "product_id").agg(
+        F.sum("lift").alias("lift"), F.max("clicked").alias("clicked")).where("not clicked").join(popular, "product_id")
     # Rounding keeps sums in another order from changing ranks.
     score = F.round(F.col("lift") + F.col("average"), 9)
     return top_n_per_group(scored.select("user_id", "product_id", score.alias("score")), ["user_id"],

@@ -124,3 +124,12 @@ def test_recommendations(spark):
         assert user == 999 or all(r["product_id"] % 2 == user % 2 for r in own[:5])
     quality = recommendation_quality(actions, products).first()
     assert quality["hits"] > 1.3 * quality["popular_hits"] > 0
+
+
+def test_recommending_keeps_the_rows_of_a_user_together(spark):
+    clicks = spark.createDataFrame([(u, p, 1) for u in range(4) for p in range(u + 1)], "user_id bigint, product_id bigint, clicks bigint")
+    found = recommend_products(clicks, spark.range(9).toDF("product_id"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # Scored products are many times the clicks, so they are not dealt anew.
+    assert "hashpartitioning(user_id" in plan and "L, product_id" not in "".join(x for x in plan.splitlines() if "Exchange hash" in x)
+    assert found.groupBy("user_id").count().orderBy("user_id").collect() == [(u, 8 - u) for u in range(4)]
