@@ -6,6 +6,9 @@ Every job writes into a new folder below the shared work folder and reads it bac
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,6 +60,19 @@ def cluster_by_key(df: DataFrame, buckets: int, key: str) -> DataFrame:
     return df.repartition(buckets, key)
 
 
+@contextmanager
+def open_writers(spark: SparkSession, files: int) -> Iterator[None]:
+    """Let a task write to up to ``files`` buckets at once, rather than sort its rows by bucket first,
+    which would hold a whole bucket in memory."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, files)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def run_write_pair_text(spark: SparkSession, input_dir: str) -> DataFrame:
     folder = new_work_dir(spark, "pair-text")
     files.write_text_lines(pair_lines(word_count(load_table(spark, input_dir, "text_lines"))),
@@ -97,9 +113,9 @@ def run_cluster_actions_by_user(spark: SparkSession, input_dir: str,
     aggregations on user_id need no shuffle, and scans it back."""
     folder = new_work_dir(spark, "actions-by-user")
     table = "default.actions_by_user_" + folder.rsplit("-", 1)[-1]
-    (cluster_by_key(load_table(spark, input_dir, "user_visit_action").select(*ACTION_NAMES),
-                    buckets, "user_id")
-     .write.option("path", folder).bucketBy(buckets, "user_id").saveAsTable(table))
+    rows = cluster_by_key(load_table(spark, input_dir, "user_visit_action").select(*ACTION_NAMES), buckets, "user_id")
+    with open_writers(spark, buckets):
+        rows.write.option("path", folder).bucketBy(buckets, "user_id").saveAsTable(table)
     return spark.table(table)
 
 

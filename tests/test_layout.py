@@ -36,3 +36,11 @@ def test_routes_have_their_own_folders(spark):
     folders = df.select("route", F.regexp_extract(file_of_row(), r"route=([0-9]+)/", 1).alias("dir")).distinct()
     assert all(str(r["route"]) == r["dir"] for r in folders.collect())
     assert {r["route"] for r in df.select("route").distinct().collect()} == {0, 1, 2}
+
+
+def test_buckets_are_written_without_sorting_them_in_memory(spark, scratch):
+    spark.sql(f"create table bucketed_rows (k bigint) using parquet clustered by (k) into 4 buckets location '{scratch}/b'")
+    with storage.open_writers(spark, 4):
+        plan = spark.sql("explain insert into bucketed_rows select id from range(9)").first()[0]
+    spark.sql("drop table bucketed_rows")
+    assert "Insert" in plan and "Sort" not in plan
