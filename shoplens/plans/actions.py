@@ -19,6 +19,9 @@ from shoplens.sources.ad_clicks import read_ad_clicks
 from shoplens.sources.parsed import OK
 from shoplens.sources.tables import INPUT_TABLES, load_table
 
+# Rows whose copies one task removes, about.
+ROWS_PER_TASK = 250_000
+
 
 def _actions(spark: SparkSession, input_dir: str) -> DataFrame:
     return load_table(spark, input_dir, "user_visit_action")
@@ -177,6 +180,16 @@ def zip_products(products: DataFrame) -> DataFrame:
                                                   "name_order_product_id")
 
 
+def distinct_rows(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """One copy of each row, equal in all columns.
+
+    Rows are dealt to more tasks the more there are, so the memory of a task stays the same. Copies meet
+    there: gathering them before would keep nearly all rows of an input split in memory.
+    """
+    tasks = -(-rows.count() // rows_per_task)
+    return rows.repartition(max(1, tasks), *rows.columns).distinct()
+
+
 def table_row_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Stored rows of every input table."""
     counts = [load_table(spark, input_dir, t).agg(F.count("*").alias("rows"))
@@ -299,7 +312,7 @@ def run_table_row_counts(spark, input_dir):
 
 
 def run_distinct_rows(spark, input_dir):
-    return _actions(spark, input_dir).select(*ACTION_NAMES).distinct()
+    return distinct_rows(_actions(spark, input_dir).select(*ACTION_NAMES))
 
 
 def run_sample_actions_bernoulli(spark, input_dir, fraction=0.1, seed=42):

@@ -1,7 +1,7 @@
 """Odd inputs of the parsers, and samples that don't depend on the split."""
 
 from shoplens.operators.sampling import sample_bernoulli, sample_poisson
-from shoplens.plans.actions import explode_order_products
+from shoplens.plans.actions import distinct_rows, explode_order_products
 from shoplens.sources.ad_clicks import parse_click_records
 from shoplens.sources.profiles import parse_profile_lines
 
@@ -41,3 +41,10 @@ def test_samples_are_the_same_for_any_split(spark, scratch):
         found.append([sorted(r["id"] for r in s.collect()) for s in (sample_bernoulli(df, 0.1, 3), sample_poisson(df, 2.0, 3))])
     spark.conf.set("spark.sql.files.maxPartitionBytes", size)
     assert found[0] == found[1] and 4_500 < len(found[0][0]) < 5_500 and 98_000 < len(found[0][1]) < 102_000
+
+
+def test_distinct_rows_take_more_tasks_for_more_rows(spark):
+    rows = spark.createDataFrame([(i % 50, None if i % 2 else "a") for i in range(200)] + [(1, "A"), (1, "a ")], "n long, s string")
+    found = distinct_rows(rows, rows_per_task=20)
+    assert found.rdd.getNumPartitions() == 11
+    assert sorted(map(str, found.collect())) == sorted(map(str, set(rows.collect())))
