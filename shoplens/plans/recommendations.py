@@ -7,7 +7,7 @@ nothing, so where users follow no pattern, the most popular products remain.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators.joins import sized_broadcast
@@ -20,6 +20,8 @@ from shoplens.sources.tables import load_table
 RECOMMENDED = 10
 # Neighbours kept per product, and how far beyond chance, in standard deviations, they must be.
 NEIGHBOURS, CLEARLY = 100, 3.0
+# Clicked products whose users one task scores, about. Each can bring all its neighbours.
+CLICKS_PER_TASK = 20_000
 
 
 def user_clicks(actions: DataFrame, products: DataFrame) -> DataFrame:
@@ -29,6 +31,11 @@ def user_clicks(actions: DataFrame, products: DataFrame) -> DataFrame:
         known, "product_id", "left_semi").groupBy("user_id", "product_id").agg(F.count("*").alias("clicks"))
 
 
+def by_user(clicks: DataFrame) -> DataFrame:
+    """Deal stored clicks by user, to more tasks the more there are, so that what a task scores fits in memory."""
+    return clicks.repartition(max(1, -(-clicks.count() // CLICKS_PER_TASK)), "user_id")
+
+
 def product_lifts(clicks: DataFrame, n_users: int) -> DataFrame:
     """Products that go together: ``product_id``, ``other``, and ``lift``, by how much more of the users
     of ``product_id`` clicked ``other`` than of all users."""
@@ -55,7 +62,7 @@ def recommend_products(clicks: DataFrame, products: DataFrame, n: int = RECOMMEN
                              [F.desc("average"), F.asc("product_id")], "place")
     popular = sized_broadcast(popular.checkpoint())
     # All rows of a user stay in one partition from here on: with small tables of products, only clicks move.
-    clicks = clicks.repartition("user_id")
+    clicks = by_user(clicks)
     own = clicks.groupBy("user_id").agg(F.count("*").alias("k"), F.sum("clicks").alias("own"))
     # Of the k + n most popular products, a user with k clicked ones has n left.
     usual = own.select("user_id", F.explode(F.sequence(F.lit(1), F.col("k") + n)).alias("place")).join(popular, "place").select(
@@ -71,21 +78,31 @@ def recommend_products(clicks: DataFrame, products: DataFrame, n: int = RECOMMEN
                            [F.desc("score"), F.asc("product_id")], n).select("user_id", F.col("rank").cast("int"), "product_id", "score")
 
 
+def most_clicked(clicks: DataFrame, n: int = RECOMMENDED) -> DataFrame:
+    """The ``n`` most clicked products for each user, none of which the user has clicked."""
+    popular = with_row_index(clicks.groupBy("product_id").agg(F.sum("clicks").alias("all")), [F.desc("all"), F.asc("product_id")], "place")
+    popular = sized_broadcast(popular.select("product_id", "place").checkpoint())
+    # All rows of a user stay in one partition, so that only clicks move and not the places made from them.
+    clicks = by_user(clicks.select("user_id", "product_id"))
+    usual = clicks.groupBy("user_id").agg(F.count("*").alias("k")).select(
+        "user_id", F.explode(F.sequence(F.lit(1), F.col("k") + n)).alias("place")).join(popular, "place")
+    left = usual.select("user_id", "product_id", "place").unionByName(
+        clicks.withColumn("place", F.lit(None).cast("long"))).groupBy("user_id", "product_id").agg(
+        F.min("place").alias("place"), F.count_if(F.col("place").isNull()).alias("clicked")).where("clicked = 0")
+    return top_n_per_group(left, ["user_id"], [F.asc("place")], n).select("user_id", "product_id")
+
+
 def recommendation_quality(actions: DataFrame, products: DataFrame, n: int = RECOMMENDED) -> DataFrame:
     """Learn without the latest date and count which recommended products were clicked on it.
 
     One row: ``hits``, and ``popular_hits`` of giving each user the most clicked products instead.
     """
+    ensure_checkpoint_dir(actions.sparkSession)
     latest = actions.agg(F.max("date")).first()[0]
-    before = user_clicks(actions.where(F.col("date") < latest), products)
-    after = user_clicks(actions.where(F.col("date") == latest), products).select("user_id", "product_id")
-    popular = with_row_index(before.groupBy("product_id").agg(F.sum("clicks").alias("clicks")), [F.desc("clicks"), F.asc("product_id")], "place")
-    k = before.groupBy("user_id").agg(F.count("*").alias("k"))
-    usual = k.select("user_id", F.explode(F.sequence(F.lit(1), F.col("k") + n)).alias("place")).join(popular, "place").join(
-        before.select("user_id", "product_id"), ["user_id", "product_id"], "left_anti")
-    first = usual.withColumn("n", F.row_number().over(Window.partitionBy("user_id").orderBy("place"))).where(F.col("n") <= n)
+    before = user_clicks(actions.where(F.col("date") < latest), products).checkpoint()
+    after = user_clicks(actions.where(F.col("date") == latest), products).select("user_id", "product_id").checkpoint()
     hits = lambda chosen, name: chosen.join(after, ["user_id", "product_id"]).agg(F.count("*").alias(name)).first()[0]
-    counts = hits(recommend_products(before, products, n), "hits"), hits(first, "popular_hits")
+    counts = hits(recommend_products(before, products, n), "hits"), hits(most_clicked(before, n), "popular_hits")
     return actions.sparkSession.createDataFrame([counts], "hits bigint, popular_hits bigint")
 
 

@@ -6,7 +6,7 @@ from shoplens.plans.attribution import last_clicks
 from shoplens.plans.baskets import product_pairs, products_bought_together
 from shoplens.plans.customers import unpaid_orders, user_retention
 from shoplens.plans.keywords import keyword_conversion, search_products
-from shoplens.plans.recommendations import recommend_products, recommendation_quality, user_clicks
+from shoplens.plans.recommendations import most_clicked, recommend_products, recommendation_quality, user_clicks
 from shoplens.plans.visits import access_visits
 
 HOUR = 3_600_000
@@ -133,3 +133,12 @@ def test_recommending_keeps_the_rows_of_a_user_together(spark):
     # Scored products are many times the clicks, so they are not dealt anew.
     assert "hashpartitioning(user_id" in plan and "L, product_id" not in "".join(x for x in plan.splitlines() if "Exchange hash" in x)
     assert found.groupBy("user_id").count().orderBy("user_id").collect() == [(u, 8 - u) for u in range(4)]
+
+
+def test_most_clicked_products_move_only_clicks(spark):
+    clicks = spark.createDataFrame([(u, p, 9 - p) for u in range(4) for p in range(u, 6)], "user_id bigint, product_id bigint, clicks bigint")
+    found = most_clicked(clicks, 2)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(user_id" in plan and "L, product_id" not in "".join(x for x in plan.splitlines() if "Exchange hash" in x)
+    # By all clicks, product 3 comes first, then 2, 4, 1, 5 and 0.
+    assert sorted(map(tuple, found.collect())) == [(1, 0), (2, 0), (2, 1), (3, 1), (3, 2)]
