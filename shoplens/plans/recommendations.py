@@ -33,7 +33,8 @@ def user_clicks(actions: DataFrame, products: DataFrame) -> DataFrame:
 
 def by_user(clicks: DataFrame) -> DataFrame:
     """Deal stored clicks by user, to more tasks the more there are, so that what a task scores fits in memory."""
-    return clicks.repartition(max(1, -(-clicks.count() // CLICKS_PER_TASK)), "user_id")
+    usual = int(clicks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return clicks.repartition(max(usual, -(-clicks.count() // CLICKS_PER_TASK)), "user_id")
 
 
 def product_lifts(clicks: DataFrame, n_users: int) -> DataFrame:
