@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from shoplens.streaming.versioned_table import KeyedTable
 
 RANGES = "partition int, first_offset bigint, last_offset bigint, redelivered bigint"
-# Offsets are dealt to tasks by blocks of so many.
-BLOCK = 1 << 20
+# Offsets are dealt to tasks by blocks of so many: few enough that a long batch is spread over all tasks.
+BLOCK = 1 << 17
 
 
 def merge_ranges(ranges: DataFrame) -> DataFrame:

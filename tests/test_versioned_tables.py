@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoplens.schemas import TOPIC_RECORD_SCHEMA
 from shoplens.streaming import ad_jobs, billing, click_store, sources
-from shoplens.streaming.offset_ranges import SeenOffsets
+from shoplens.streaming.offset_ranges import RANGES, SeenOffsets, mark_seen
 from shoplens.streaming.versioned_table import KeyedTable, MergedBatches
 
 DAY = dt.datetime(2026, 3, 2)
@@ -137,3 +137,10 @@ def test_click_store_merges_while_it_grows(spark, scratch):
     ad_jobs.run_to_end(click_store.start_click_store(stream, f"{scratch}/t", f"{scratch}/c", merge_at=2))
     got = click_store.clicks_by_day(click_store.read_clicks(spark, f"{scratch}/t")).collect()
     assert [tuple(r) for r in got] == [("2026-03-02", 50, 10)]
+
+
+def test_a_long_batch_of_one_partition_is_dealt_to_several_tasks(spark):
+    records = spark.range(600_000).selectExpr("0 as partition", "id as offset")
+    marked = mark_seen(records, spark.createDataFrame([], RANGES))
+    tasks = [r["count"] for r in marked.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 600_000 and max(tasks) <= 400_000
