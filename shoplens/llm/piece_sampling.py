@@ -40,8 +40,10 @@ MODEL = "piece_bpe_32k.model"
 SAMPLES = 2
 # The weight of the piece of rank r is (r + 10) ** -SHARPNESS, about as word frequencies fall.
 SHARPNESS = 1.0
-# Characters of text whose words share one set of lattices, which bounds a worker's memory.
-BATCH_CHARACTERS = 500_000
+# Characters of text whose words share one set of lattices, and of text that is drawn for at once. Both
+# bound a worker's memory; the more texts share lattices, the fewer words are weighed again.
+BATCH_CHARACTERS = 1_500_000
+DRAWN_CHARACTERS = 500_000
 # What is left beside some segmentations is the rest to 1; below this, it is added up part by part, as
 # the difference would be too rough.
 SMALL = 1e-9
@@ -49,6 +51,8 @@ SMALL = 1e-9
 UNITS = 2.0 ** 36
 # Stands between words; beyond all characters, which take 21 bits.
 BORDER, CHARACTER_BITS = 0x1FFFFF, 21
+# Slots for the steps from one beginning of a piece to the next, many more than there are steps.
+SLOT_BITS = 20
 SPACE = "▁"
 # Words with their leading blanks, marks, and line breaks each have a lattice of their own, unless a
 # piece joins them.
@@ -256,8 +260,17 @@ class PieceModel:
                 begun.setdefault(text[:n], len(begun))
         steps = sorted((begun[t[:-1]] << CHARACTER_BITS | ord(t[-1]), n) for t, n in begun.items() if t)
         self.step_keys, self.step_to = np.array(steps, np.int64).T.copy()
+        # The step of a key stands in its slot; only keys of crowded slots have to be searched for.
+        slots = self._slots(self.step_keys)
+        self.slot_step = np.zeros(1 << SLOT_BITS, np.int32)
+        self.slot_step[slots] = np.arange(len(slots))
+        self.crowded = np.bincount(slots, minlength=1 << SLOT_BITS) > 1
         self.piece_at = np.array([self.pieces.get(t, -1) for t in begun])
 
+    @staticmethod
+    def _slots(keys: np.ndarray) -> np.ndarray:
+        return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
     def edges(self, characters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All pieces in a row of characters as start, end and id. A character without a piece has
         -1 - its code for an id."""
@@ -266,7 +279,10 @@ class PieceModel:
         found = []
         while len(at):
             keys = begun << CHARACTER_BITS | characters[at + size]
-            step = np.minimum(np.searchsorted(self.step_keys, keys), len(self.step_keys) - 1)
+            slots = self._slots(keys)
+            step = self.slot_step[slots]
+            searched = np.flatnonzero(self.crowded[slots])
+            step[searched] = np.minimum(np.searchsorted(self.step_keys, keys[searched]), len(self.step_keys) - 1)
             goes_on = self.step_keys[step] == keys
             at, begun, size = at[goes_on], self.step_to[step[goes_on]], size + 1
             piece = self.piece_at[begun]
@@ -293,14 +309,20 @@ class PieceModel:
     def sample_all(self, texts: Sequence[str], k: int, seeds: Sequence[int]) -> list[list[Sample]]:
         """Up to k distinct segmentations of each text."""
         numbers: defaultdict[str, int] = defaultdict(count().__next__)
-        split = [np.array([*map(numbers.__getitem__, self.words.findall(self.processor.normalize(t)))], np.int64)
+        split = [np.array([*map(numbers.__getitem__, self.words.findall(self.processor.normalize(t)))], np.int32)
                  for t in texts]
         lattices = WordLattices(list(numbers), self)
-        found: list[list[tuple[np.ndarray, float, float]]] = [[] for _ in texts]
+        return [samples for part in _batches(pd.Series(texts), DRAWN_CHARACTERS)
+                for samples in self._sample_part(lattices, split[part], k, seeds[part])]
+
+    def _sample_part(self, lattices: WordLattices, split: Sequence[np.ndarray], k: int,
+                     seeds: Sequence[int]) -> list[list[Sample]]:
+        """Like ``sample_all``, for texts given as numbers of words in the lattices."""
+        found: list[list[tuple[np.ndarray, float, float]]] = [[] for _ in split]
         # All searches advance together, so that each step draws for all texts at once.
         searches = [self._search(lattices, words, k, seed, samples)
                     for words, seed, samples in zip(split, seeds, found, strict=True)]
-        answers = [None] * len(texts)
+        answers = [None] * len(split)
         while asked := [(search, request) for search, answer in zip(searches, answers, strict=True)
                         if (request := _answered(search, answer))]:
             searches = [search for search, _ in asked]
@@ -407,9 +429,9 @@ def _shared_model(spark: SparkSession, model_path: str) -> Callable[[], PieceMod
     return model
 
 
-def _batches(texts: pd.Series) -> Iterator[slice]:
-    """Cut the rows into runs of about ``BATCH_CHARACTERS``, or one longer text."""
-    batch = (texts.str.len().cumsum() // BATCH_CHARACTERS).to_numpy()
+def _batches(texts: pd.Series, characters: int) -> Iterator[slice]:
+    """Cut the rows into runs of about so many characters, or one longer text."""
+    batch = (texts.str.len().cumsum() // characters).to_numpy()
     cuts = [0, *(np.flatnonzero(np.diff(batch)) + 1).tolist(), len(texts)]
     return (slice(a, b) for a, b in pairwise(cuts))
 
@@ -428,7 +450,7 @@ def sample_segmentations(docs: DataFrame, model_path: str, k: int = SAMPLES, see
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             frame = frame[frame["text"].notna()]
-            for part in (frame[rows] for rows in _batches(frame["text"])):
+            for part in (frame[rows] for rows in _batches(frame["text"], BATCH_CHARACTERS)):
                 seeds = [xxhash.xxh64_intdigest(str(key), seed) for key in part["key"]]
                 rows = []
                 for key, text, samples in zip(part["key"], part["text"], model().sample_all(part["text"], k, seeds), strict=True):

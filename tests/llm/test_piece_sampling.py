@@ -8,6 +8,7 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shoplens.llm import piece_sampling
 from shoplens.llm.piece_sampling import MODEL, PieceModel, decode_segmentations, run_piece_sampling, sample_segmentations
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
@@ -86,3 +87,9 @@ def test_job_decodes_every_sample(spark, scratch):
     assert {r["doc_id"] for r in rows} == {0, 1, 2} and all(r["exact"] for r in rows)
     hashes = {r["doc_id"]: r["h"] for r in spark.read.parquet(f"{scratch}/documents.parquet").selectExpr("doc_id", "xxhash64(text) h").collect()}
     assert all(r["decoded_hash"] == hashes[r["doc_id"]] for r in rows)
+
+
+def test_samples_do_not_depend_on_the_texts_drawn_with_them(monkeypatch):
+    texts = ["Hello world, hello", "", "x_{i} = __name__;\r", "the cat sat on the mat " * 20]
+    monkeypatch.setattr(piece_sampling, "DRAWN_CHARACTERS", 30)
+    assert PIECES.sample_all(texts, 3, [5, 6, 7, 8]) == [PIECES.sample(t, 3, s) for t, s in zip(texts, [5, 6, 7, 8], strict=True)]
