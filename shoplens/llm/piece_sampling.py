@@ -85,7 +85,8 @@ def joined_words(pieces: Iterable[str]) -> re.Pattern[str]:
     for character, others in before.items():
         after["".join(map(re.escape, sorted(others)))] += re.escape(character)
     joints = "|".join(f"(?=[{b}])(?<=[{a}])" for a, b in after.items())
-    return re.compile(f"(?:{WORDS.pattern})(?:(?:{joints})(?:{WORDS.pattern}))*+")
+    # Most words are followed by none of these characters, which one look tells.
+    return re.compile(f"(?:{WORDS.pattern})(?:(?=[{''.join(after.values())}])(?:{joints})(?:{WORDS.pattern}))*+")
 
 
 class WordLattices:
@@ -251,8 +252,8 @@ class PieceModel:
         self.pieces = {t: i for i, t in enumerate(texts)
                        if not (p.is_byte(i) or p.is_control(i) or p.is_unknown(i))}
         self.words = joined_words(self.pieces)
-        self.written = [bytes([int(t[3:5], 16)]) if p.is_byte(i) else b"" if p.is_control(i)
-                        else t.replace(SPACE, " ").encode() for i, t in enumerate(texts)]
+        self.written = np.array([bytes([int(t[3:5], 16)]) if p.is_byte(i) else b"" if p.is_control(i)
+                                 else t.replace(SPACE, " ").encode() for i, t in enumerate(texts)], object)
         # Beginnings of pieces are numbered; a beginning and the next character lead to another.
         begun = {"": 0}
         for text in self.pieces:
@@ -309,8 +310,8 @@ class PieceModel:
     def sample_all(self, texts: Sequence[str], k: int, seeds: Sequence[int]) -> list[list[Sample]]:
         """Up to k distinct segmentations of each text."""
         numbers: defaultdict[str, int] = defaultdict(count().__next__)
-        split = [np.array([*map(numbers.__getitem__, self.words.findall(self.processor.normalize(t)))], np.int32)
-                 for t in texts]
+        words = (self.words.findall(self.processor.normalize(t)) for t in texts)
+        split = [np.fromiter(map(numbers.__getitem__, w), np.int32, len(w)) for w in words]
         lattices = WordLattices(list(numbers), self)
         return [samples for part in _batches(pd.Series(texts), DRAWN_CHARACTERS)
                 for samples in self._sample_part(lattices, split[part], k, seeds[part])]
@@ -398,9 +399,9 @@ class PieceModel:
         samples += [(edges, log_p, d if d < -30 else math.log(-math.expm1(-math.exp(d))) if d < math.inf else 0.0)
                     for (edges, log_p), d in zip(found, above, strict=True)]
 
-    def decode(self, ids: Sequence[int]) -> str:
+    def decode(self, ids: Sequence[int] | np.ndarray) -> str:
         """The text of a segmentation."""
-        text = b"".join(map(self.written.__getitem__, ids)).decode("utf-8", "replace")
+        text = b"".join(self.written[np.asarray(ids, np.int64)].tolist()).decode("utf-8", "replace")
         return text[1:] if text.startswith(" ") else text
 
 
@@ -458,7 +459,7 @@ def sample_segmentations(docs: DataFrame, model_path: str, k: int = SAMPLES, see
                         pieces = np.frombuffer(ids, "<i4")
                         row = key, n, pieces, len(pieces), log_p, inclusion
                         if check:
-                            decoded = model().decode(pieces.tolist())
+                            decoded = model().decode(pieces)
                             row += spark_hash(decoded), decoded == text
                         rows.append(row)
                 yield pd.DataFrame(rows, columns=names)
@@ -480,7 +481,7 @@ def decode_segmentations(samples: DataFrame, model_path: str, ids_col: str = "id
 
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda x: None if x is None else model().decode(x.tolist()))
+        return ids.map(lambda x: None if x is None else model().decode(x))
 
     return samples.withColumn("decoded", decode(ids_col))
 
